@@ -1,0 +1,35 @@
+"""A table stored as numbered versions, so a merge never overwrites what it reads.
+
+Each write goes to ``<root>/v=<n>`` with ``n`` one more than the latest
+version; readers take the latest. A failed write leaves no committed files in
+its version folder (the output committer only publishes complete jobs), so the
+previous version stays readable.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest_version(self) -> int:
+        try:
+            return int(self.spark.read.parquet(self.root).agg(F.max("v")).first()[0] or 0)
+        except Exception:
+            return 0
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        if v == 0:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def write(self, df: DataFrame) -> int:
+        v = self.latest_version() + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
+        return v

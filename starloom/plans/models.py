@@ -54,7 +54,7 @@ def union_shards(shards: DataFrame | Iterable[DataFrame],
     for df in shards:
         require_columns(df, list(types), source)
         lower = {c.lower(): c for c in df.columns}
-        cast = df.select(*[F.col(lower[name.lower()]).cast(t).alias(name) for name, t in types.items()])
+        cast = df.select(*[F.col(lower[name.lower()]).try_cast(t).alias(name) for name, t in types.items()])
         out = cast if out is None else out.unionByName(cast)
     if out is None:
         raise ValueError("fact_sales needs at least one order-line shard")
