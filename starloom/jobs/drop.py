@@ -117,3 +117,57 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def incremental_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop files become visible in modification-time order over three runs; the
+    second run stops before its commit and is repeated. Reports each file once
+    with the number of committed runs that loaded it."""
+    from starloom.operators.incremental import FileManifest, cutoffs
+    from starloom.operators.pipeline import ingest_new_files
+
+    root = run_folder(spark, "incremental_csv_ingest")
+    files = landing_table(spark, source_dir)
+    folders = sorted(r.folder for r in landing.discover(files).select("folder").distinct().collect())
+    warehouses = ingest.folder_warehouses(spark, folders, root)
+    manifest = FileManifest(spark, root + "/manifest")
+    for i, cutoff in enumerate(cutoffs(files, "modificationTime", 3)):
+        visible = files.where(F.col("modificationTime") <= F.lit(cutoff).cast("timestamp"))
+        if i == 1:
+            ingest_new_files(spark, visible, manifest, warehouses, f"{root}/stage/{i}a", commit=False)
+        report = ingest_new_files(spark, visible, manifest, warehouses, f"{root}/stage/{i}")
+        report.write.mode("append").parquet(root + "/reports")
+    reports = spark.read.parquet(root + "/reports")
+    runs = manifest.entries().groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("runs"),
+                                                  F.max("load_run").alias("load_run"))
+    keyed = reports.withColumn("path", F.concat_ws("/", "folder", "file_name"))
+    return keyed.join(runs, ["path", "load_run"]).select("folder", "file_name", "table_name", "status", "rows", "runs")
+
+
+def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CSV drop folders -> raw tables -> silver star -> quarterly roll-up, per folder.
+
+    A folder missing a raw table or a required column fails alone; its status
+    is recorded next to the others in the run's ``folder_status`` table.
+    """
+    from starloom.operators.pipeline import folder_star_rollup
+
+    root = run_folder(spark, "warehouse_end_to_end")
+    _, warehouses, _ = _ingest_all(spark, source_dir, "warehouse_end_to_end")
+    parts, status = [], []
+    for folder, wh in sorted(warehouses.items()):
+        try:
+            rollup = folder_star_rollup(wh)
+            rollup.write.mode("overwrite").parquet(f"{wh.root}/rollup")
+            parts.append(spark.read.parquet(f"{wh.root}/rollup").select(F.lit(folder).alias("folder"), "*"))
+            status.append((folder, "ok", None))
+        except (KeyError, ValueError) as exc:
+            status.append((folder, "failed", str(exc)))
+    spark.createDataFrame(status, "folder string, status string, reason string").write.mode("overwrite").parquet(
+        root + "/folder_status")
+    if not parts:
+        return spark.createDataFrame([], "folder string, Year int, Quarter int, total_sales double, total_profit double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -34,3 +34,69 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_mid, job, sql, ordered):
     assert_same(job(spark, sf_mid), duck(sf_mid), sql, ordered=ordered)
+
+
+def test_approx_customers_within_bounds(spark, sf_mid):
+    exact_sql = olap.STAR_CTES + """
+    SELECT d.Year, d.Quarter, t.Country, COUNT(DISTINCT f.CustomerKey) AS n
+    FROM fact_sales f JOIN dim_date d ON f.DateKey = d.DateKey JOIN dim_territory t ON f.TerritoryKey = t.TerritoryKey
+    GROUP BY 1, 2, 3"""
+    exact = {(y, q, c): n for y, q, c, n in duck(sf_mid).execute(exact_sql).fetchall()}
+    got = {(r.Year, r.Quarter, r.Country): r.customers for r in olap.approx_active_customers(spark, sf_mid).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n < 100:
+            assert got[k] == n
+        else:
+            assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_approx_quantiles_rank_error(spark, sf_mid):
+    sql = olap.STAR_CTES + """
+    SELECT p.ProductCategoryName, f.SalesAmount FROM fact_sales f JOIN dim_product p ON f.ProductKey = p.ProductKey
+    WHERE f.SalesAmount > 0"""
+    values: dict[str, list[float]] = {}
+    for cat, v in duck(sf_mid).execute(sql).fetchall():
+        values.setdefault(cat, []).append(v)
+    got = {r.ProductCategoryName: r for r in olap.approx_line_value_quantiles(spark, sf_mid).collect()}
+    assert set(got) == set(values)
+    for cat, vs in values.items():
+        r = got[cat]
+        assert r.lines == len(vs)
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            assert est in vs
+            share = sum(1 for v in vs if v <= est) / len(vs)
+            below = sum(1 for v in vs if v < est) / len(vs)
+            assert below - 0.01 <= q <= share + 0.01
+
+
+def _revenue_groups(sf, category=None):
+    sql = olap.STAR_CTES + """
+    SELECT p.ProductCategoryName, p.ProductName, CAST(SUM(f.OrderQuantity) AS BIGINT), SUM(f.SalesAmount)
+    FROM fact_sales f JOIN dim_product p ON f.ProductKey = p.ProductKey GROUP BY 1, 2"""
+    return [r for r in duck(sf).execute(sql).fetchall() if category is None or r[0] == category]
+
+
+def test_drilldown_top_ten(spark, sf_mid):
+    groups = sorted(_revenue_groups(sf_mid, "Bikes"), key=lambda r: -r[3])
+    got = olap.olap_drilldown(spark, sf_mid).collect()
+    assert len(got) == min(10, len(groups))
+    assert [round(r.revenue, 6) for r in got] == [round(g[3], 6) for g in groups[: len(got)]]
+    by_name = {(g[0], g[1]): g for g in groups}
+    for r in got:
+        assert by_name[(r.ProductCategoryName, r.ProductName)][2] == r.units_sold
+
+
+def test_top_products_per_category(spark, sf_mid):
+    groups: dict[str, list] = {}
+    for g in _revenue_groups(sf_mid):
+        groups.setdefault(g[0], []).append(g)
+    got: dict[str, list] = {}
+    for r in olap.top_products_per_category(spark, sf_mid).collect():
+        got.setdefault(r.ProductCategoryName, []).append(r)
+    assert set(got) == set(groups)
+    for cat, rows in got.items():
+        rows.sort(key=lambda r: r.rank)
+        want = sorted(groups[cat], key=lambda g: -g[3])[:10]
+        assert [r.rank for r in rows] == list(range(1, len(want) + 1))
+        assert [round(r.revenue, 6) for r in rows] == [round(g[3], 6) for g in want]
