@@ -98,10 +98,8 @@ def safe_date(text: ColumnOrName, default: _dt.date = UNKNOWN_DATE,
 def strict_date(text: ColumnOrName, what: str = "OrderDate") -> Column:
     """Parse ``yyyy-MM-dd`` text; a non-NULL value that does not parse fails the job."""
     text = _col(text)
-    parsed = parse_date(text)
-    return (F.when(text.isNull(), F.lit(None).cast("date"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("date")))
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)))
+    return F.coalesce(parse_date(text), failure.cast("date"))
 
 
 def age_years(birth: ColumnOrName, as_of: ColumnOrName, unknown: _dt.date = UNKNOWN_DATE) -> Column:

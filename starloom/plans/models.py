@@ -75,9 +75,10 @@ def fact_columns(lines: DataFrame, load_ts=None, extra: Sequence[str] = ()) -> D
     cost = F.coalesce(F.col("ProductStandardCost"), F.lit(0.0))
     discount = F.coalesce(F.col("DiscountAmount"), F.lit(0.0))
     m = C.line_measures(qty, price, cost, discount)
+    kept = kept.withColumn("__date", C.strict_date("OrderDate"))
     return kept.select(
         C.surrogate_key(*SALES_KEY_COLUMNS).alias("SalesKey"),
-        C.date_key(C.strict_date("OrderDate")).alias("DateKey"),
+        C.date_key("__date").alias("DateKey"),
         "ProductKey", "CustomerKey", "TerritoryKey", "OrderNumber", "OrderLineItem",
         qty.alias("OrderQuantity"), price.alias("UnitPrice"), cost.alias("ProductStandardCost"),
         m["SalesAmount"].alias("SalesAmount"), m["TotalCost"].alias("TotalCost"),
