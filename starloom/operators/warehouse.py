@@ -11,7 +11,9 @@ statistics let later filters skip row groups. Row counts are captured with
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ class Warehouse:
         ns = self.ensure_namespace(layer)
         if order_by:
             df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by]).sortWithinPartitions(*order_by)
-        obs = Observation(f"write_{layer}_{name}")
+        obs = Observation(f"write_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("overwrite")
         if partition_by:
@@ -74,6 +76,12 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE `{ns}`.`{name.lower()}` USING parquet LOCATION '{path}'")
         return int(obs.get["rows"])
 
+    def write_many(self, tables: Sequence[tuple[str, str, Callable[[], DataFrame], Sequence[str]]],
+                   parallel: int = 4) -> dict[str, int]:
+        """Write several ``(layer, name, build, order_by)`` tables; see :func:`write_concurrently`."""
+        counts = write_concurrently([(self, *t) for t in tables], parallel)
+        return {t[1]: n for t, n in zip(tables, counts)}
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
@@ -105,6 +113,22 @@ class Warehouse:
         return self.spark.createDataFrame([(k, int(v)) for k, v in counts.items()], REPORT_SCHEMA)
 
 
+def write_concurrently(tables: Sequence[tuple[Warehouse, str, str, Callable[[], DataFrame], Sequence[str]]],
+                       parallel: int = 4) -> list[int]:
+    """Write independent tables as concurrent Spark jobs; returns rows written, in order.
+
+    Each entry is ``(warehouse, layer, name, build, order_by)``. Small tables
+    then share the cluster instead of waiting for each other; the first
+    failure is raised after the others finish.
+    """
+    for wh, layer, *_ in tables:
+        wh.ensure_namespace(layer)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(lambda w=wh, l=layer, n=name, b=build, o=order_by: w.write(b(), l, n, o))
+                   for wh, layer, name, build, order_by in tables]
+        return [f.result() for f in futures]
+
+
 def silver_models(raw: Mapping[str, DataFrame], load_ts: _dt.datetime | None = None,
                   as_of: _dt.date | None = None) -> dict[str, callable]:
     """Builders of the five silver tables from raw tables (evaluated lazily)."""
@@ -131,10 +155,8 @@ def refresh_star(warehouse: Warehouse, raw: Mapping[str, DataFrame], tables: Seq
     if unknown:
         raise ValueError(f"unknown silver table(s): {', '.join(unknown)}")
     builders = silver_models(raw, load_ts, as_of)
-    counts = {}
-    for name in names:
-        counts[name] = warehouse.write(builders[name](), "silver", name, order_by=SILVER_ORDER[name])
-    return warehouse.report(counts)
+    counts = warehouse.write_many([("silver", name, builders[name], SILVER_ORDER[name]) for name in names])
+    return warehouse.report({name: counts[name] for name in names})
 
 
 def stored_star(warehouse: Warehouse) -> Star:
@@ -165,7 +187,6 @@ def gold_refresh(warehouse: Warehouse, raw: Mapping[str, DataFrame], load_ts: _d
     if missing:
         refresh_star(warehouse, raw, missing, load_ts)
     star = stored_star(warehouse)
-    counts = {}
-    for name, plan in GOLD_QUERIES.items():
-        counts[f"gold_{name}"] = warehouse.write(plan(star), "gold", f"gold_{name}")
+    counts = warehouse.write_many([("gold", f"gold_{name}", lambda p=plan: p(star), ())
+                                   for name, plan in GOLD_QUERIES.items()])
     return warehouse.report(counts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.warehouse import Warehouse
+from starloom.operators.warehouse import Warehouse, write_concurrently
 from starloom.sources import csv_text, landing
 
 REPORT_SCHEMA = T.StructType([
@@ -101,12 +101,13 @@ def _safe(name: str, position: int) -> str:
 
 
 def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, Warehouse], layer: str = "raw",
-                null_tokens: Sequence[str] = csv_text.DEFAULT_NULL_TOKENS) -> DataFrame:
+                null_tokens: Sequence[str] = csv_text.DEFAULT_NULL_TOKENS, parallel: int = 4) -> DataFrame:
     """Write one raw table per loaded file into its folder's warehouse; return the report.
 
     ``warehouses`` maps each folder to the warehouse (namespace) it loads into.
     A folder with two files mapping to one table name fails before any write.
-    Skipped and failed files leave existing tables untouched.
+    Skipped and failed files leave existing tables untouched. Up to
+    ``parallel`` tables are written as concurrent Spark jobs.
     """
     status = file_status(drop.files).collect()
     clashes = sorted({(r.folder, r.table_name) for r in status if r.clash})
@@ -117,27 +118,30 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
         headers.setdefault((r.folder, r.file_name), []).append((r.position, r.column_name))
     types = {(r.folder, r.file_name, r.column_name): r.type for r in drop.types.collect()}
     rows = drop.files.select("folder", "file_name", F.posexplode("rows").alias("row_no", "fields"))
-    report = []
-    for r in status:
-        if r.status == "loaded":
-            wh = warehouses[r.folder]
-            columns = [(_safe(name, pos), types.get((r.folder, r.file_name, name), "string"))
-                       for pos, name in sorted(headers[(r.folder, r.file_name)])]
-            rows_of_file = rows.where((F.col("folder") == r.folder) & (F.col("file_name") == r.file_name))
-            frame = csv_text_rows(rows_of_file, columns, null_tokens)
-            written = wh.write(frame, layer, r.table_name)
-            report.append((r.folder, r.file_name, r.table_name, r.status, r.encoding, written))
-        else:
-            report.append((r.folder, r.file_name, r.table_name, r.status, r.encoding, r.rows))
+    loaded = [r for r in status if r.status == "loaded"]
+    writes = []
+    for r in loaded:
+        columns = [(_safe(name, pos), types.get((r.folder, r.file_name, name), "string"))
+                   for pos, name in sorted(headers[(r.folder, r.file_name)])]
+        rows_of_file = rows.where((F.col("folder") == r.folder) & (F.col("file_name") == r.file_name))
+        writes.append((warehouses[r.folder], layer, r.table_name,
+                       lambda f=rows_of_file, c=columns: csv_text_rows(f, c, null_tokens), ()))
+    written = dict(zip([(r.folder, r.file_name) for r in loaded], write_concurrently(writes, parallel)))
+    report = [(r.folder, r.file_name, r.table_name, r.status, r.encoding,
+               written.get((r.folder, r.file_name), r.rows)) for r in status]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def csv_text_rows(rows_of_file: DataFrame, columns: list[tuple[str, str]],
                   null_tokens: Sequence[str]) -> DataFrame:
-    """Typed wide rows of one file, in file order."""
+    """Typed wide rows of one file.
+
+    A file's rows come from one staged row, so ``posexplode`` already yields
+    them in file order within a single task; no sort is needed.
+    """
     cols = [csv_text.typed_value(csv_text.null_token(F.col("fields")[i], null_tokens), kind).alias(name)
             for i, (name, kind) in enumerate(columns)]
-    return rows_of_file.orderBy("row_no").select(*cols)
+    return rows_of_file.select(*cols)
 
 
 def folder_warehouses(spark: SparkSession, folders: Sequence[str], root: str) -> dict[str, Warehouse]:
