@@ -61,13 +61,14 @@ def streaming_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running daily totals from a line stream, restarted between deliveries."""
     root = run_folder(spark, "streaming_daily_sales")
-    _run(lambda s: sales.start_daily_totals(s, root + "/daily", root + "/checkpoint"), spark, source_dir, root)
+    _run(lambda s: sales.start_daily_totals(s, root + "/daily", root + "/checkpoint", compact_every=2),
+         spark, source_dir, root)
     return sales.daily_totals(spark, root + "/daily")
 
 
 def daily_sales_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals of lines arriving within seven days; later lines go to a side table."""
     root = run_folder(spark, "daily_sales_on_time")
-    _run(lambda s: sales.start_on_time_totals(s, root + "/daily", root + "/late_lines", root + "/checkpoint"),
-         spark, source_dir, root)
+    _run(lambda s: sales.start_on_time_totals(s, root + "/daily", root + "/late_lines", root + "/checkpoint",
+                                              compact_every=2), spark, source_dir, root)
     return sales.on_time_totals(spark, root + "/daily")

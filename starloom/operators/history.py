@@ -1,8 +1,11 @@
 """Change history: type 2 versions, type 1 upserts and corrected fact lines.
 
-Latest-state selection uses ``max_by`` aggregates rather than ``row_number``
-windows: an aggregate combines partially on every task, so a key that receives
-a large share of all changes never lands whole in one task. Type 2 versioning
+Latest-state selection takes the maximum of a struct that starts with the
+timestamp (``max(struct(ts, row...))``) rather than a ``row_number`` window: an
+aggregate combines partially on every task, so a key that receives a large
+share of all changes never lands whole in one task, and ties on the timestamp
+resolve to the same row however often a stage is recomputed after a lost
+executor. Type 2 versioning
 needs order within a key and uses a window, but only after the feed has been
 reduced to one row per (key, instant).
 
@@ -68,9 +71,9 @@ def merge_scd2(history: DataFrame | None, new_snapshots: DataFrame, key: str = "
 
 def latest_snapshot(feed: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
                     attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
-    """The newest snapshot per key (``max_by`` on the timestamp; ties pick either)."""
-    row = F.struct(*[F.col(c) for c in attributes], F.col(ts).alias("__ts"))
-    return (feed.groupBy(key).agg(F.max_by(row, ts).alias("__r"))
+    """The newest snapshot per key (ties on the timestamp pick the greatest row)."""
+    row = F.struct(F.col(ts).alias("__ts"), *[F.col(c) for c in attributes])
+    return (feed.groupBy(key).agg(F.max(row).alias("__r"))
             .select(key, *[F.col(f"__r.{c}").alias(c) for c in attributes], F.col("__r.__ts").alias("last_updated")))
 
 
@@ -82,9 +85,9 @@ def upsert_rows(table: DataFrame, key: str = "CustomerKey", attributes: Sequence
     rows) lose to any update. An older feed row therefore never overwrites a
     newer one, whatever order runs happen in.
     """
-    row = F.struct(*[F.col(c) for c in attributes], F.col("last_updated"), F.col("source"))
-    rank = F.struct(F.col("last_updated").isNotNull(), F.col("last_updated"), row)
-    return (table.groupBy(key).agg(F.max_by(row, rank).alias("__r"))
+    row = F.struct(F.col("last_updated").isNotNull().alias("__has"), F.col("last_updated"),
+                   *[F.col(c) for c in attributes], F.col("source"))
+    return (table.groupBy(key).agg(F.max(row).alias("__r"))
             .select(key, *[F.col(f"__r.{c}").alias(c) for c in attributes],
                     F.col("__r.last_updated").alias("last_updated"), F.col("__r.source").alias("source")))
 
@@ -116,10 +119,10 @@ CORRECTED_FACT_COLUMNS = ("OrderNumber", "OrderLineItem", "SalesKey", "DateKey",
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """The newest raw version (greatest LoadedAt) of each order line with both keys set."""
-    raw_cols = list(models.SALES_SHARD_TYPES) + ["LoadedAt"]
+    raw_cols = ["LoadedAt"] + list(models.SALES_SHARD_TYPES)
     keyed = lines.where(F.col("OrderNumber").isNotNull() & F.col("OrderLineItem").isNotNull())
     row = F.struct(*[F.col(c) for c in raw_cols])
-    return (keyed.groupBy(*ORDER_LINE_KEY).agg(F.max_by(row, "LoadedAt").alias("__r"))
+    return (keyed.groupBy(*ORDER_LINE_KEY).agg(F.max(row).alias("__r"))
             .select(*[F.col(f"__r.{c}").alias(c) for c in raw_cols]))
 
 
@@ -144,9 +147,9 @@ def merge_corrections(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     """
     fresh = corrected_candidates(lines)
     combined = fresh if stored is None else stored.unionByName(fresh)
-    row = F.struct(*[F.col(c) for c in CORRECTED_FACT_COLUMNS], F.col("active"))
-    return (combined.groupBy(*ORDER_LINE_KEY).agg(F.max_by(row, "LoadedAt").alias("__r"))
-            .select("__r.*"))
+    row = F.struct(F.col("LoadedAt").alias("__ts"), *[F.col(c) for c in CORRECTED_FACT_COLUMNS], F.col("active"))
+    return (combined.groupBy(*ORDER_LINE_KEY).agg(F.max(row).alias("__r"))
+            .select(*[F.col(f"__r.{c}").alias(c) for c in CORRECTED_FACT_COLUMNS], F.col("__r.active").alias("active")))
 
 
 def sales_by_city_at_order_time(fact: DataFrame, history: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,10 +67,11 @@ class IncrementalFactLoad:
         if mark is not None:
             window = window & (F.col("LoadedAt") > F.lit(mark).cast("timestamp"))
         batch = models.fact_columns(models.union_shards(lines.where(window)))
-        batch = batch.withColumn("load_run", F.lit(run_id))
+        obs = Observation(f"fact_run_{run_id}_{uuid.uuid4().hex[:8]}")
+        batch = batch.withColumn("load_run", F.lit(run_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_run").parquet(self.fact_path))
-        rows = self.spark.read.parquet(self.fact_path).where(F.col("load_run") == run_id).count()
+        rows = int(obs.get["rows"])
         if commit:
             entry = self.spark.createDataFrame(
                 [(run_id, cutoff, rows, _dt.datetime.now(_dt.timezone.utc))], LOG_SCHEMA)

@@ -9,7 +9,10 @@
   (overwriting the partition, so a replayed batch replaces itself). The stored
   totals are the sum over all batches, which does not depend on arrival order
   or on how rows were split into batches, and late lines simply add to their
-  day. No streaming state or watermark is needed.
+  day. No streaming state or watermark is needed. Every ``compact_every``
+  batches the totals so far are written as a snapshot ``upto=<id>``; readers
+  take the latest snapshot plus the partials after it, so reads stay small
+  however long the stream runs.
 * :func:`start_on_time_totals` does the same for lines arriving within a
   lateness allowance, and writes later lines unchanged to a side table.
 """
@@ -60,12 +63,54 @@ def daily_partials(fact: DataFrame) -> DataFrame:
         F.sum("SalesAmount").alias("sales"), F.sum("ProfitAmount").alias("profit"))
 
 
-def start_daily_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-day totals of a line stream in ``table`` (a changelog of batch partials)."""
+DAILY_MEASURES = ("lines", "units", "sales", "profit")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def current_totals(spark: SparkSession, table: str, measures=DAILY_MEASURES, upto: int | None = None) -> DataFrame:
+    """Totals per day: the latest snapshot plus every partial written after it.
+
+    ``upto`` limits the read to batches up to and including that id.
+    """
+    snapshots, partials = f"{table}/snapshots", f"{table}/partials"
+    base, after = None, -1
+    if _exists(spark, snapshots):
+        snaps = spark.read.parquet(snapshots)
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        last = snaps.agg(F.max("upto")).first()[0]
+        if last is not None:
+            base, after = snaps.where(F.col("upto") == last).drop("upto"), last
+    parts = spark.read.parquet(partials).where(F.col("batch_id") > after)
+    if upto is not None:
+        parts = parts.where(F.col("batch_id") <= upto)
+    parts = parts.drop("batch_id")
+    rows = parts if base is None else base.unionByName(parts)
+    return rows.groupBy("DateKey").agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def _record_batch(partial: DataFrame, table: str, batch_id: int, compact_every: int, measures) -> None:
+    _write_batch_partition(partial, f"{table}/partials", batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        snapshot = current_totals(partial.sparkSession, table, measures, upto=batch_id)
+        (snapshot.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(f"{table}/snapshots"))
+
+
+def start_daily_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 10) -> StreamingQuery:
+    """Keep per-day totals of a line stream in ``table`` (batch partials plus snapshots)."""
     fact = fact_stream(lines)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(daily_partials(batch), table, batch_id)
+        _record_batch(daily_partials(batch), table, batch_id, compact_every, DAILY_MEASURES)
 
     writer = fact.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -73,10 +118,8 @@ def start_daily_totals(lines: DataFrame, table: str, checkpoint: str, available_
 
 
 def daily_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Current per-day totals from the changelog written by :func:`start_daily_totals`."""
-    return spark.read.parquet(table).groupBy("DateKey").agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"))
+    """Current per-day totals written by :func:`start_daily_totals`."""
+    return current_totals(spark, table, DAILY_MEASURES)
 
 
 def on_time(loaded_at, order_date_text, lateness_days: int):
@@ -84,8 +127,11 @@ def on_time(loaded_at, order_date_text, lateness_days: int):
     return loaded_at < C.utc_midnight(C.parse_date(order_date_text), 1 + lateness_days)
 
 
+ON_TIME_MEASURES = ("lines", "sales", "late_lines")
+
+
 def start_on_time_totals(lines: DataFrame, table: str, late_table: str, checkpoint: str, lateness_days: int = 7,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     """Per-day totals of on-time lines; later lines go unchanged to ``late_table``.
 
     Each micro-batch receives raw lines: those passing the fact rules are
@@ -103,7 +149,7 @@ def start_on_time_totals(lines: DataFrame, table: str, late_table: str, checkpoi
                 F.count_if(F.col("__on_time")).alias("lines"),
                 F.sum(F.when(F.col("__on_time"), F.col("SalesAmount"))).alias("sales"),
                 F.count_if(~F.col("__on_time")).alias("late_lines"))
-            _write_batch_partition(partial, table, batch_id)
+            _record_batch(partial, table, batch_id, compact_every, ON_TIME_MEASURES)
         finally:
             flagged.unpersist()
 
@@ -114,6 +160,4 @@ def start_on_time_totals(lines: DataFrame, table: str, late_table: str, checkpoi
 
 def on_time_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current on-time totals per day (days with at least one on-time line)."""
-    return (spark.read.parquet(table).groupBy("DateKey")
-            .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("late_lines").alias("late_lines"))
-            .where(F.col("lines") > 0))
+    return current_totals(spark, table, ON_TIME_MEASURES).where(F.col("lines") > 0)
