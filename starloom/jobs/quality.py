@@ -140,10 +140,21 @@ def _raw(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
 
 
 def quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Declared unique / not-null tests on the starter models and dimension keys."""
+    """Declared unique / not-null tests on the starter models and dimension keys.
+
+    The models the tests read are built first: the starter model is stored as a
+    table and the second starter model is published as a view over it; the
+    dimensions are built from the raw tables.
+    """
+    from starloom.operators.warehouse import Warehouse
+    from starloom.session import run_folder
+
+    root = run_folder(spark, "quality_tests")
+    wh = Warehouse(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
+    wh.write(models.literal_model(spark), "silver", "literal_model", order_by=("id",))
+    derived = wh.create_view("silver", "derived_model", "SELECT * FROM {silver}.literal_model WHERE id = 1")
     star = build_star(spark, source_dir, with_dims=("date", "product", "customer", "territory"))
-    literal = models.literal_model(spark)
-    built = {"literal_model": literal, "derived_model": models.derived_model(literal),
+    built = {"literal_model": wh.table("silver", "literal_model"), "derived_model": derived,
              "dim_customer": star.dims["customer"], "dim_product": star.dims["product"],
              "dim_territory": star.dims["territory"], "dim_date": star.dims["date"]}
     return quality.run_data_tests(built)

@@ -82,6 +82,22 @@ class Warehouse:
         counts = write_concurrently([(self, *t) for t in tables], parallel)
         return {t[1]: n for t, n in zip(tables, counts)}
 
+    def create_view(self, layer: str, name: str, select_sql: str) -> DataFrame:
+        """Publish ``select_sql`` as view ``layer.name`` and return it.
+
+        ``{layer}`` placeholders in the SQL are replaced by namespace names, so
+        a view can refer to tables of this warehouse, e.g.
+        ``SELECT * FROM {silver}.literal_model WHERE id = 1``.
+        """
+        ns = self.ensure_namespace(layer)
+        names = {lay: f"`{self.namespace(lay)}`" for lay in ("raw", "silver", "gold", layer)}
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{ns}`.`{name.lower()}` AS " + select_sql.format(**names))
+        return self.spark.table(f"`{ns}`.`{name.lower()}`")
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        """A table or view of this warehouse through the catalog."""
+        return self.spark.table(f"`{self.namespace(layer)}`.`{name.lower()}`")
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

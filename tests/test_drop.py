@@ -186,3 +186,17 @@ def test_encoding_audit_counts_lines(spark):
     got = {r.path: tuple(r)[1:] for r in landing.encoding_audit(files).collect()}
     assert got == {"a": (True, 2, 0, True, True, "utf-8"), "b": (False, 2, 1, False, False, "iso-8859-1"),
                    "c": (False, 0, 0, True, True, "utf-8")}
+
+
+def test_skipped_file_keeps_old_table(spark):
+    root = tempfile.mkdtemp(prefix="starloom-keep-")
+    wh = Warehouse(spark, root, prefix="keep_")
+    wh.write(spark.createDataFrame([(1, 2)], "a bigint, b bigint"), "raw", "Returns")
+    rows = [("landing/k/Acme_Returns.csv", b"a,b\n"), ("landing/k/Acme_Other.csv", b"x\n1\n")]
+    files = spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in rows],
+                                  "path string, modificationTime timestamp, length bigint, content binary")
+    report = {r.file_name: r.status for r in ingest.load_tables(spark, ingest.parse_drop(files),
+                                                                  {"landing/k": wh}).collect()}
+    assert report == {"Acme_Returns.csv": "skipped", "Acme_Other.csv": "loaded"}
+    assert [tuple(r) for r in wh.read("raw", "Returns").collect()] == [(1, 2)]
+    assert sorted(wh.tables("raw")) == ["other", "returns"]
