@@ -6,8 +6,8 @@ aggregate combines partially on every task, so a key that receives a large
 share of all changes never lands whole in one task, and ties on the timestamp
 resolve to the same row however often a stage is recomputed after a lost
 executor. Type 2 versioning
-needs order within a key and uses a window, but only after the feed has been
-reduced to one row per (key, instant).
+needs order within a key; its windows run per (key, day) with small
+per-bucket summaries carrying state across days.
 
 Merges read the stored table, combine it with new rows and write the result
 after a reliable ``checkpoint`` (so lineage does not include the table being
@@ -32,22 +32,48 @@ SCD2_TRACKED = ("FirstName", "LastName", "EmailAddress", "MaritalStatus", "Gende
 
 
 def scd2_versions(snapshots: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
-                  tracked: Sequence[str] = SCD2_TRACKED) -> DataFrame:
+                  tracked: Sequence[str] = SCD2_TRACKED, bucket: str = "day") -> DataFrame:
     """Type 2 versions from full snapshots: one per run of equal tracked values.
 
     Repeated identical snapshots count once; different snapshots of a key at
     the same instant are reduced to one (the least, deterministically). A
     snapshot equal to the previous version (NULL equals NULL) opens no version.
+
+    Ordering windows run per (key, ``bucket`` of time) rather than per key, so
+    a key with a very long history is spread over many tasks. What crosses a
+    bucket boundary (the state before a bucket, the next version start, the
+    number of earlier versions) comes from a per-bucket summary with one row
+    per key and bucket.
     """
     state = F.struct(*[F.col(c) for c in tracked])
-    one_per_instant = snapshots.groupBy(key, ts).agg(F.min(state).alias("__s"))
-    w = Window.partitionBy(key).orderBy(ts)
-    starts = (one_per_instant.withColumn("__prev", F.lag("__s").over(w))
-              .where(~F.coalesce(F.col("__s").eqNullSafe(F.col("__prev")), F.lit(False))).drop("__prev"))
-    versions = starts.select(
-        key, F.row_number().over(w).cast("int").alias("version"), "__s.*",
-        F.col(ts).alias("valid_from"), F.lead(ts).over(w).alias("valid_to"))
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+    snaps = (snapshots.groupBy(key, ts).agg(F.min(state).alias("__s"))
+             .withColumn("__b", F.date_trunc(bucket, F.col(ts))))
+    in_bucket = Window.partitionBy(key, "__b").orderBy(ts)
+    across = Window.partitionBy(key).orderBy("__b")
+
+    # State just before each snapshot: inside the bucket, or the last state of the previous bucket.
+    last = (snaps.groupBy(key, "__b").agg(F.max(F.struct(F.col(ts), F.col("__s"))).alias("__last"))
+            .withColumn("__carry", F.lag(F.col("__last.__s")).over(across)).drop("__last"))
+    snaps = (snaps.withColumn("__prev", F.lag("__s").over(in_bucket))
+             .withColumn("__first", F.row_number().over(in_bucket) == 1)
+             .join(last, [key, "__b"]))
+    before = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    starts = snaps.where(~F.coalesce(F.col("__s").eqNullSafe(before), F.lit(False))).select(key, ts, "__b", "__s")
+
+    # Version numbers and validity ends across buckets.
+    per_bucket = (starts.groupBy(key, "__b").agg(F.count(F.lit(1)).alias("__n"), F.min(ts).alias("__start"))
+                  .withColumn("__offset", F.coalesce(F.sum("__n").over(
+                      across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .withColumn("__next_bucket_start", F.lead("__start").over(across))
+                  .select(key, "__b", "__offset", "__next_bucket_start"))
+    versions = (starts.withColumn("__rn", F.row_number().over(in_bucket))
+                .withColumn("__next", F.lead(ts).over(in_bucket))
+                .join(per_bucket, [key, "__b"]))
+    return versions.select(
+        key, (F.col("__offset") + F.col("__rn")).cast("int").alias("version"), "__s.*",
+        F.col(ts).alias("valid_from"),
+        F.coalesce(F.col("__next"), F.col("__next_bucket_start")).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def merge_scd2(history: DataFrame | None, new_snapshots: DataFrame, key: str = "CustomerKey",
@@ -152,18 +178,39 @@ def merge_corrections(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
             .select(*[F.col(f"__r.{c}").alias(c) for c in CORRECTED_FACT_COLUMNS], F.col("__r.active").alias("active")))
 
 
-def sales_by_city_at_order_time(fact: DataFrame, history: DataFrame) -> DataFrame:
-    """Sales attributed to the customer's city valid at the order instant.
+def sales_by_city_at_order_time(fact: DataFrame, history: DataFrame, bucket: str = "month") -> DataFrame:
+    """Sales attributed to the customer's city valid at the order instant (00:00 UTC
+    of OrderDate).
 
-    Facts are summed per (customer, order date) first, so the interval join
-    pairs each customer-day with that customer's few versions.
+    An as-of lookup without an interval join: facts are summed per (customer,
+    order day), unioned with the version starts, and each fact takes the latest
+    version start at or before it. The ordering window runs per (customer,
+    ``bucket``); the version in force when a bucket begins comes from a
+    per-bucket summary, so neither a long history nor many versions of one
+    customer create a cross product or a single huge task.
     """
     d = C.parse_date("OrderDate")
     daily = (fact.select("CustomerKey", d.alias("__d"), "SalesAmount")
              .groupBy("CustomerKey", "__d").agg(F.sum("SalesAmount").alias("sales"), F.count(F.lit(1)).alias("lines")))
-    instant = C.utc_midnight(F.col("__d"))
-    v = history.select("CustomerKey", "City", "valid_from", "valid_to")
-    joined = daily.join(v, (daily["CustomerKey"] == v["CustomerKey"]) & (v["valid_from"] <= instant)
-                        & (v["valid_to"].isNull() | (v["valid_to"] > instant))).drop(v["CustomerKey"])
-    return joined.groupBy(F.year("__d").alias("Year"), "City").agg(
+    version = F.struct(F.col("valid_from").alias("since"), F.col("City").alias("City"))
+    events = (daily.select("CustomerKey", C.utc_midnight(F.col("__d")).alias("__t"), F.lit(1).alias("__kind"),
+                           F.lit(None).cast(history.select(version.alias("v")).schema["v"].dataType).alias("__v"),
+                           "__d", "sales", "lines")
+              .unionByName(history.select("CustomerKey", F.col("valid_from").alias("__t"), F.lit(0).alias("__kind"),
+                                          version.alias("__v"), F.lit(None).cast("date").alias("__d"),
+                                          F.lit(None).cast("double").alias("sales"),
+                                          F.lit(None).cast("bigint").alias("lines")))
+              .withColumn("__b", F.date_trunc(bucket, "__t")))
+    in_bucket = (Window.partitionBy("CustomerKey", "__b").orderBy("__t", "__kind")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    across = Window.partitionBy("CustomerKey").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (events.groupBy("CustomerKey", "__b").agg(F.max("__v").alias("__bucket_last"))
+             .withColumn("__carry", F.last("__bucket_last", ignorenulls=True).over(across))
+             .select("CustomerKey", "__b", "__carry"))
+    matched = (events.withColumn("__in", F.last("__v", ignorenulls=True).over(in_bucket))
+               .where(F.col("__kind") == 1)
+               .join(carry, ["CustomerKey", "__b"])
+               .withColumn("__ver", F.coalesce("__in", "__carry"))
+               .where(F.col("__ver").isNotNull()))
+    return matched.groupBy(F.year("__d").alias("Year"), F.col("__ver.City").alias("City")).agg(
         F.sum("sales").alias("sales"), F.sum("lines").alias("lines"), F.countDistinct("CustomerKey").alias("customers"))

@@ -102,3 +102,56 @@ def test_fact_corrections_by_brute_force(spark, sf_small):
             assert r.LoadedAt == top
             assert any(abs(r.SalesAmount - v[4]) < 1e-9 and r.ProductKey == v[2] for v in usable)
     assert set(got) <= set(newest)
+
+
+def test_scd2_across_buckets(spark):
+    from starloom.operators.history import scd2_versions
+
+    def t(day, hour=0):
+        return dt.datetime(2020, 1, day, hour)
+
+    # (key, instant, city, email); made-up change feed rows for the test.
+    rows = [(1, t(1), "A", None), (1, t(1), "A", None), (1, t(1, 5), "A", None), (1, t(2), "B", None),
+            (1, t(3), "B", None), (1, t(4), "A", None), (1, t(4, 1), "A", "x"), (1, t(6), "A", "x"),
+            (2, t(2), "C", None), (2, t(2), "D", None), (2, t(5), "D", None), (3, t(9), None, None)]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp, City string, EmailAddress string")
+    for bucket in ("day", "hour", "year"):
+        got = [(r.k, r.version, r.City, r.EmailAddress, r.valid_from, r.valid_to, r.is_current)
+               for r in scd2_versions(df, "k", "ts", ("City", "EmailAddress"), bucket).orderBy("k", "version")
+               .collect()]
+        assert got[:4] == [(1, 1, "A", None, t(1), t(2), False), (1, 2, "B", None, t(2), t(4), False),
+                           (1, 3, "A", None, t(4), t(4, 1), False), (1, 4, "A", "x", t(4, 1), None, True)]
+        assert got[4][:2] == (2, 1) and got[4][2] in ("C", "D") and got[4][4] == t(2)
+        if got[4][2] == "C":
+            assert got[5] == (2, 2, "D", None, t(5), None, True)
+        else:
+            assert len(got) == 6 and got[4][5] is None
+        assert got[-1] == (3, 1, None, None, t(9), None, True)
+
+
+def test_city_at_order_time_by_brute_force(spark, sf_small):
+    from starloom.operators.history import scd2_versions
+    from starloom.sources.tables import SourceFolder
+
+    versions = defaultdict(list)
+    for r in scd2_versions(SourceFolder(spark, sf_small).table("customer_updates")).collect():
+        versions[r.CustomerKey].append((r.valid_from, r.valid_to, r.City))
+    facts = duck(sf_small).execute(
+        "SELECT CustomerKey, CAST(OrderDate AS DATE), COALESCE(OrderQuantity, 0) * COALESCE(UnitPrice, 0.0) "
+        "FROM order_lines WHERE OrderDate IS NOT NULL AND ProductKey IS NOT NULL AND CustomerKey IS NOT NULL"
+    ).fetchall()
+    want = defaultdict(lambda: [0.0, 0, set()])
+    for key, day, sales in facts:
+        instant = dt.datetime(day.year, day.month, day.day)
+        hits = [c for lo, hi, c in versions.get(key, []) if lo <= instant and (hi is None or hi > instant)]
+        assert len(hits) <= 1
+        if hits:
+            w = want[(day.year, hits[0])]
+            w[0] += sales
+            w[1] += 1
+            w[2].add(key)
+    got = {(r.Year, r.City): (r.sales, r.lines, r.customers)
+           for r in history.sales_by_city_at_order_time(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for k, (sales, lines, keys) in want.items():
+        assert abs(got[k][0] - sales) < 1e-6 * max(1, abs(sales)) and got[k][1:] == (lines, len(keys))
