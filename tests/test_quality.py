@@ -64,7 +64,6 @@ def test_column_profile_matches_recount(spark, sf_small):
 
 
 def test_customer_key_conflicts_by_brute_force(spark, sf_small):
-    import duckdb
     con = duck(sf_small)
     df = con.execute("SELECT * FROM customer_master").df()
     cols = list(df.columns)
@@ -83,7 +82,6 @@ def test_customer_key_conflicts_by_brute_force(spark, sf_small):
     got = {r.CustomerKey: (r.copies, r.versions, list(r.changed_columns))
            for r in quality.customer_key_conflicts(spark, sf_small).collect()}
     assert got == want
-    assert duckdb
 
 
 def test_source_check_all_present(spark, sf_small):
