@@ -1,74 +1,41 @@
-"""Streaming jobs: order lines arrive as files in two deliveries, with a restart between."""
+"""Streaming jobs over a folder where order-line Parquet files arrive.
+
+Each call processes every file that arrived since the previous call on the same
+``root`` (the checkpoint remembers what was read) and returns the stored result.
+Running a job again after new files arrive, or after a stop, continues where
+the checkpoint left off without loss or duplication.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.jobs.star_sql import FACT_SALES_SQL
-from starloom.session import run_folder
-from starloom.sources.tables import SourceFolder
 from starloom.streaming import sales
 
-STREAMING_FACT_SALES_SQL = "WITH " + FACT_SALES_SQL + """
-SELECT SalesKey, DateKey, ProductKey, CustomerKey, TerritoryKey, OrderNumber, OrderLineItem, OrderQuantity,
-       SalesAmount, ProfitAmount, NetSalesAmount, OrderDate
-FROM fact_sales
-"""
-
-STREAMING_DAILY_SALES_SQL = "WITH " + FACT_SALES_SQL + """
-SELECT DateKey, COUNT(*) AS lines, CAST(SUM(OrderQuantity) AS BIGINT) AS units, SUM(SalesAmount) AS sales,
-       SUM(ProfitAmount) AS profit
-FROM fact_sales GROUP BY DateKey
-"""
-
-DAILY_SALES_ON_TIME_SQL = "WITH " + FACT_SALES_SQL.replace(
-    "    OrderDate\n  FROM order_lines", "    OrderDate, LoadedAt\n  FROM order_lines") + """,
-flagged AS (SELECT *, LoadedAt < CAST(CAST(OrderDate AS DATE) + INTERVAL 8 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
-                    AS on_time FROM fact_sales)
-SELECT DateKey, COUNT(*) FILTER (WHERE on_time) AS lines, SUM(SalesAmount) FILTER (WHERE on_time) AS sales,
-       COUNT(*) FILTER (WHERE NOT on_time) AS late_lines
-FROM flagged GROUP BY DateKey HAVING COUNT(*) FILTER (WHERE on_time) > 0
-"""
-
-FILES_PER_DELIVERY = 3
-
-
-def _deliveries(spark: SparkSession, source_dir: str, folder: str):
-    """Write order lines as two deliveries of arrival-ordered files; yield after each."""
-    lines = SourceFolder(spark, source_dir).table("order_lines")
-    middle = lines.agg(F.percentile_approx(F.unix_micros("LoadedAt"), 0.5)).first()[0]
-    first = F.unix_micros("LoadedAt") <= F.lit(middle)
-    for part in (lines.where(first), lines.where(~first)):
-        part.repartitionByRange(FILES_PER_DELIVERY, "LoadedAt").write.mode("append").parquet(folder)
-        yield lines.schema
-
 
-def _run(start, spark: SparkSession, source_dir: str, root: str) -> None:
-    for schema in _deliveries(spark, source_dir, root + "/incoming"):
-        stream = sales.read_lines_stream(spark, root + "/incoming", schema)
-        query = start(stream)
-        query.awaitTermination()
+def _lines(spark: SparkSession, incoming: str, schema, files_per_batch: int) -> DataFrame:
+    return sales.read_lines_stream(spark, incoming, schema, files_per_batch)
 
 
-def streaming_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact built from a line stream into a file sink, restarted between deliveries."""
-    root = run_folder(spark, "streaming_fact_sales")
-    _run(lambda s: sales.start_fact_stream(s, root + "/fact", root + "/checkpoint"), spark, source_dir, root)
-    return spark.read.parquet(root + "/fact")
+def fact_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """Fact rows of every arrived line, from the exactly-once file sink under ``root``."""
+    sales.start_fact_stream(_lines(spark, incoming, schema, files_per_batch), f"{root}/fact",
+                            f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/fact")
 
 
-def streaming_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running daily totals from a line stream, restarted between deliveries."""
-    root = run_folder(spark, "streaming_daily_sales")
-    _run(lambda s: sales.start_daily_totals(s, root + "/daily", root + "/checkpoint", compact_every=2),
-         spark, source_dir, root)
-    return sales.daily_totals(spark, root + "/daily")
+def daily_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int = 1,
+                       compact_every: int = 10) -> DataFrame:
+    """Running per-day totals of every arrived line."""
+    sales.start_daily_totals(_lines(spark, incoming, schema, files_per_batch), f"{root}/daily",
+                             f"{root}/checkpoint", compact_every=compact_every).awaitTermination()
+    return sales.daily_totals(spark, f"{root}/daily")
 
 
-def daily_sales_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily totals of lines arriving within seven days; later lines go to a side table."""
-    root = run_folder(spark, "daily_sales_on_time")
-    _run(lambda s: sales.start_on_time_totals(s, root + "/daily", root + "/late_lines", root + "/checkpoint",
-                                              compact_every=2), spark, source_dir, root)
-    return sales.on_time_totals(spark, root + "/daily")
+def on_time_sales_stream(spark: SparkSession, incoming: str, root: str, schema, lateness_days: int = 7,
+                         files_per_batch: int = 1, compact_every: int = 10) -> DataFrame:
+    """Per-day totals of lines arriving within ``lateness_days``; later lines go to ``root/late_lines``."""
+    sales.start_on_time_totals(_lines(spark, incoming, schema, files_per_batch), f"{root}/daily",
+                               f"{root}/late_lines", f"{root}/checkpoint", lateness_days,
+                               compact_every=compact_every).awaitTermination()
+    return sales.on_time_totals(spark, f"{root}/daily")

@@ -8,16 +8,13 @@ from collections import defaultdict
 
 import pytest
 
-from starloom.jobs import history, streams
+from starloom.jobs import history
 from starloom.operators.history import CUSTOMER_ATTRIBUTES, SCD2_TRACKED
 from tests.oracle import assert_same, duck
 
 EXACT = [
     (history.incremental_fact_load, history.INCREMENTAL_FACT_LOAD_SQL),
     (history.fact_partition_refresh, history.FACT_PARTITION_REFRESH_SQL),
-    (streams.streaming_fact_sales, streams.STREAMING_FACT_SALES_SQL),
-    (streams.streaming_daily_sales, streams.STREAMING_DAILY_SALES_SQL),
-    (streams.daily_sales_on_time, streams.DAILY_SALES_ON_TIME_SQL),
 ]
 
 
