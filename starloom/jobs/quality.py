@@ -134,6 +134,47 @@ FROM typed
 """
 
 
+# Raw table columns and whether each is text, as the loaders deliver them.
+RAW_TABLE_COLUMNS = {
+    "order_lines": (("OrderDate", True), ("OrderNumber", True), ("OrderLineItem", False), ("ProductKey", False),
+                    ("CustomerKey", False), ("TerritoryKey", False), ("OrderQuantity", False), ("UnitPrice", False),
+                    ("ProductStandardCost", False), ("DiscountAmount", False), ("TaxAmount", False),
+                    ("Freight", False), ("SourceFile", True), ("LoadedAt", False)),
+    "customer_master": (("CustomerKey", False), ("Prefix", True), ("FirstName", True), ("LastName", True),
+                        ("EmailAddress", True), ("BirthDate", True), ("MaritalStatus", True), ("Gender", True),
+                        ("AnnualIncome", True), ("TotalChildren", False), ("EducationLevel", True),
+                        ("Occupation", True), ("HomeOwner", True), ("City", True)),
+    "customer_updates": (("CustomerKey", False), ("Prefix", True), ("FirstName", True), ("LastName", True),
+                         ("EmailAddress", True), ("BirthDate", True), ("MaritalStatus", True), ("Gender", True),
+                         ("AnnualIncome", True), ("TotalChildren", False), ("EducationLevel", True),
+                         ("Occupation", True), ("HomeOwner", True), ("City", True), ("UpdatedAt", False)),
+    "product_master": (("ProductKey", False), ("ProductName", True), ("ProductSubcategoryKey", False),
+                       ("ProductSKU", True), ("ProductColor", True), ("ProductSize", True), ("ProductPrice", False),
+                       ("ProductCost", False), ("ProductDescription", True)),
+    "product_subcategories": (("ProductSubcategoryKey", False), ("SubcategoryName", True),
+                              ("ProductCategoryKey", False)),
+    "product_categories": (("ProductCategoryKey", False), ("CategoryName", True)),
+    "territories": (("SalesTerritoryKey", False), ("Region", True), ("Country", True), ("Continent", True)),
+    "calendar_days": (("Date", True),),
+}
+
+NULL_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS rows, "
+    f"COUNT(*) FILTER (WHERE \"{column}\" IS NULL) AS nulls, "
+    + (f"COUNT(*) FILTER (WHERE \"{column}\" = '')" if text else "CAST(0 AS BIGINT)") + " AS empty_strings, "
+    f"CASE WHEN COUNT(*) > 0 THEN COUNT(*) FILTER (WHERE \"{column}\" IS NULL) * 100.0 / COUNT(*) END "
+    f"AS null_percent FROM {table}"
+    for table, columns in RAW_TABLE_COLUMNS.items() for column, text in columns)
+
+SOURCE_CHECK_SQL = "WITH required(source, column_name) AS (VALUES " + ", ".join(
+    f"('{source}', '{column}')" for source, columns in REQUIRED_COLUMNS.items() for column in columns) + """)
+SELECT r.source, r.column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = r.source AND lower(c.column_name) = lower(r.column_name)) AS present
+FROM required r
+"""
+
+
 def _raw(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
     src = SourceFolder(spark, source_dir)
     return {n: src.table(n) for n in names}

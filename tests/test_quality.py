@@ -17,6 +17,8 @@ CASES = [
     (quality.invalid_codes, quality.INVALID_CODES_SQL),
     (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     (quality.customer_income_bands, quality.CUSTOMER_INCOME_BANDS_SQL),
+    (quality.null_report, quality.NULL_REPORT_SQL),
+    (quality.source_check, quality.SOURCE_CHECK_SQL),
 ]
 
 
