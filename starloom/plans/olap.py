@@ -31,6 +31,20 @@ def _level(names: Sequence[str], labels: Sequence[str]):
     return expr
 
 
+def facts_in_year(fact: DataFrame, year: int) -> DataFrame:
+    """Fact rows of one order year, filtered so the scan can skip the rest.
+
+    The ``DateKey`` range lets Parquet min/max statistics skip row groups of a
+    stored fact clustered by date; the ``OrderDate`` prefix reaches the raw
+    scan as a pushed ``StringStartsWith`` filter when the fact is computed from
+    raw order lines. The date-dimension join still decides membership.
+    """
+    cond = F.col("DateKey").between(year * 10000 + 101, year * 10000 + 1231)
+    if "OrderDate" in fact.columns:
+        cond = cond & F.col("OrderDate").startswith(f"{year:04d}-")
+    return fact.where(cond)
+
+
 def roll_up(star: Star, levels: Sequence[str] = ("Year", "Quarter")) -> DataFrame:
     """Sales and profit per calendar level (no subtotal rows), ordered by the levels."""
     facts = star.fact.select("DateKey", "SalesAmount", "ProfitAmount")
@@ -54,7 +68,7 @@ def drill_down(star: Star, category: str = "Bikes", k: int = 10) -> DataFrame:
 def slice_year(star: Star, year: int = 2016) -> DataFrame:
     """Sales of one year by product category and country, largest first."""
     dates = star.dim("date", "Year").where(F.col("Year") == F.lit(year)).select("DateKey")
-    facts = star.fact.select("DateKey", "ProductKey", "TerritoryKey", "SalesAmount")
+    facts = facts_in_year(star.fact, year).select("DateKey", "ProductKey", "TerritoryKey", "SalesAmount")
     joined = star.join(facts, date=dates, product=star.dim("product", "ProductCategoryName"),
                        territory=star.dim("territory", "Country"))
     return (joined.groupBy("ProductCategoryName", "Country")
@@ -76,7 +90,8 @@ def dice(star: Star, year: int = 2016, quarter: int = 1, category: str = "Bikes"
     products = star.dim("product", "ProductCategoryName").where(
         F.col("ProductCategoryName") == F.lit(category)).select("ProductKey")
     territories = star.dim("territory", "Country").where(F.col("Country") == F.lit(country)).select("TerritoryKey")
-    facts = star.fact.select("DateKey", "ProductKey", "CustomerKey", "TerritoryKey", "SalesAmount", "ProfitAmount")
+    facts = facts_in_year(star.fact, year).select("DateKey", "ProductKey", "CustomerKey", "TerritoryKey",
+                                                  "SalesAmount", "ProfitAmount")
     per_customer = (star.join(facts, date=dates, product=products, territory=territories)
                     .groupBy("CustomerKey", "MonthName")
                     .agg(F.sum("SalesAmount").alias("sales"), F.sum("ProfitAmount").alias("profit")))
