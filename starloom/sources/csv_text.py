@@ -108,11 +108,15 @@ def null_token(value: Column, tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> Co
     return F.when(~value.isin(*tokens), value)
 
 
-def cells(parsed: DataFrame, names: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """Every data cell: (folder, file_name, row_no, column_name, value)."""
+def record_rows(parsed: DataFrame) -> DataFrame:
+    """Kept records one per row: (folder, file_name, row_no, fields), row_no from 1."""
     rows = parsed.select("folder", "file_name", F.posexplode("rows").alias("r", "fields"))
-    exploded = rows.select("folder", "file_name", (F.col("r") + 1).cast("bigint").alias("row_no"),
-                           F.posexplode("fields").alias("p", "value"))
+    return rows.select("folder", "file_name", (F.col("r") + 1).cast("bigint").alias("row_no"), "fields")
+
+
+def cells(rows: DataFrame, names: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """Every data cell: (folder, file_name, row_no, column_name, value), from :func:`record_rows`."""
+    exploded = rows.select("folder", "file_name", "row_no", F.posexplode("fields").alias("p", "value"))
     named = exploded.join(names.select("folder", "file_name", (F.col("position") - 1).alias("p"), "column_name"),
                           ["folder", "file_name", "p"])
     return named.select("folder", "file_name", "row_no", "column_name",

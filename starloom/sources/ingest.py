@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,8 @@ class TableNameClash(ValueError):
 class ParsedDrop:
     """One parse of a set of drop folders, staged for reuse."""
 
-    files: DataFrame       # routed files with encoding, header, counts and rows
+    files: DataFrame       # routed files with encoding, header and record counts
+    rows: DataFrame        # kept records, one per row (folder, file_name, row_no, fields)
     names: DataFrame       # header_names
     cells: DataFrame       # every data cell
     types: DataFrame       # inferred type per column
@@ -43,19 +45,29 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
                stage_path: str | None = None) -> ParsedDrop:
     """Discover, route, decode and parse every CSV file of the drop folders.
 
-    When ``stage_path`` is given the parsed files are written there once and
-    read back, which cuts the lineage and keeps executor loss from forcing a
-    re-parse.
+    When ``stage_path`` is given the parse is written there once, as a
+    per-file summary and as one row per kept record, and read back: the
+    lineage is cut, executor loss never forces a re-parse, and everything
+    downstream (cells, types, table writes) splits a large file over many
+    tasks instead of handling it as one row.
     """
     routed = landing.route_tables(landing.discover(files), prefix)
     decoded = landing.with_encoding(routed)
     parsed = csv_text.parse_files(decoded.drop("has_bom", "valid_utf8"))
     if stage_path:
-        parsed.write.mode("overwrite").parquet(stage_path)
-        parsed = files.sparkSession.read.parquet(stage_path)
-    names = csv_text.header_names(parsed)
-    cell_values = csv_text.cells(parsed, names, null_tokens)
-    return ParsedDrop(parsed, names, cell_values, csv_text.infer_types(cell_values))
+        spark = files.sparkSession
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed.drop("rows").write.mode("overwrite").parquet(f"{stage_path}/files")
+            csv_text.record_rows(parsed).write.mode("overwrite").parquet(f"{stage_path}/rows")
+        finally:
+            parsed.unpersist()
+        summary, rows = spark.read.parquet(f"{stage_path}/files"), spark.read.parquet(f"{stage_path}/rows")
+    else:
+        summary, rows = parsed.drop("rows"), csv_text.record_rows(parsed)
+    names = csv_text.header_names(summary)
+    cell_values = csv_text.cells(rows, names, null_tokens)
+    return ParsedDrop(summary, rows, names, cell_values, csv_text.infer_types(cell_values))
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
@@ -117,7 +129,7 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
     for r in drop.names.collect():
         headers.setdefault((r.folder, r.file_name), []).append((r.position, r.column_name))
     types = {(r.folder, r.file_name, r.column_name): r.type for r in drop.types.collect()}
-    rows = drop.files.select("folder", "file_name", F.posexplode("rows").alias("row_no", "fields"))
+    rows = drop.rows
     loaded = [r for r in status if r.status == "loaded"]
     writes = []
     for r in loaded:
@@ -134,11 +146,7 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
 
 def csv_text_rows(rows_of_file: DataFrame, columns: list[tuple[str, str]],
                   null_tokens: Sequence[str]) -> DataFrame:
-    """Typed wide rows of one file.
-
-    A file's rows come from one staged row, so ``posexplode`` already yields
-    them in file order within a single task; no sort is needed.
-    """
+    """Typed wide rows of one file (file order is kept in ``row_no``, not in storage)."""
     cols = [csv_text.typed_value(csv_text.null_token(F.col("fields")[i], null_tokens), kind).alias(name)
             for i, (name, kind) in enumerate(columns)]
     return rows_of_file.select(*cols)
