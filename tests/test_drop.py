@@ -200,3 +200,77 @@ def test_skipped_file_keeps_old_table(spark):
     assert report == {"Acme_Returns.csv": "skipped", "Acme_Other.csv": "loaded"}
     assert [tuple(r) for r in wh.read("raw", "Returns").collect()] == [(1, 2)]
     assert sorted(wh.tables("raw")) == ["other", "returns"]
+
+
+def _discovered(files):
+    for path, content in files:
+        m = re.fullmatch(r"([^/]+/[^/]+)/([^/]+)", path)
+        if m and m.group(2).endswith(".csv"):
+            yield m.group(1), m.group(2), content
+
+
+def _landing(sf):
+    return duckdb.connect().execute(f"SELECT path, content FROM read_parquet('{sf}/landing_files.parquet')").fetchall()
+
+
+def test_bad_line_report_by_brute_force(spark, sf_mid):
+    want = {}
+    for folder, name, content in _discovered(_landing(sf_mid)):
+        body = content[3:] if content.startswith(b"\xef\xbb\xbf") else content
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            text = content.decode("iso-8859-1")
+        records = list(csv.reader(io.StringIO(text, newline="")))
+        blank = sum(1 for r in records if r == [])
+        records = [r for r in records if r != []]
+        if not records:
+            continue
+        width, data = len(records[0]), records[1:]
+        kept = sum(1 for r in data if len(r) <= width)
+        want[(folder, name)] = (len(data), kept, len(data) - kept, sum(1 for r in data if len(r) < width), blank)
+    got = {(r.folder, r.file_name): (r.records, r.kept, r.dropped, r.padded, r.blank)
+           for r in drop.bad_line_report(spark, sf_mid).collect()}
+    assert got == want
+
+
+def _kind(values):
+    present = [v for v in values if v is not None]
+    if not present:
+        return "string"
+    if all(re.fullmatch(r"[+-]?\d+", v) for v in present):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v)
+           or re.fullmatch(r"[+-]?(inf|infinity|nan)", v, re.I) for v in present):
+        return "double"
+    if all(v in ("True", "False", "TRUE", "FALSE", "true", "false") for v in present):
+        return "boolean"
+    return "string"
+
+
+def test_type_inference_by_brute_force(spark, sf_mid):
+    columns = {}
+    for folder, name, _, column, value in _expected_cells(_landing(sf_mid)):
+        columns.setdefault((folder, name, column), []).append(value)
+    want = {k: _kind(v) for k, v in columns.items()}
+    got = {(r.folder, r.file_name, r.column_name): r.type for r in drop.infer_column_types(spark, sf_mid).collect()}
+    assert got == want
+
+
+def test_encoding_audit_by_brute_force(spark, sf_mid):
+    want = {}
+    for path, content in _landing(sf_mid):
+        lines = content.split(b"\n")
+        if content.endswith(b"\n") or not content:
+            lines = lines[:-1]
+        invalid = 0
+        for ln in lines:
+            try:
+                ln.decode("utf-8")
+            except UnicodeDecodeError:
+                invalid += 1
+        body = content[3:] if content.startswith(b"\xef\xbb\xbf") else content
+        want[path] = (content.startswith(b"\xef\xbb\xbf"), len(lines), invalid, invalid == 0,
+                      all(b < 0x80 for b in body), "utf-8" if invalid == 0 else "iso-8859-1")
+    got = {r.path: tuple(r)[1:] for r in drop.encoding_audit(spark, sf_mid).collect()}
+    assert got == want
