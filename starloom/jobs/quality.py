@@ -175,6 +175,18 @@ FROM required r
 """
 
 
+PRICE_DEVIATION_SQL = "WITH " + FACT_SALES_SQL + """,
+prices AS (SELECT ProductKey, MIN(ProductPrice) AS list_price FROM product_master GROUP BY ProductKey
+           HAVING COUNT(DISTINCT ProductPrice) = 1)
+SELECT f.ProductKey, p.list_price, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE abs(f.UnitPrice - p.list_price) > 0.005) AS off_price_lines,
+       MAX(abs(f.UnitPrice - p.list_price) / p.list_price * 100.0) AS max_deviation_percent
+FROM fact_sales f JOIN prices p ON f.ProductKey = p.ProductKey
+WHERE f.UnitPrice > 0 AND p.list_price > 0
+GROUP BY f.ProductKey, p.list_price
+"""
+
+
 def _raw(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
     src = SourceFolder(spark, source_dir)
     return {n: src.table(n) for n in names}
@@ -250,3 +262,9 @@ def source_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_income_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_income_bands(SourceFolder(spark, source_dir).table("customer_master"))
+
+
+def price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: lines sold away from the list price and the largest deviation."""
+    src = SourceFolder(spark, source_dir)
+    return quality.price_deviation(models.fact_sales(src.table("order_lines")), src.table("product_master"))

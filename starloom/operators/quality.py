@@ -254,3 +254,30 @@ def late_arrival_report(lines: DataFrame, late_after_days: int = 30) -> DataFram
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("delay") > late_after_days).alias("late_lines"),
                  F.max("delay").cast("int").alias("max_delay_days"),
                  F.count_if(F.col("delay") < 0).alias("early_lines")))
+
+
+def list_prices(products: DataFrame) -> DataFrame:
+    """ProductKey and its list price when the key has exactly one distinct non-NULL price."""
+    return (products.groupBy("ProductKey")
+            .agg(F.countDistinct("ProductPrice").alias("__n"), F.min("ProductPrice").alias("list_price"))
+            .where(F.col("__n") == 1).select("ProductKey", "list_price"))
+
+
+def price_deviation(fact: DataFrame, products: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Order lines priced away from the product's list price, per product.
+
+    Only lines with a positive unit price and products with one unambiguous
+    positive list price count. The fact is aggregated per (product, unit
+    price) first, so the join with the product list sees one row per distinct
+    price of a product rather than one per line.
+    """
+    per_price = (fact.where(F.col("UnitPrice") > 0).groupBy("ProductKey", "UnitPrice")
+                 .agg(F.count(F.lit(1)).alias("__lines")))
+    prices = list_prices(products).where(F.col("list_price") > 0)
+    joined = per_price.join(prices, "ProductKey")
+    off = F.abs(F.col("UnitPrice") - F.col("list_price")) > tolerance
+    deviation = F.abs(F.col("UnitPrice") - F.col("list_price")) / F.col("list_price") * 100.0
+    return joined.groupBy("ProductKey", "list_price").agg(
+        F.sum("__lines").alias("lines"), F.coalesce(F.sum(F.when(off, F.col("__lines"))), F.lit(0)).alias(
+            "off_price_lines"),
+        F.max(deviation).alias("max_deviation_percent"))

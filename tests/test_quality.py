@@ -19,6 +19,7 @@ CASES = [
     (quality.customer_income_bands, quality.CUSTOMER_INCOME_BANDS_SQL),
     (quality.null_report, quality.NULL_REPORT_SQL),
     (quality.source_check, quality.SOURCE_CHECK_SQL),
+    (quality.price_deviation, quality.PRICE_DEVIATION_SQL),
 ]
 
 
