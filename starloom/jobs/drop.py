@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.incremental import FileManifest, cutoffs
+from starloom.operators.pipeline import folder_star_rollup, ingest_new_files
 from starloom.session import run_folder
 from starloom.sources import ingest, landing
 from starloom.sources.tables import SourceFolder
@@ -123,9 +125,6 @@ def incremental_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop files become visible in modification-time order over three runs; the
     second run stops before its commit and is repeated. Reports each file once
     with the number of committed runs that loaded it."""
-    from starloom.operators.incremental import FileManifest, cutoffs
-    from starloom.operators.pipeline import ingest_new_files
-
     root = run_folder(spark, "incremental_csv_ingest")
     files = landing_table(spark, source_dir)
     folders = sorted(r.folder for r in landing.discover(files).select("folder").distinct().collect())
@@ -150,8 +149,6 @@ def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     A folder missing a raw table or a required column fails alone; its status
     is recorded next to the others in the run's ``folder_status`` table.
     """
-    from starloom.operators.pipeline import folder_star_rollup
-
     root = run_folder(spark, "warehouse_end_to_end")
     _, warehouses, _ = _ingest_all(spark, source_dir, "warehouse_end_to_end")
     parts, status = [], []

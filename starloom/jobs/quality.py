@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.star_sql import DIM_DATE_SQL, FACT_SALES_SQL, STAR_CTES
 from starloom.operators import quality
+from starloom.operators.warehouse import Warehouse
 from starloom.plans import models
 from starloom.plans.star import build_star
 from starloom.sources.tables import REQUIRED_COLUMNS, SourceFolder, source_check as check_sources
@@ -199,11 +200,7 @@ def quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     table and the second starter model is published as a view over it; the
     dimensions are built from the raw tables.
     """
-    from starloom.operators.warehouse import Warehouse
-    from starloom.session import run_folder
-
-    root = run_folder(spark, "quality_tests")
-    wh = Warehouse(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
+    wh = Warehouse.for_run(spark, "quality_tests")
     wh.write(models.literal_model(spark), "silver", "literal_model", order_by=("id",))
     derived = wh.create_view("silver", "derived_model", "SELECT * FROM {silver}.literal_model WHERE id = 1")
     star = build_star(spark, source_dir, with_dims=("date", "product", "customer", "territory"))

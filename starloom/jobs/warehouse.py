@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs.quality import RAW_TABLES
 from starloom.operators import warehouse as wh
 from starloom.plans import models
-from starloom.session import run_folder
 from starloom.sources.tables import REQUIRED_COLUMNS, SourceFolder, assert_sources, source_check
 
 
@@ -16,26 +15,21 @@ def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {n: src.table(n) for n in RAW_TABLES}
 
 
-def _warehouse(spark: SparkSession, name: str) -> wh.Warehouse:
-    root = run_folder(spark, name)
-    return wh.Warehouse(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
-
-
 def refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the sources, rebuild all five silver tables and report rows stored."""
     raw = raw_tables(spark, source_dir)
     assert_sources(source_check(spark, {n: raw.get(n) for n in REQUIRED_COLUMNS}))
-    return wh.refresh_star(_warehouse(spark, "refresh_star"), raw)
+    return wh.refresh_star(wh.Warehouse.for_run(spark, "refresh_star"), raw)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver when missing, then store the five OLAP results as gold tables."""
-    return wh.gold_refresh(_warehouse(spark, "gold_refresh"), raw_tables(spark, source_dir))
+    return wh.gold_refresh(wh.Warehouse.for_run(spark, "gold_refresh"), raw_tables(spark, source_dir))
 
 
 def _stored(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     """Write one silver table in key order and return it as read back from storage."""
-    w = _warehouse(spark, name)
+    w = wh.Warehouse.for_run(spark, name)
     w.write(build(raw_tables(spark, source_dir)), "silver", name, order_by=wh.SILVER_ORDER[name])
     return w.read("silver", name)
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from starloom.plans import models, olap
 from starloom.plans.star import Star
+from starloom.session import run_folder
 
 # Storage order (clustering keys) of each silver table.
 SILVER_ORDER = {
@@ -47,6 +48,12 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, name: str) -> "Warehouse":
+        """A fresh warehouse below the checkpoint folder, with namespaces unique to this run."""
+        root = run_folder(spark, name)
+        return cls(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
+
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}".lower()
 
