@@ -195,6 +195,15 @@ def utc_midnight(d: ColumnOrName, plus_days: int = 0) -> Column:
     return F.timestamp_micros(days * F.lit(MICROS_PER_DAY))
 
 
+def instant(micros: int) -> Column:
+    """A timestamp literal from microseconds since the epoch (time-zone free).
+
+    Catalyst folds it to a constant, so comparisons with it still reach the
+    Parquet scan as pushed filters.
+    """
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
 def null_safe_row_hash(*cols: ColumnOrName) -> Column:
     """A 64-bit fingerprint of a whole row where NULL equals NULL.
 

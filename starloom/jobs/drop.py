@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import columns as C
 from starloom.operators.incremental import FileManifest, cutoffs
 from starloom.operators.pipeline import folder_star_rollup, ingest_new_files
 from starloom.session import run_folder
@@ -131,7 +132,7 @@ def incremental_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouses = ingest.folder_warehouses(spark, folders, root)
     manifest = FileManifest(spark, root + "/manifest")
     for i, cutoff in enumerate(cutoffs(files, "modificationTime", 3)):
-        visible = files.where(F.col("modificationTime") <= F.lit(cutoff).cast("timestamp"))
+        visible = files.where(F.col("modificationTime") <= C.instant(cutoff))
         if i == 1:
             ingest_new_files(spark, visible, manifest, warehouses, f"{root}/stage/{i}a", commit=False)
         report = ingest_new_files(spark, visible, manifest, warehouses, f"{root}/stage/{i}")

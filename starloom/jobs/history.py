@@ -7,11 +7,10 @@ pipeline would, and returns the stored result after the last run.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import columns as C
 from starloom.jobs.star_sql import FACT_SALES_SQL
 from starloom.operators import history, incremental
 from starloom.operators.versioned import VersionedTable
@@ -46,9 +45,9 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = VersionedTable(spark, run_folder(spark, "customer_scd2_history") + "/history")
     previous = None
     for cutoff in incremental.cutoffs(feed, "UpdatedAt", RUNS):
-        batch = feed.where(F.col("UpdatedAt") <= F.lit(cutoff).cast("timestamp"))
+        batch = feed.where(F.col("UpdatedAt") <= C.instant(cutoff))
         if previous is not None:
-            batch = batch.where(F.col("UpdatedAt") > F.lit(previous).cast("timestamp"))
+            batch = batch.where(F.col("UpdatedAt") > C.instant(previous))
         stored.write(history.merge_scd2(stored.read(), batch))
         previous = cutoff
     empty = feed.where(F.lit(False))
@@ -66,9 +65,9 @@ def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     # Later runs first, then the earliest one again: an older row must not win.
     windows = [(cuts[i - 1] if i else None, cuts[i]) for i in range(len(cuts))]
     for lo, hi in windows[1:] + windows[:1]:
-        batch = feed.where(F.col("UpdatedAt") <= F.lit(hi).cast("timestamp"))
+        batch = feed.where(F.col("UpdatedAt") <= C.instant(hi))
         if lo is not None:
-            batch = batch.where(F.col("UpdatedAt") > F.lit(lo).cast("timestamp"))
+            batch = batch.where(F.col("UpdatedAt") > C.instant(lo))
         stored.write(history.merge_upsert(stored.read(), batch))
     return stored.read()
 
@@ -81,9 +80,9 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     windows = [(cuts[i - 1] if i else None, cuts[i]) for i in range(len(cuts))]
     # The last window is merged twice (a rerun) and before the middle one (late delivery).
     for lo, hi in [windows[0], windows[-1], *windows[1:]]:
-        batch = lines.where(F.col("LoadedAt") <= F.lit(hi).cast("timestamp"))
+        batch = lines.where(F.col("LoadedAt") <= C.instant(hi))
         if lo is not None:
-            batch = batch.where(F.col("LoadedAt") > F.lit(lo).cast("timestamp"))
+            batch = batch.where(F.col("LoadedAt") > C.instant(lo))
         stored.write(history.merge_corrections(stored.read(), batch))
     return stored.read().where(F.col("active")).drop("active")
 
@@ -111,7 +110,7 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the order-year partitions touched by the last year of arrivals."""
     lines = _table(spark, source_dir, "order_lines")
-    since = lines.agg(F.max("LoadedAt")).first()[0] - _dt.timedelta(days=365)
+    since = lines.agg(F.max(F.unix_micros("LoadedAt"))).first()[0] - 365 * C.MICROS_PER_DAY
     path = run_folder(spark, "fact_partition_refresh") + "/fact"
-    incremental.build_year_partitions(lines.where(F.col("LoadedAt") <= F.lit(since).cast("timestamp")), path)
+    incremental.build_year_partitions(lines.where(F.col("LoadedAt") <= C.instant(since)), path)
     return incremental.refresh_year_partitions(spark, lines, path, since)

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions import columns as C
 from starloom.plans import models
 
 LOG_SCHEMA = T.StructType([T.StructField("load_run", T.IntegerType()),
-                           T.StructField("high_water_mark", T.TimestampType()),
+                           T.StructField("high_water_mark_micros", T.LongType()),
                            T.StructField("rows", T.LongType()),
                            T.StructField("committed_at", T.TimestampType())])
 
@@ -51,21 +52,21 @@ class IncrementalFactLoad:
             return self.spark.read.parquet(self.log_path)
         return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def last_commit(self) -> tuple[int, _dt.datetime | None]:
-        row = self.log().agg(F.max("load_run").alias("r"), F.max("high_water_mark").alias("h")).first()
+    def last_commit(self) -> tuple[int, int | None]:
+        row = self.log().agg(F.max("load_run").alias("r"), F.max("high_water_mark_micros").alias("h")).first()
         return (row.r or 0), row.h
 
-    def run(self, lines: DataFrame, cutoff: _dt.datetime, commit: bool = True) -> int:
-        """Load raw lines with previous mark < LoadedAt <= cutoff; returns rows added.
+    def run(self, lines: DataFrame, cutoff: int, commit: bool = True) -> int:
+        """Load raw lines with previous mark < LoadedAt <= cutoff (epoch microseconds); returns rows added.
 
         ``commit=False`` writes the rows without committing, as a run that stops
         before its commit would; the next run rewrites them.
         """
         last_run, mark = self.last_commit()
         run_id = last_run + 1
-        window = F.col("LoadedAt") <= F.lit(cutoff).cast("timestamp")
+        window = F.col("LoadedAt") <= C.instant(cutoff)
         if mark is not None:
-            window = window & (F.col("LoadedAt") > F.lit(mark).cast("timestamp"))
+            window = window & (F.col("LoadedAt") > C.instant(mark))
         batch = models.fact_columns(models.union_shards(lines.where(window)))
         obs = Observation(f"fact_run_{run_id}_{uuid.uuid4().hex[:8]}")
         batch = batch.withColumn("load_run", F.lit(run_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -98,12 +99,13 @@ def build_year_partitions(lines: DataFrame, path: str) -> None:
     fact_with_year(lines).write.mode("overwrite").partitionBy("Year").parquet(path)
 
 
-def refresh_year_partitions(spark: SparkSession, lines: DataFrame, path: str, since: _dt.datetime) -> DataFrame:
-    """Recompute the order years touched by lines loaded after ``since``; overwrite only those.
+def refresh_year_partitions(spark: SparkSession, lines: DataFrame, path: str, since: int) -> DataFrame:
+    """Recompute the order years touched by lines loaded after ``since`` (epoch
+    microseconds); overwrite only those.
 
     Returns one row per touched year with the rows now stored for it.
     """
-    fresh = lines.where(F.col("LoadedAt") > F.lit(since).cast("timestamp"))
+    fresh = lines.where(F.col("LoadedAt") > C.instant(since))
     touched = sorted(r.Year for r in fact_with_year(fresh).select("Year").distinct().collect())
     if not touched:
         return spark.createDataFrame([], "Year int, rows bigint")
@@ -146,10 +148,14 @@ class FileManifest:
         files.select("path", "modificationTime", F.lit(run).alias("load_run")).write.mode("append").parquet(self.path)
 
 
-def cutoffs(spark_df: DataFrame, column: str, runs: int) -> Sequence[_dt.datetime]:
-    """``runs`` evenly spaced instants from just after the least to the greatest value."""
-    lo, hi = spark_df.agg(F.min(column), F.max(column)).first()
+def cutoffs(spark_df: DataFrame, column: str, runs: int) -> Sequence[int]:
+    """``runs`` evenly spaced instants (epoch microseconds) ending at the greatest value.
+
+    Integers keep the cut-offs exact whatever the time zones of the session
+    and the Python process.
+    """
+    lo, hi = spark_df.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
     if lo is None:
         return []
-    step = (hi - lo) / runs
+    step = (hi - lo) // runs
     return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
