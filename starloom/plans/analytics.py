@@ -195,15 +195,16 @@ def discount_impact(star: Star) -> DataFrame:
     return out.withColumn("discount_percent", pct)
 
 
-def sales_wide(star: Star) -> DataFrame:
+def sales_wide(star: Star, hot_rows: int = 1_000_000) -> DataFrame:
     """Every fact row with its date, product, customer and territory attributes.
 
     Left joins keep facts without a match (NULL attributes); repeated dimension
-    keys repeat the fact.
+    keys repeat the fact. Customers with at least ``hot_rows`` lines are joined
+    through a salted join so no single task receives all of their lines.
     """
     facts = star.fact.select("SalesKey", "DateKey", "OrderNumber", "OrderLineItem", "ProductKey", "CustomerKey",
                              "TerritoryKey", "OrderQuantity", "SalesAmount", "ProfitAmount", "NetSalesAmount")
-    joined = star.join(facts, how="left",
+    joined = star.join(facts, how="left", hot_rows=hot_rows,
                        date=star.dim("date", "Year", "Quarter", "MonthName"),
                        product=star.dim("product", "ProductName", "ProductSubcategoryName", "ProductCategoryName"),
                        customer=star.dim("customer", "FullName", "City", "GenderDesc"),

@@ -100,3 +100,23 @@ def test_top_products_per_category(spark, sf_mid):
         want = sorted(groups[cat], key=lambda g: -g[3])[:10]
         assert [r.rank for r in rows] == list(range(1, len(want) + 1))
         assert [round(r.revenue, 6) for r in rows] == [round(g[3], 6) for g in want]
+
+
+def test_sales_wide_with_salted_customers(spark, sf_mid):
+    from starloom.plans import analytics
+    from starloom.plans.star import build_star
+    star = build_star(spark, sf_mid)
+    star.broadcast_rows = 0   # force shuffle joins, so customers take the salted path
+    hot = star.fact.groupBy("CustomerKey").count().where("count >= 40").count()
+    assert hot > 0
+    assert_same(analytics.sales_wide(star, hot_rows=40), duck(sf_mid), olap.SALES_WIDE_SQL)
+
+
+def test_salted_join_inner_matches_plain_join(spark):
+    from starloom.plans.star import salted_join
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 1), (4, 2)], "k bigint, v int")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "k bigint, name string")
+    for how in ("inner", "left"):
+        got = sorted((repr(tuple(r)) for r in salted_join(left, right, "k", how, hot_rows=10, salts=7).collect()))
+        want = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
+        assert got == want
