@@ -47,10 +47,22 @@ class Star:
 
     def is_small(self, name: str) -> bool:
         """Whether dimension ``name`` has at most ``broadcast_rows`` rows."""
-        if name not in self._small:
-            self._small[name] = self.dims[name].limit(self.broadcast_rows + 1).count() <= self.broadcast_rows
+        self.check_sizes([name])
         return self._small[name]
 
+    def check_sizes(self, names) -> None:
+        """Count the rows of the not yet checked dimensions ``names`` in one Spark job."""
+        todo = [n for n in names if n in self.dims and n not in self._small]
+        if not todo:
+            return
+        counts = None
+        for n in todo:
+            part = self.dims[n].limit(self.broadcast_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(n).alias("name"), "rows")
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            self._small[row.name] = row.rows <= self.broadcast_rows
+
     def dim(self, name: str, *columns: str) -> DataFrame:
         """A dimension without its audit column, optionally narrowed to ``columns``."""
         d = self.dims[name]
@@ -73,6 +85,7 @@ class Star:
         customers are spread over many tasks.
         """
         out = self.fact if fact is None else fact
+        self.check_sizes(list(dims))
         for name, d in dims.items():
             fact_key, dim_key = DIMENSION_KEYS[name]
             small = name in self.dims and self.is_small(name)
