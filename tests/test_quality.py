@@ -100,3 +100,25 @@ def test_refresh_star_reports_rows(spark, sf_small):
         "SELECT COUNT(*) FROM order_lines WHERE OrderDate IS NOT NULL AND ProductKey IS NOT NULL "
         "AND CustomerKey IS NOT NULL").fetchone()[0]
     assert set(rows) == {"dim_customer", "dim_product", "dim_territory", "dim_date", "fact_sales"}
+
+
+def test_partial_refresh_leaves_other_tables(spark, sf_small):
+    import datetime as dt
+    import tempfile
+
+    from starloom.operators import warehouse as wh
+
+    store = wh.Warehouse(spark, tempfile.mkdtemp(prefix="starloom-refresh-"), prefix="refresh_test_")
+    raw = warehouse.raw_tables(spark, sf_small)
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    wh.refresh_star(store, raw, load_ts=first)
+    before = {t: sorted(map(tuple, store.read("silver", t).drop("LoadDate").collect()), key=repr)
+              for t in ("dim_territory", "dim_date")}
+    report = {r.table_name: r.rows for r in wh.refresh_star(store, raw, ["DIM_TERRITORY"], load_ts=second).collect()}
+    assert list(report) == ["dim_territory"]
+    stamps = {t: {r.LoadDate for r in store.read("silver", t).select("LoadDate").distinct().collect()}
+              for t in ("dim_territory", "dim_date")}
+    assert stamps == {"dim_territory": {second}, "dim_date": {first}}
+    for t, rows in before.items():
+        assert sorted(map(tuple, store.read("silver", t).drop("LoadDate").collect()), key=repr) == rows
+    assert sorted(store.tables("silver")) == sorted(wh.SILVER_TABLES)
