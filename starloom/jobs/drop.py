@@ -40,10 +40,12 @@ def landing_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_discover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CSV files a folder load picks up, with their byte length."""
     return landing.discover(landing_table(spark, source_dir)).select("folder", "file_name", "length")
 
 
 def table_name_routing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw table each discovered file loads into, and name clashes."""
     routed = landing.route_tables(landing.discover(landing_table(spark, source_dir)))
     return routed.select("folder", "file_name", "table_name", "clash")
 
@@ -53,14 +55,17 @@ def _parsed(spark: SparkSession, source_dir: str, name: str) -> ingest.ParsedDro
 
 
 def csv_parse_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every data cell of every readable CSV file after parsing and NULL tokens."""
     return _parsed(spark, source_dir, "csv_parse_cells").cells
 
 
 def header_sanitize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Safe, unique column names for every CSV header field."""
     return _parsed(spark, source_dir, "header_sanitize").names
 
 
 def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inferred type of every raw CSV column."""
     return _parsed(spark, source_dir, "infer_column_types").types
 
 
@@ -73,6 +78,7 @@ def bad_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def encoding_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Byte-order mark, UTF-8 validity per line and chosen encoding of every drop file."""
     return landing.encoding_audit(landing_table(spark, source_dir))
 
 
@@ -105,6 +111,7 @@ def raw_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of one raw table that appear, vanish or change type across folders."""
     return ingest.schema_drift(_parsed(spark, source_dir, "schema_drift_report"))
 
 

@@ -53,17 +53,21 @@ def fact_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime orders, lines, sales, profit and first/last order per customer."""
     return analytics.customer_sales_summary(fact_sales_table(spark, source_dir))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers rebuilt from fact lines."""
     return analytics.order_totals(fact_sales_table(spark, source_dir))
 
 
 def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with lines sold at a loss."""
     src = SourceFolder(spark, source_dir)
     return analytics.loss_making_products(models.fact_sales(src.table("order_lines")), src.table("product_master"))
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first purchase, with first-month sales."""
     return analytics.new_customers_by_month(fact_sales_table(spark, source_dir))

@@ -192,60 +192,75 @@ def olap_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_rollup_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and profit by month with quarter, year and grand-total rows."""
     return olap.time_rollup_subtotals(build_star(spark, source_dir, with_dims=("date",)))
 
 
 def geography_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales along continent > country > region with subtotals."""
     return olap.geography_rollup(build_star(spark, source_dir, with_dims=("territory",)))
 
 
 def product_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and profit along category > subcategory with subtotals."""
     return olap.product_hierarchy_rollup(build_star(spark, source_dir, with_dims=("product",)))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in every category."""
     return olap.top_products_per_category(build_star(spark, source_dir, with_dims=("product",)))
 
 
 def category_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year sales growth per product category."""
     return analytics.category_year_growth(build_star(spark, source_dir, with_dims=("date", "product")))
 
 
 def month_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, profit, units and orders per calendar month."""
     return analytics.month_drilldown(build_star(spark, source_dir, with_dims=("date",)))
 
 
 def sales_by_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and distinct customers by gender, marital status and education."""
     return analytics.sales_by_demographics(build_star(spark, source_dir, with_dims=("customer",)))
 
 
 def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross sales, discounts and net sales per category and year."""
     return analytics.discount_impact(build_star(spark, source_dir, with_dims=("date", "product")))
 
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with its date, product, customer and territory attributes."""
     return analytics.sales_wide(build_star(spark, source_dir))
 
 
 def country_year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per country with one column per year 2015-2018 and a total."""
     return analytics.country_year_pivot(build_star(spark, source_dir, with_dims=("date", "territory")))
 
 
 def active_customers_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct customers and orders per year and quarter."""
     return analytics.active_customers_by_quarter(build_star(spark, source_dir, with_dims=("date",)))
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per year, quarter and country."""
     return analytics.approx_active_customers(build_star(spark, source_dir, with_dims=("date", "territory")))
 
 
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line sales per category."""
     return analytics.approx_line_value_quantiles(build_star(spark, source_dir, with_dims=("product",)))
 
 
 def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned units and value per product and year."""
     return analytics.returns_by_product(build_star(spark, source_dir, with_dims=("date",)))
 
 
 def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked within their category by profit margin."""
     return analytics.product_margin_ranking(build_star(spark, source_dir, with_dims=("product",)))

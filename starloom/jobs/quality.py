@@ -211,42 +211,52 @@ def quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales keys shared by several fact rows, reported by their inputs."""
     return quality.sales_key_duplicates(build_star(spark, source_dir, with_dims=()).fact)
 
 
 def null_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and empty-string counts for every column of every raw table."""
     return quality.null_report(_raw(spark, source_dir, RAW_TABLES))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values, extremes and text lengths of every raw column."""
     return quality.column_profile(_raw(spark, source_dir, PROFILED_TABLES))
 
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact foreign keys without a dimension row, per dimension."""
     return quality.orphan_keys(build_star(spark, source_dir))
 
 
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that arrive on more than one raw row."""
     return quality.repeated_order_lines(SourceFolder(spark, source_dir).table("order_lines"))
 
 
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in, dropped and out of the fact, with sales, per source shard."""
     return quality.fact_reconciliation(SourceFolder(spark, source_dir).table("order_lines"))
 
 
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys exported more than once, with the columns that differ."""
     return quality.customer_key_conflicts(SourceFolder(spark, source_dir).table("customer_master"))
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order dates missing from the calendar and calendar days without sales."""
     return quality.calendar_coverage(build_star(spark, source_dir, with_dims=("date",)))
 
 
 def invalid_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coded customer values outside their code sets."""
     return quality.invalid_codes(SourceFolder(spark, source_dir).table("customer_master"))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late order lines arrive, per shard and order year."""
     return quality.late_arrival_report(SourceFolder(spark, source_dir).table("order_lines"))
 
 
@@ -258,6 +268,7 @@ def source_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_income_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed yearly income, child count and income band per customer row."""
     return models.customer_income_bands(SourceFolder(spark, source_dir).table("customer_master"))
 
 

@@ -11,6 +11,7 @@ from starloom.sources.tables import REQUIRED_COLUMNS, SourceFolder, assert_sourc
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw tables the silver models read, from ``source_dir``."""
     src = SourceFolder(spark, source_dir)
     return {n: src.table(n) for n in RAW_TABLES}
 
@@ -40,18 +41,22 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension, stored in CustomerKey order."""
     return _stored(spark, source_dir, "dim_customer", lambda r: models.dim_customer(r["customer_master"]))
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension, stored in ProductKey order."""
     return _stored(spark, source_dir, "dim_product", lambda r: models.dim_product(
         r["product_master"], r["product_subcategories"], r["product_categories"]))
 
 
 def dim_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The territory dimension, stored in TerritoryKey order."""
     return _stored(spark, source_dir, "dim_territory", lambda r: models.dim_territory(r["territories"]))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension, stored in DateKey order."""
     return _stored(spark, source_dir, "dim_date", lambda r: models.dim_date(r["calendar_days"]))
 
