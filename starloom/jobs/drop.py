@@ -26,8 +26,9 @@ WITH d AS (
   FROM landing_files WHERE regexp_full_match(path, '[^/]+/[^/]+/[^/]+') AND suffix(path, '.csv')),
 s AS (SELECT folder, file_name, substr(file_name, 1, length(file_name) - 4) AS stem FROM d),
 n AS (SELECT folder, file_name,
-        regexp_replace(regexp_replace(trim(CASE WHEN starts_with(stem, 'Acme_') THEN substr(stem, 6) ELSE stem END),
-                                      '[ \-/\\.]', '_', 'g'), '[()]', '', 'g') AS table_name FROM s)
+        regexp_replace(regexp_replace(regexp_replace(
+          CASE WHEN starts_with(stem, 'Acme_') THEN substr(stem, 6) ELSE stem END, '^\s+|\s+$', '', 'g'),
+          '[ \-/\\.]', '_', 'g'), '[()]', '', 'g') AS table_name FROM s)
 SELECT folder, file_name, table_name,
        COUNT(*) OVER (PARTITION BY folder, lower(table_name)) > 1 AS clash
 FROM n

@@ -56,8 +56,10 @@ def discover(files: DataFrame, extension: str = ".csv") -> DataFrame:
 
 
 def sanitize_name(name: Column) -> Column:
-    """Trim; turn space, '-', '/', '\\' and '.' into '_'; delete parentheses; keep case."""
-    return F.regexp_replace(F.regexp_replace(F.trim(name), r"[ \-/\\.]", "_"), r"[()]", "")
+    """Trim surrounding white space; turn space, '-', '/', '\\' and '.' into '_'; delete
+    parentheses; keep case."""
+    trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(trimmed, r"[ \-/\\.]", "_"), r"[()]", "")
 
 
 def route_tables(discovered: DataFrame, prefix: str = "Acme_", extension: str = ".csv") -> DataFrame:

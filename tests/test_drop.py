@@ -274,3 +274,12 @@ def test_encoding_audit_by_brute_force(spark, sf_mid):
                       all(b < 0x80 for b in body), "utf-8" if invalid == 0 else "iso-8859-1")
     got = {r.path: tuple(r)[1:] for r in drop.encoding_audit(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_names_trim_all_surrounding_white_space(spark):
+    rows = [("landing/w/Acme_\tBudget (2017) .csv", b"\t Unit Price (USD)\t,a.b\n1,2\n")]
+    files = spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in rows],
+                                  "path string, modificationTime timestamp, length bigint, content binary")
+    parsed = ingest.parse_drop(files)
+    assert [r.table_name for r in parsed.files.collect()] == ["Budget_2017"]
+    assert [r.column_name for r in parsed.names.orderBy("position").collect()] == ["Unit_Price_USD", "a_b"]
