@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions import columns as C
 from starloom.jobs.star_sql import FACT_SALES_SQL
 from starloom.operators import history, incremental
-from starloom.operators.versioned import VersionedTable
+from starloom.operators.bucketed import BucketedTable
 from starloom.plans import models
 from starloom.session import run_folder
 from starloom.sources.tables import SourceFolder
@@ -42,16 +42,15 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 customer history merged from the change feed in update-time order."""
     feed = _table(spark, source_dir, "customer_updates")
-    stored = VersionedTable(spark, run_folder(spark, "customer_scd2_history") + "/history")
+    stored = BucketedTable(spark, run_folder(spark, "customer_scd2_history") + "/history", ["CustomerKey"])
     previous = None
     for cutoff in incremental.cutoffs(feed, "UpdatedAt", RUNS):
         batch = feed.where(F.col("UpdatedAt") <= C.instant(cutoff))
         if previous is not None:
             batch = batch.where(F.col("UpdatedAt") > C.instant(previous))
-        stored.write(history.merge_scd2(stored.read(), batch))
+        stored.merge(batch, history.merge_scd2)
         previous = cutoff
-    empty = feed.where(F.lit(False))
-    stored.write(history.merge_scd2(stored.read(), empty))
+    stored.merge(feed.where(F.lit(False)), history.merge_scd2)   # a rerun with no new rows
     return stored.read()
 
 
@@ -59,8 +58,9 @@ def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer table with the change feed applied as type 1 upserts, run by run."""
     master = _table(spark, source_dir, "customer_master")
     feed = _table(spark, source_dir, "customer_updates")
-    stored = VersionedTable(spark, run_folder(spark, "customer_upsert") + "/customers")
-    stored.write(history.upsert_rows(history.master_rows(master)))
+    stored = BucketedTable(spark, run_folder(spark, "customer_upsert") + "/customers", ["CustomerKey"])
+    stored.merge(history.master_rows(master), lambda old, new: history.upsert_rows(
+        new if old is None else old.unionByName(new)))
     cuts = list(incremental.cutoffs(feed, "UpdatedAt", RUNS))
     # Later runs first, then the earliest one again: an older row must not win.
     windows = [(cuts[i - 1] if i else None, cuts[i]) for i in range(len(cuts))]
@@ -68,14 +68,15 @@ def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         batch = feed.where(F.col("UpdatedAt") <= C.instant(hi))
         if lo is not None:
             batch = batch.where(F.col("UpdatedAt") > C.instant(lo))
-        stored.write(history.merge_upsert(stored.read(), batch))
+        stored.merge(batch, history.merge_upsert)
     return stored.read()
 
 
 def fact_upsert_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current fact row per order line; re-sent lines replace older versions."""
     lines = _table(spark, source_dir, "order_lines")
-    stored = VersionedTable(spark, run_folder(spark, "fact_upsert_corrections") + "/fact")
+    stored = BucketedTable(spark, run_folder(spark, "fact_upsert_corrections") + "/fact",
+                           list(history.ORDER_LINE_KEY))
     cuts = list(incremental.cutoffs(lines, "LoadedAt", RUNS))
     windows = [(cuts[i - 1] if i else None, cuts[i]) for i in range(len(cuts))]
     # The last window is merged twice (a rerun) and before the middle one (late delivery).
@@ -83,7 +84,7 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
         batch = lines.where(F.col("LoadedAt") <= C.instant(hi))
         if lo is not None:
             batch = batch.where(F.col("LoadedAt") > C.instant(lo))
-        stored.write(history.merge_corrections(stored.read(), batch))
+        stored.merge(batch, history.merge_corrections)
     return stored.read().where(F.col("active")).drop("active")
 
 

@@ -9,9 +9,9 @@ executor. Type 2 versioning
 needs order within a key; its windows run per (key, day) with small
 per-bucket summaries carrying state across days.
 
-Merges read the stored table, combine it with new rows and write the result
-after a reliable ``checkpoint`` (so lineage does not include the table being
-replaced).
+Merges take the stored rows of the keys that changed and return their new
+content; :class:`starloom.operators.bucketed.BucketedTable` feeds them only
+the hash buckets holding those keys and rewrites only those buckets.
 """
 
 from __future__ import annotations
@@ -131,10 +131,11 @@ def feed_rows(feed: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
     return latest_snapshot(feed, key, ts, attributes).withColumn("source", F.lit("update"))
 
 
-def merge_upsert(stored: DataFrame, feed: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
+def merge_upsert(stored: DataFrame | None, feed: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
                  attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """Type 1 merge: update matched keys, insert new ones; newest snapshot wins."""
-    return upsert_rows(stored.unionByName(feed_rows(feed, key, ts, attributes)), key, attributes)
+    fresh = feed_rows(feed, key, ts, attributes)
+    return upsert_rows(fresh if stored is None else stored.unionByName(fresh), key, attributes)
 
 
 ORDER_LINE_KEY = ("OrderNumber", "OrderLineItem")
