@@ -59,31 +59,40 @@ def parse_files(decoded: DataFrame) -> DataFrame:
 
     Input needs ``folder``, ``file_name`` and ``text``. Output adds
     ``header`` (raw names), ``rows`` (kept records, short ones padded with NULL),
-    the counts ``records``, ``kept``, ``dropped``, ``padded``, ``blank``, and
-    ``all_records`` (every record, only for files that dropped some).
+    the counts ``records``, ``kept``, ``dropped``, ``padded``, ``blank``, and,
+    only for files that dropped records, ``dropped_records`` (record index and
+    text of each) and ``record_lines`` (lines taken by every record, from which
+    the file line of a dropped record follows).
     A file without any non-blank record has a NULL header.
     """
     text = F.regexp_replace(F.col("text"), "^\ufeff", "")
-    recs = split_records(text)
-    staged = decoded.select("*", recs.alias("__recs"))
+    staged = decoded.select("*", split_records(text).alias("__recs"))
     recs = F.col("__recs")
-    staged = staged.select("*", F.size(recs).alias("__n"), F.filter(recs, lambda r: r != F.lit("")).alias("__nb"))
-    header = F.when(F.size("__nb") > 0, split_fields(F.element_at("__nb", 1)))
-    data = F.transform(F.slice("__nb", 2, F.greatest(F.size("__nb") - 1, F.lit(0))), split_fields)
+    indexed = F.transform(recs, lambda r, i: F.struct(i.alias("idx"), r.alias("rec")))
+    staged = staged.select("*", F.size(recs).alias("__n"),
+                           F.filter(indexed, lambda x: x["rec"] != F.lit("")).alias("__nb"))
+    header = F.when(F.size("__nb") > 0, split_fields(F.element_at("__nb", 1)["rec"]))
+    data = F.transform(F.slice("__nb", 2, F.greatest(F.size("__nb") - 1, F.lit(0))),
+                       lambda x: F.struct(x["idx"].alias("idx"), x["rec"].alias("rec"),
+                                          split_fields(x["rec"]).alias("fields")))
     staged = staged.select("*", header.alias("header"), data.alias("__data"))
     width = F.size("header")
-    kept = F.filter("__data", lambda f: F.size(f) <= width)
+    kept = F.transform(F.filter("__data", lambda x: F.size(x["fields"]) <= width), lambda x: x["fields"])
     rows = F.transform(kept, lambda f: F.when(F.size(f) < width, F.concat(
         f.cast("array<string>"), F.array_repeat(F.lit(None).cast("string"), width - F.size(f)))).otherwise(f))
+    dropped = F.filter("__data", lambda x: F.size(x["fields"]) > width)
+    any_dropped = F.size(dropped) > 0
     return staged.select(
         *[c for c in decoded.columns if c not in ("content", "text")], "header",
         rows.alias("rows"),
         F.size("__data").cast("bigint").alias("records"),
         F.size(kept).cast("bigint").alias("kept"),
-        F.size(F.filter("__data", lambda f: F.size(f) > width)).cast("bigint").alias("dropped"),
-        F.size(F.filter("__data", lambda f: F.size(f) < width)).cast("bigint").alias("padded"),
+        F.size(dropped).cast("bigint").alias("dropped"),
+        F.size(F.filter("__data", lambda x: F.size(x["fields"]) < width)).cast("bigint").alias("padded"),
         (F.col("__n") - F.size("__nb")).cast("bigint").alias("blank"),
-        F.when(F.size(F.filter("__data", lambda f: F.size(f) > width)) > 0, recs).alias("all_records"))
+        F.when(any_dropped, F.transform(dropped, lambda x: F.struct(x["idx"].alias("idx"), x["rec"].alias("rec"))))
+        .alias("dropped_records"),
+        F.when(any_dropped, F.transform(recs, lambda r: F.size(F.split(r, "\n", -1)))).alias("record_lines"))
 
 
 def header_names(parsed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.warehouse import Warehouse, write_concurrently
+from starloom.session import run_folder
 from starloom.sources import csv_text, landing
 
 REPORT_SCHEMA = T.StructType([
@@ -45,26 +46,25 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
                stage_path: str | None = None) -> ParsedDrop:
     """Discover, route, decode and parse every CSV file of the drop folders.
 
-    When ``stage_path`` is given the parse is written there once, as a
-    per-file summary and as one row per kept record, and read back: the
-    lineage is cut, executor loss never forces a re-parse, and everything
-    downstream (cells, types, table writes) splits a large file over many
-    tasks instead of handling it as one row.
+    The parse is written once to ``stage_path`` (default: a fresh folder below
+    the checkpoint directory), as a per-file summary and as one row per kept
+    record, and read back: the lineage is cut, executor loss never forces a
+    re-parse, generators downstream read plain arrays instead of re-running
+    the parse expressions, and cells, types and table writes split a large
+    file over many tasks instead of handling it as one row.
     """
     routed = landing.route_tables(landing.discover(files), prefix)
     decoded = landing.with_encoding(routed)
     parsed = csv_text.parse_files(decoded.drop("has_bom", "valid_utf8"))
-    if stage_path:
-        spark = files.sparkSession
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parsed.drop("rows").write.mode("overwrite").parquet(f"{stage_path}/files")
-            csv_text.record_rows(parsed).write.mode("overwrite").parquet(f"{stage_path}/rows")
-        finally:
-            parsed.unpersist()
-        summary, rows = spark.read.parquet(f"{stage_path}/files"), spark.read.parquet(f"{stage_path}/rows")
-    else:
-        summary, rows = parsed.drop("rows"), csv_text.record_rows(parsed)
+    spark = files.sparkSession
+    stage_path = stage_path or run_folder(spark, "csv_parse")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.drop("rows").write.mode("overwrite").parquet(f"{stage_path}/files")
+        csv_text.record_rows(parsed).write.mode("overwrite").parquet(f"{stage_path}/rows")
+    finally:
+        parsed.unpersist()
+    summary, rows = spark.read.parquet(f"{stage_path}/files"), spark.read.parquet(f"{stage_path}/rows")
     names = csv_text.header_names(summary)
     cell_values = csv_text.cells(rows, names, null_tokens)
     return ParsedDrop(summary, rows, names, cell_values, csv_text.infer_types(cell_values))
@@ -91,21 +91,19 @@ def bad_line_report(parsed: DataFrame) -> DataFrame:
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Records dropped for having more fields than the header, with file line numbers.
 
-    Only files that dropped something are exploded; the line number of a record
-    is one plus the lines taken by the records before it (quoted fields may
-    span lines), a running sum over that file's records.
+    A record's first line is one plus the lines taken by the records before it
+    (quoted fields may span lines): a running sum over the per-record line
+    counts of files that dropped something, joined to their dropped records.
     """
-    files = parsed.where(F.col("dropped") > 0).select(
-        "folder", "file_name", F.size("header").alias("width"), F.posexplode("all_records").alias("i", "record"))
-    lines_in = F.size(F.split("record", "\n", -1))
-    w = Window.partitionBy("folder", "file_name").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = files.select("*", (F.coalesce(F.sum(lines_in).over(w), F.lit(0)) + 1).alias("line_no"),
-                            F.count_if(F.col("record") != "").over(
-                                Window.partitionBy("folder", "file_name").orderBy("i")
-                                .rowsBetween(Window.unboundedPreceding, 0)).alias("nth"))
-    return (numbered.where((F.col("record") != "") & (F.col("nth") > 1)
-                           & (F.size(csv_text.split_fields(F.col("record"))) > F.col("width")))
-            .select("folder", "file_name", F.col("line_no").cast("bigint").alias("line_no"), "record"))
+    # record_lines and dropped_records are NULL for files without drops, and
+    # exploding NULL yields no rows, so no filter is needed (a filter would be
+    # pushed below the parse and re-evaluate it).
+    lines = parsed.select("folder", "file_name", F.posexplode("record_lines").alias("idx", "n"))
+    w = Window.partitionBy("folder", "file_name").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.select("folder", "file_name", "idx", (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).alias("line_no"))
+    dropped = parsed.select("folder", "file_name", F.inline("dropped_records"))
+    return (dropped.join(starts, ["folder", "file_name", "idx"])
+            .select("folder", "file_name", F.col("line_no").cast("bigint").alias("line_no"), F.col("rec").alias("record")))
 
 
 def _safe(name: str, position: int) -> str:

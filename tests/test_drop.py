@@ -283,3 +283,25 @@ def test_names_trim_all_surrounding_white_space(spark):
     parsed = ingest.parse_drop(files)
     assert [r.table_name for r in parsed.files.collect()] == ["Budget_2017"]
     assert [r.column_name for r in parsed.names.orderBy("position").collect()] == ["Unit_Price_USD", "a_b"]
+
+
+def test_quarantine_line_numbers_by_brute_force(spark, sf_mid):
+    want = set()
+    for folder, name, content in _discovered(_landing(sf_mid)):
+        body = content[3:] if content.startswith(b"\xef\xbb\xbf") else content
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            text = content.decode("iso-8859-1")
+        reader = csv.reader(io.StringIO(text, newline=""))
+        width, start = None, 1
+        for record in reader:
+            if record:
+                if width is None:
+                    width = len(record)
+                elif len(record) > width:
+                    want.add((folder, name, start))
+            start = reader.line_num + 1
+    parsed = ingest.parse_drop(drop.landing_table(spark, sf_mid))
+    got = {(r.folder, r.file_name, r.line_no) for r in ingest.quarantine(parsed.files).collect()}
+    assert want and got == want
