@@ -39,9 +39,11 @@ def main(argv: list[str]) -> int:
     if command == "ingest":
         from starloom.sources import ingest, landing
         drop_root, root = args
-        drop = ingest.parse_drop(landing.read_drop_root(spark, drop_root), stage_path=f"{root}/_staged")
-        folders = sorted(r.folder for r in drop.files.select("folder").distinct().collect())
-        ingest.load_tables(spark, drop, ingest.folder_warehouses(spark, folders, root)).show(1000, False)
+        try:
+            ingest.load_drop_root(spark, landing.read_drop_root(spark, drop_root), root).show(1000, False)
+        except ingest.NoCsvFiles as empty:
+            print(f"FAILED: {empty} in {drop_root}", file=sys.stderr)
+            return 1
         return 0
     if command == "refresh":
         from starloom.jobs.warehouse import raw_tables

@@ -31,6 +31,22 @@ class TableNameClash(ValueError):
     """Two files of one folder map to the same raw table name."""
 
 
+class NoCsvFiles(ValueError):
+    """A folder load found no CSV file to load."""
+
+
+def load_drop_root(spark: SparkSession, files: DataFrame, root: str, prefix: str = "Acme_") -> DataFrame:
+    """Load every folder of a drop into its own raw namespace below ``root``; return the report.
+
+    Stops with :class:`NoCsvFiles` when the drop holds no CSV file at all.
+    """
+    drop = parse_drop(files, prefix, stage_path=f"{root}/_staged")
+    folders = sorted(r.folder for r in drop.files.select("folder").distinct().collect())
+    if not folders:
+        raise NoCsvFiles("no CSV file to load")
+    return load_tables(spark, drop, folder_warehouses(spark, folders, root))
+
+
 @dataclass
 class ParsedDrop:
     """One parse of a set of drop folders, staged for reuse."""

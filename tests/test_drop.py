@@ -305,3 +305,11 @@ def test_quarantine_line_numbers_by_brute_force(spark, sf_mid):
     parsed = ingest.parse_drop(drop.landing_table(spark, sf_mid))
     got = {(r.folder, r.file_name, r.line_no) for r in ingest.quarantine(parsed.files).collect()}
     assert want and got == want
+
+
+def test_load_of_folder_without_csv_stops(spark):
+    rows = [("landing/e/notes.txt", b"hello\n"), ("landing/e/Acme_X.CSV", b"a\n1\n")]
+    files = spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in rows],
+                                  "path string, modificationTime timestamp, length bigint, content binary")
+    with pytest.raises(ingest.NoCsvFiles):
+        ingest.load_drop_root(spark, files, tempfile.mkdtemp(prefix="starloom-empty-"))
