@@ -59,9 +59,11 @@ class ParsedDrop:
 
 
 def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[str] = csv_text.DEFAULT_NULL_TOKENS,
-               stage_path: str | None = None) -> ParsedDrop:
+               stage_path: str | None = None, fallback_encoding: str = "ISO-8859-1") -> ParsedDrop:
     """Discover, route, decode and parse every CSV file of the drop folders.
 
+    Files that are not valid UTF-8 are decoded with ``fallback_encoding``.
+
     The parse is written once to ``stage_path`` (default: a fresh folder below
     the checkpoint directory), as a per-file summary and as one row per kept
     record, and read back: the lineage is cut, executor loss never forces a
@@ -70,7 +72,7 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
     file over many tasks instead of handling it as one row.
     """
     routed = landing.route_tables(landing.discover(files), prefix)
-    decoded = landing.with_encoding(routed)
+    decoded = landing.with_encoding(routed, fallback_encoding)
     parsed = csv_text.parse_files(decoded.drop("has_bom", "valid_utf8"))
     spark = files.sparkSession
     stage_path = stage_path or run_folder(spark, "csv_parse")

@@ -83,11 +83,13 @@ def _body(content: Column) -> Column:
     return F.when(has_bom, F.expr("substring(content, 4)")).otherwise(content)
 
 
-def with_encoding(files: DataFrame) -> DataFrame:
+def with_encoding(files: DataFrame, fallback: str = "ISO-8859-1") -> DataFrame:
     """Add ``has_bom``, ``valid_utf8``, ``encoding`` and the decoded ``text``.
 
     ``text`` is UTF-8 without its byte-order mark when the rest is valid UTF-8,
-    otherwise the whole file decoded as ISO-8859-1.
+    otherwise the whole file decoded with ``fallback`` (ISO-8859-1 keeps every
+    byte; a caller may ask for another charset Spark's ``decode`` knows, such
+    as UTF-16 for exports that start with a UTF-16 byte-order mark).
     """
     content = F.col("content")
     has_bom = F.substring(content, 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX))
@@ -96,8 +98,8 @@ def with_encoding(files: DataFrame) -> DataFrame:
     return files.withColumns({
         "has_bom": has_bom,
         "valid_utf8": valid,
-        "encoding": F.when(valid, F.lit("utf-8")).otherwise(F.lit("iso-8859-1")),
-        "text": F.when(valid, body.cast("string")).otherwise(F.decode(content, "ISO-8859-1")),
+        "encoding": F.when(valid, F.lit("utf-8")).otherwise(F.lit(fallback.lower())),
+        "text": F.when(valid, body.cast("string")).otherwise(F.decode(content, fallback)),
     })
 
 

@@ -313,3 +313,14 @@ def test_load_of_folder_without_csv_stops(spark):
                                   "path string, modificationTime timestamp, length bigint, content binary")
     with pytest.raises(ingest.NoCsvFiles):
         ingest.load_drop_root(spark, files, tempfile.mkdtemp(prefix="starloom-empty-"))
+
+
+def test_fallback_encoding_on_request(spark):
+    content = "name,n\nJosé,1\n".encode("utf-16")   # starts with a UTF-16 byte-order mark
+    files = spark.createDataFrame([("landing/u/Acme_U.csv", None, len(content), bytearray(content))],
+                                  "path string, modificationTime timestamp, length bigint, content binary")
+    default = ingest.parse_drop(files)
+    assert default.files.first().encoding == "iso-8859-1"
+    parsed = ingest.parse_drop(files, fallback_encoding="UTF-16")
+    assert parsed.files.first().encoding == "utf-16"
+    assert sorted((r.column_name, r.value) for r in parsed.cells.collect()) == [("n", "1"), ("name", "José")]
