@@ -113,6 +113,6 @@ def verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text")
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that pass, with their own columns."""
-    own = docs.columns
-    judged = verdicts(docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("own"), F.col("text")), rules)
-    return judged.where("kept").select("own.*")
+    judged = verdicts(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), F.col("text")), rules)
+    # Not a filter: Spark would copy the whole measurement into its condition, once for each rule.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("own"))))
