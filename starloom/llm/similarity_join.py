@@ -23,6 +23,7 @@ from starloom.session import run_folder
 
 CELL_SHINGLES = 4_000_000  # shingles searched at once; larger families are compared in blocks
 _GROWTH = 1.4  # size of the largest set over the smallest of a size class
+_BUCKETS = 1 << 20  # of document ids, to leave most other texts out of a shuffle
 _SEEN = 500_000  # classes a task remembers so that copies do not repeat their keys
 _PROBE = 48  # candidates probed one by one before all lists are counted
 _TRIES = 40
@@ -209,14 +210,22 @@ def _search(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     sizes = classes.groupBy("family").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("blocks"))
     placed = classes.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
     # A family in several blocks is searched pair of blocks by pair of blocks.
-    texts = docs.join(placed.select("doc_id", "class", "family", "blocks", "block"), "doc_id").dropDuplicates(["class"])
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket")
+    wanted = F.broadcast(placed.select(bucket).distinct())  # _BUCKETS rows at most
+    texts = docs.join(wanted, bucket == wanted["bucket"], "left_semi").join(
+        placed.select("doc_id", "class", "family", "blocks", "block"), "doc_id")
     cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
         "block", "class", "text")
 
     def search(group: pa.Table) -> pa.Table:
-        names, block = group["class"].to_numpy(), group["block"].to_numpy()
         sets = _shingle_sets(group["text"].combine_chunks(), width)
+        names, block = group["class"].to_numpy(), group["block"].to_numpy()
+        # A repeated doc_id may bring another text than the class's.
+        own = [i for i, s in enumerate(sets) if len(s) and set_hash(s) == names[i]]
+        sets, names, block = [sets[i] for i in own], names[own], block[own]
+        if not sets:
+            return pa.table({"a": names, "b": names})
         links = find_links(sets, percent, block if len(np.unique(block)) > 1 else None)
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
