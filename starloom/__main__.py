@@ -48,8 +48,11 @@ def main(argv: list[str]) -> int:
     if command == "refresh":
         from starloom.jobs.warehouse import raw_tables
         from starloom.operators import warehouse as wh
+        from starloom.sources.tables import assert_sources, source_check
         source_dir, root, *tables = args
-        wh.refresh_star(wh.Warehouse(spark, root), raw_tables(spark, source_dir), tables or None).show()
+        raw = raw_tables(spark, source_dir)
+        assert_sources(source_check(spark, raw))
+        wh.refresh_star(wh.Warehouse(spark, root), raw, tables or None).show()
         return 0
     if command == "test":
         from starloom.jobs.quality import quality_tests

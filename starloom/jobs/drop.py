@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def header_sanitize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inferred type of every raw CSV column."""
-    return _parsed(spark, source_dir, "infer_column_types").types
+    return _parsed(spark, source_dir, "infer_column_types").types.drop("stored_type")
 
 
 def bad_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
             rollup.write.mode("overwrite").parquet(f"{wh.root}/rollup")
             parts.append(spark.read.parquet(f"{wh.root}/rollup").select(F.lit(folder).alias("folder"), "*"))
             status.append((folder, "ok", None))
-        except (KeyError, ValueError) as exc:
+        except (KeyError, ValueError, PySparkException) as exc:
             status.append((folder, "failed", str(exc)))
     spark.createDataFrame(status, "folder string, status string, reason string").write.mode("overwrite").parquet(
         root + "/folder_status")

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.star_sql import FACT_SALES_SQL
 from starloom.plans import analytics, models
 from starloom.sources.tables import SourceFolder
 
-FACT_CTE = "WITH " + FACT_SALES_SQL + "\n"
-
-CUSTOMER_SALES_SUMMARY_SQL = FACT_CTE + """
+CUSTOMER_SALES_SUMMARY_SQL = """
 SELECT CustomerKey, COUNT(DISTINCT OrderNumber) AS orders, COUNT(*) AS lines, SUM(SalesAmount) AS total_sales,
        SUM(ProfitAmount) AS total_profit, MIN(CAST(OrderDate AS DATE)) AS first_order,
        MAX(CAST(OrderDate AS DATE)) AS last_order
 FROM fact_sales GROUP BY CustomerKey
 """
 
-ORDER_TOTALS_SQL = FACT_CTE + """
+ORDER_TOTALS_SQL = """
 SELECT OrderNumber, COUNT(*) AS lines, CAST(SUM(OrderQuantity) AS BIGINT) AS units, SUM(SalesAmount) AS sales,
        SUM(NetSalesAmount) AS net_sales, SUM(TaxAmount) AS tax, SUM(Freight) AS freight,
        COUNT(DISTINCT CustomerKey) AS customers, MIN(CAST(OrderDate AS DATE)) AS order_date
 FROM fact_sales GROUP BY OrderNumber
 """
 
-LOSS_MAKING_PRODUCTS_SQL = FACT_CTE + """, names AS (
+LOSS_MAKING_PRODUCTS_SQL = """
+WITH names AS (
   SELECT ProductKey, CASE WHEN COUNT(DISTINCT ProductName) = 1 THEN MIN(ProductName) END AS ProductName
   FROM product_master GROUP BY ProductKey), per AS (
   SELECT ProductKey, COUNT(*) AS lines,
@@ -36,7 +34,8 @@ FROM per LEFT JOIN names ON per.ProductKey = names.ProductKey
 WHERE loss_lines > 0
 """
 
-NEW_CUSTOMERS_BY_MONTH_SQL = FACT_CTE + """, firsts AS (
+NEW_CUSTOMERS_BY_MONTH_SQL = """
+WITH firsts AS (
   SELECT CustomerKey, MIN(CAST(OrderDate AS DATE)) AS first_date FROM fact_sales GROUP BY CustomerKey)
 SELECT CAST(year(first_date) AS INTEGER) AS Year, CAST(month(first_date) AS INTEGER) AS Month,
        COUNT(DISTINCT firsts.CustomerKey) AS new_customers,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import columns as C
-from starloom.jobs.star_sql import FACT_SALES_SQL
 from starloom.operators import history, incremental
 from starloom.operators.bucketed import BucketedTable
 from starloom.plans import models
@@ -20,14 +19,14 @@ from starloom.sources.tables import SourceFolder
 
 RUNS = 3
 
-INCREMENTAL_FACT_LOAD_SQL = "WITH " + FACT_SALES_SQL + """
+INCREMENTAL_FACT_LOAD_SQL = """
 SELECT SalesKey, DateKey, ProductKey, CustomerKey, TerritoryKey, OrderNumber, OrderLineItem, OrderQuantity,
        SalesAmount, ProfitAmount, NetSalesAmount, OrderDate
 FROM fact_sales
 """
 
-FACT_PARTITION_REFRESH_SQL = "WITH " + FACT_SALES_SQL.replace("    OrderDate\n  FROM order_lines", "    OrderDate, LoadedAt\n  FROM order_lines") + """,
-t AS (SELECT MAX(LoadedAt) - INTERVAL 365 DAY AS since FROM order_lines),
+FACT_PARTITION_REFRESH_SQL = """
+WITH t AS (SELECT MAX(LoadedAt) - INTERVAL 365 DAY AS since FROM order_lines),
 touched AS (SELECT DISTINCT DateKey // 10000 AS Year FROM fact_sales, t WHERE LoadedAt > t.since)
 SELECT CAST(DateKey // 10000 AS INTEGER) AS Year, COUNT(*) AS rows
 FROM fact_sales WHERE DateKey // 10000 IN (SELECT Year FROM touched)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.star_sql import DIM_DATE_SQL, FACT_SALES_SQL, STAR_CTES
 from starloom.operators import quality
 from starloom.operators.warehouse import Warehouse
 from starloom.plans import models
@@ -15,7 +14,8 @@ RAW_TABLES = ("order_lines", "customer_master", "customer_updates", "product_mas
               "product_categories", "territories", "calendar_days")
 PROFILED_TABLES = ("order_lines", "customer_master", "customer_updates", "product_master", "territories")
 
-QUALITY_TESTS_SQL = STAR_CTES + """, literal_model AS (SELECT CAST(id AS INTEGER) AS id FROM (VALUES (1), (NULL)) t(id)),
+QUALITY_TESTS_SQL = """
+WITH literal_model AS (SELECT CAST(id AS INTEGER) AS id FROM (VALUES (1), (NULL)) t(id)),
 derived_model AS (SELECT id FROM literal_model WHERE id = 1)
 SELECT model, column_name, test, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status, failures FROM (
   SELECT 'literal_model' AS model, 'id' AS column_name, 'unique' AS test,
@@ -40,14 +40,14 @@ SELECT model, column_name, test, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail'
 )
 """
 
-SALES_KEY_DUPLICATES_SQL = "WITH " + FACT_SALES_SQL + """
+SALES_KEY_DUPLICATES_SQL = """
 SELECT OrderDate, OrderNumber, ProductKey, CustomerKey, TerritoryKey, COUNT(*) AS rows,
        COUNT(DISTINCT OrderLineItem) AS distinct_lines
 FROM fact_sales WHERE SalesKey IS NOT NULL
 GROUP BY OrderDate, OrderNumber, ProductKey, CustomerKey, TerritoryKey HAVING COUNT(*) > 1
 """
 
-ORPHAN_KEYS_SQL = STAR_CTES + """
+ORPHAN_KEYS_SQL = """
 SELECT 'date' AS dimension, CAST(DateKey AS BIGINT) AS key_value, COUNT(*) AS lines, SUM(SalesAmount) AS sales
 FROM fact_sales WHERE DateKey IS NOT NULL AND DateKey NOT IN (SELECT DateKey FROM dim_date) GROUP BY DateKey
 UNION ALL
@@ -89,8 +89,8 @@ SELECT SourceFile, COUNT(*) AS rows_in,
 FROM order_lines GROUP BY SourceFile
 """
 
-CALENDAR_COVERAGE_SQL = "WITH " + FACT_SALES_SQL + ",\n" + DIM_DATE_SQL + """,
-fact_days AS (SELECT DateKey, COUNT(*) AS lines FROM fact_sales GROUP BY DateKey)
+CALENDAR_COVERAGE_SQL = """
+WITH fact_days AS (SELECT DateKey, COUNT(*) AS lines FROM fact_sales GROUP BY DateKey)
 SELECT f.DateKey, 'fact_only' AS side, f.lines FROM fact_days f
 WHERE f.DateKey NOT IN (SELECT DateKey FROM dim_date)
 UNION ALL
@@ -176,8 +176,8 @@ FROM required r
 """
 
 
-PRICE_DEVIATION_SQL = "WITH " + FACT_SALES_SQL + """,
-prices AS (SELECT ProductKey, MIN(ProductPrice) AS list_price FROM product_master GROUP BY ProductKey
+PRICE_DEVIATION_SQL = """
+WITH prices AS (SELECT ProductKey, MIN(ProductPrice) AS list_price FROM product_master GROUP BY ProductKey
            HAVING COUNT(DISTINCT ProductPrice) = 1)
 SELECT f.ProductKey, p.list_price, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE abs(f.UnitPrice - p.list_price) > 0.005) AS off_price_lines,

@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import is_stored
+
 
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 64):
@@ -28,11 +30,7 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        return is_stored(self.spark, self.path)
 
     def read(self) -> DataFrame | None:
         """All rows (without the bucket column), or ``None`` before the first write."""

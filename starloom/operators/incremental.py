@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import columns as C
 from starloom.plans import models
+from starloom.session import is_stored
 
 LOG_SCHEMA = T.StructType([T.StructField("load_run", T.IntegerType()),
                            T.StructField("high_water_mark_micros", T.LongType()),
@@ -30,14 +31,6 @@ LOG_SCHEMA = T.StructType([T.StructField("load_run", T.IntegerType()),
                            T.StructField("committed_at", T.TimestampType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class IncrementalFactLoad:
     """Append-only fact table fed by arrival-time cut-offs, with a commit log."""
 
@@ -48,7 +41,7 @@ class IncrementalFactLoad:
         self.log_path = f"{self.root}/runs"
 
     def log(self) -> DataFrame:
-        if _exists(self.spark, self.log_path):
+        if is_stored(self.spark, self.log_path):
             return self.spark.read.parquet(self.log_path)
         return self.spark.createDataFrame([], LOG_SCHEMA)
 
@@ -82,7 +75,7 @@ class IncrementalFactLoad:
     def table(self) -> DataFrame:
         """Fact rows of committed runs only."""
         last_run, _ = self.last_commit()
-        if not _exists(self.spark, self.fact_path):
+        if not is_stored(self.spark, self.fact_path):
             return models.fact_columns(models.union_shards(
                 self.spark.createDataFrame([], ", ".join(f"{k} {v}" for k, v in models.SALES_SHARD_TYPES.items()))))
         return self.spark.read.parquet(self.fact_path).where(F.col("load_run") <= last_run)
@@ -133,7 +126,7 @@ class FileManifest:
         self.path = path
 
     def entries(self) -> DataFrame:
-        if _exists(self.spark, self.path):
+        if is_stored(self.spark, self.path):
             return self.spark.read.parquet(self.path)
         return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 

@@ -11,7 +11,9 @@ statistics let later filters skip row groups. Row counts are captured with
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from starloom.plans import models, olap
 from starloom.plans.star import Star
-from starloom.session import run_folder
+from starloom.session import is_stored, run_folder
 
 # Storage order (clustering keys) of each silver table.
 SILVER_ORDER = {
@@ -36,6 +38,17 @@ SILVER_TABLES = tuple(SILVER_ORDER)
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _table_name(name: str) -> str:
+    """The name a table is stored under: catalogs take letters, digits and ``_`` only."""
+    plain = re.sub(r"[^a-z0-9_]", "_", name.lower())
+    return plain if plain == name.lower() else f"{plain}_{zlib.crc32(name.lower().encode()):08x}"
+
+
 class Warehouse:
     """Layered Parquet tables under ``root``, registered in the Spark catalog.
 
@@ -58,11 +71,11 @@ class Warehouse:
         return f"{self.prefix}{layer}".lower()
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name.lower()}"
+        return f"{self.root}/{layer}/{_table_name(name)}"
 
     def ensure_namespace(self, layer: str) -> str:
         ns = self.namespace(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION {_quoted(f'{self.root}/{layer}')}")
         return ns
 
     def write(self, df: DataFrame, layer: str, name: str, order_by: Sequence[str] = (),
@@ -79,8 +92,9 @@ class Warehouse:
         path = self.path(layer, name)
         writer.parquet(path)
         if register and not partition_by:
-            self.spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{name.lower()}`")
-            self.spark.sql(f"CREATE TABLE `{ns}`.`{name.lower()}` USING parquet LOCATION '{path}'")
+            table = f"`{ns}`.`{_table_name(name)}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {_quoted(path)}")
         return int(obs.get["rows"])
 
     def write_many(self, tables: Sequence[tuple[str, str, Callable[[], DataFrame], Sequence[str]]],
@@ -103,17 +117,13 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A table or view of this warehouse through the catalog."""
-        return self.spark.table(f"`{self.namespace(layer)}`.`{name.lower()}`")
+        return self.spark.table(f"`{self.namespace(layer)}`.`{_table_name(name)}`")
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.read(layer, name)
-            return True
-        except Exception:
-            return False
+        return is_stored(self.spark, self.path(layer, name))
 
     def tables(self, layer: str) -> list[str]:
         ns = self.namespace(layer)
@@ -137,18 +147,21 @@ class Warehouse:
 
 
 def write_concurrently(tables: Sequence[tuple[Warehouse, str, str, Callable[[], DataFrame], Sequence[str]]],
-                       parallel: int = 4) -> list[int]:
+                       parallel: int = 4, keep_going: bool = False) -> list[int | Exception]:
     """Write independent tables as concurrent Spark jobs; returns rows written, in order.
 
     Each entry is ``(warehouse, layer, name, build, order_by)``. Small tables
     then share the cluster instead of waiting for each other; the first
-    failure is raised after the others finish.
+    failure is raised after the others finish. With ``keep_going`` a table's
+    failure is returned in its place instead.
     """
     for wh, layer, *_ in tables:
         wh.ensure_namespace(layer)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(lambda w=wh, l=layer, n=name, b=build, o=order_by: w.write(b(), l, n, o))
                    for wh, layer, name, build, order_by in tables]
+        if keep_going:
+            return [f.exception() or f.result() for f in futures]
         return [f.result() for f in futures]
 
 

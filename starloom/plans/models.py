@@ -41,11 +41,25 @@ def _stamp(load_ts: _dt.datetime | Column | None) -> Column:
     return load_ts if isinstance(load_ts, Column) else C.load_stamp(load_ts)
 
 
+def _fitted(df: DataFrame, column: str, name: str, kind: str) -> Column:
+    """The column as ``kind``; a value that does not fit fails the job, naming the column."""
+    value, given = F.col(f"`{column}`"), df.schema[column].dataType.simpleString()
+    if given == kind:
+        return value.alias(name)
+    cast = value.try_cast(kind)
+    changed = cast.isNull()
+    if kind == "bigint" and given.startswith(("double", "float", "decimal")):
+        changed |= cast.cast(given) != value  # a fraction would be cut off
+    message = F.concat(F.lit(f"{name} does not fit {kind}: "), value.cast("string"))
+    return F.when(value.isNotNull() & changed, F.raise_error(message).cast(kind)).otherwise(cast).alias(name)
+
+
 def union_shards(shards: DataFrame | Iterable[DataFrame],
                  types: dict[str, str] = SALES_SHARD_TYPES, source: str = "order_lines") -> DataFrame:
     """Append order-line shards by column name after casting each to the contract.
 
-    Extra columns are dropped; a shard missing a required column fails naming it.
+    Extra columns are dropped; a shard missing a required column fails naming it, and
+    so does a value that the contract's type cannot hold (2.0 is a whole number, 1.5 is not).
     Duplicates are kept (``UNION ALL``).
     """
     if isinstance(shards, DataFrame):
@@ -54,7 +68,7 @@ def union_shards(shards: DataFrame | Iterable[DataFrame],
     for df in shards:
         require_columns(df, list(types), source)
         lower = {c.lower(): c for c in df.columns}
-        cast = df.select(*[F.col(lower[name.lower()]).try_cast(t).alias(name) for name, t in types.items()])
+        cast = df.select(*[_fitted(df, lower[name.lower()], name, t) for name, t in types.items()])
         out = cast if out is None else out.unionByName(cast)
     if out is None:
         raise ValueError("fact_sales needs at least one order-line shard")
@@ -70,6 +84,8 @@ def fact_columns(lines: DataFrame, load_ts=None, extra: Sequence[str] = ()) -> D
     """
     kept = lines.where(F.col("OrderDate").isNotNull() & F.col("ProductKey").isNotNull()
                        & F.col("CustomerKey").isNotNull())
+    # A condition, not only a column: reports that do not use the date must fail on a bad one too.
+    kept = kept.where(C.strict_date("OrderDate").isNotNull())
     qty = F.coalesce(F.col("OrderQuantity"), F.lit(0).cast("bigint"))
     price = F.coalesce(F.col("UnitPrice"), F.lit(0.0))
     cost = F.coalesce(F.col("ProductStandardCost"), F.lit(0.0))

@@ -35,14 +35,10 @@ def facts_in_year(fact: DataFrame, year: int) -> DataFrame:
     """Fact rows of one order year, filtered so the scan can skip the rest.
 
     The ``DateKey`` range lets Parquet min/max statistics skip row groups of a
-    stored fact clustered by date; the ``OrderDate`` prefix reaches the raw
-    scan as a pushed ``StringStartsWith`` filter when the fact is computed from
-    raw order lines. The date-dimension join still decides membership.
+    stored fact clustered by date. Raw order dates are not filtered by their text:
+    that could skip a malformed one, which must fail the job.
     """
-    cond = F.col("DateKey").between(year * 10000 + 101, year * 10000 + 1231)
-    if "OrderDate" in fact.columns:
-        cond = cond & F.col("OrderDate").startswith(f"{year:04d}-")
-    return fact.where(cond)
+    return fact.where(F.col("DateKey").between(year * 10000 + 101, year * 10000 + 1231))
 
 
 def roll_up(star: Star, levels: Sequence[str] = ("Year", "Quarter")) -> DataFrame:

@@ -8,10 +8,10 @@ Each run takes its own sub-folder so concurrent runs never share state.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="starloom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -34,17 +36,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``.
 
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when ``path`` is on the local file system."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(local_path(path), exist_ok=True)
+    Only a missing path or an empty folder counts as no. A table that cannot be read is an error: taken
+    for a missing one, it would be written anew over its old rows.
+    """
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

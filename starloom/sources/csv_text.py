@@ -14,28 +14,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.landing import sanitize_name
 
-# A record: unquoted runs or quoted strings (which may hold newlines and "" escapes),
-# up to a line feed or the end of the text.
-RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+(?:"|$))*+)(?:\n|$)'
+# One field. Only a quote mark at its start quotes it; the quoted part may hold commas,
+# newlines and "" escapes, and without a closing mark it runs to the end of the text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"?+'
+_FIELD = rf'(?:{_QUOTED}[^,\n]*+|[^",\n][^,\n]*+)?+'
 
-# A field followed by a comma (a comma is appended to every record first).
-FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+),'
+# A record: fields up to a line feed or the end of the text.
+RECORD_PATTERN = rf'({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)'
 
-# The quoted part of a field, without its quotes.
-UNQUOTE_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?'
+# A field after its comma (one is put before every record first).
+FIELD_PATTERN = rf',({_QUOTED}[^,]*+|[^,]*+)'
+
+# The quoted part of a field, and what follows it.
+UNQUOTE_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?+(.*)\z'
 
 # Text read as NULL (exact, case-sensitive match).
 DEFAULT_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                        "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 # Whole-value patterns of the inferred raw types.
-BIGINT_PATTERN = r"^[+-]?\d+$"
-DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(?i)[+-]?(inf|infinity|nan)$"
+BIGINT_PATTERN = r"^[+-]?\d+\z"
+DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z|^(?i)[+-]?(inf|infinity|nan)\z"
 BOOLEAN_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
@@ -43,15 +47,15 @@ def split_records(text: Column) -> Column:
     """Array of records (carriage returns before line ends removed)."""
     found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
     records = F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))
-    return F.transform(records, lambda r: F.regexp_replace(r, "\r$", ""))
+    return F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", ""))
 
 
 def split_fields(record: Column) -> Column:
     """Array of unquoted field texts of one record."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.replace(F.regexp_replace(f, UNQUOTE_PATTERN, "$1"), F.lit('""'), F.lit('"'))
-    ).otherwise(f))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), F.concat(
+        F.replace(F.regexp_extract(f, UNQUOTE_PATTERN, 1), F.lit('""'), F.lit('"')),
+        F.regexp_extract(f, UNQUOTE_PATTERN, 2))).otherwise(f))
 
 
 def parse_files(decoded: DataFrame) -> DataFrame:
@@ -65,7 +69,10 @@ def parse_files(decoded: DataFrame) -> DataFrame:
     the file line of a dropped record follows).
     A file without any non-blank record has a NULL header.
     """
-    text = F.regexp_replace(F.col("text"), "^\ufeff", "")
+    # A byte-order mark is no part of the first name, also where the rest is not UTF-8.
+    mark = F.when(F.col("encoding") == "utf-8", "\ufeff").otherwise("\u00ef\u00bb\u00bf")
+    text = F.when(F.startswith("text", mark), F.substring(F.col("text"), F.length(mark) + 1, F.length("text"))).otherwise(
+        F.col("text"))
     staged = decoded.select("*", split_records(text).alias("__recs"))
     recs = F.col("__recs")
     indexed = F.transform(recs, lambda r, i: F.struct(i.alias("idx"), r.alias("rec")))
@@ -95,21 +102,26 @@ def parse_files(decoded: DataFrame) -> DataFrame:
         F.when(any_dropped, F.transform(recs, lambda r: F.size(F.split(r, "\n", -1)))).alias("record_lines"))
 
 
-def header_names(parsed: DataFrame) -> DataFrame:
-    """One row per header field: position, raw name and the safe, unique column name.
+def unique_names(names: Column) -> Column:
+    """An array of names where one already taken (ignoring case) gets the next free ``_2``, ``_3``, ..."""
+    def add(taken: Column, name: Column) -> Column:
+        lower = F.transform(taken, F.lower)
+        free = F.filter(F.sequence(F.lit(2), F.size(taken) + 2), lambda k: ~F.array_contains(
+            lower, F.lower(F.concat(name, F.lit("_"), k.cast("string")))))
+        return F.array_append(taken, F.when(F.array_contains(lower, F.lower(name)), F.concat(
+            name, F.lit("_"), free[0].cast("string"))).otherwise(name))
 
-    Names are sanitized, then a name already used by an earlier field of the
-    file (ignoring case) gets ``_2``, ``_3``, ... in order of appearance.
-    """
-    fields = parsed.where(F.col("header").isNotNull()).select(
-        "folder", "file_name", F.posexplode("header").alias("pos", "raw_name"))
-    named = fields.select("folder", "file_name", (F.col("pos") + 1).cast("int").alias("position"), "raw_name",
-                          sanitize_name(F.col("raw_name")).alias("__base"))
-    w = Window.partitionBy("folder", "file_name", F.lower("__base")).orderBy("position")
-    nth = F.row_number().over(w)
-    return named.select("folder", "file_name", "position", "raw_name",
-                        F.when(nth > 1, F.concat("__base", F.lit("_"), nth.cast("string")))
-                        .otherwise(F.col("__base")).alias("column_name"))
+    return F.aggregate(names, F.array().cast("array<string>"), add)
+
+
+def header_names(parsed: DataFrame) -> DataFrame:
+    """One row per header field: position, raw name and the safe, unique column name."""
+    named = F.arrays_zip(F.col("header").alias("raw_name"),
+                         unique_names(F.transform("header", sanitize_name)).alias("column_name"))
+    return (parsed.where(F.col("header").isNotNull())
+            .select("folder", "file_name", F.posexplode(named).alias("pos", "field"))
+            .select("folder", "file_name", (F.col("pos") + 1).cast("int").alias("position"),
+                    F.col("field")["raw_name"].alias("raw_name"), F.col("field")["column_name"].alias("column_name")))
 
 
 def null_token(value: Column, tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> Column:
@@ -137,18 +149,21 @@ def infer_types(cell_values: DataFrame) -> DataFrame:
 
     bigint when all are signed digits, else double when all are decimal numbers
     (or inf/nan spellings), else boolean when all are True/False spellings,
-    else string; a column with no value is string.
+    else string; a column with no value is string. ``stored_type`` is the type that
+    holds every value: string where a whole number is out of the bigint range.
     """
     v = F.col("value")
     present = v.isNotNull()
     agg = cell_values.groupBy("folder", "file_name", "column_name").agg(
         F.count_if(present).alias("n"),
         F.count_if(present & ~v.rlike(BIGINT_PATTERN)).alias("not_int"),
+        F.count_if(present & v.try_cast("bigint").isNull()).alias("not_stored"),
         F.count_if(present & ~v.rlike(DOUBLE_PATTERN)).alias("not_double"),
         F.count_if(present & ~v.isin(*BOOLEAN_VALUES)).alias("not_bool"))
     kind = (F.when(F.col("n") == 0, "string").when(F.col("not_int") == 0, "bigint")
             .when(F.col("not_double") == 0, "double").when(F.col("not_bool") == 0, "boolean").otherwise("string"))
-    return agg.select("folder", "file_name", "column_name", kind.alias("type"))
+    stored = F.when((kind == "bigint") & (F.col("not_stored") > 0), "string").otherwise(kind)
+    return agg.select("folder", "file_name", "column_name", kind.alias("type"), stored.alias("stored_type"))
 
 
 def typed_value(value: Column, kind: str) -> Column:

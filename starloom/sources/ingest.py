@@ -9,6 +9,8 @@ row counts.
 
 from __future__ import annotations
 
+import logging
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +23,8 @@ from starloom.operators.warehouse import Warehouse, write_concurrently
 from starloom.session import run_folder
 from starloom.sources import csv_text, landing
 
+_log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()), T.StructField("file_name", T.StringType()),
     T.StructField("table_name", T.StringType()), T.StructField("status", T.StringType()),
@@ -133,20 +137,26 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
     """Write one raw table per loaded file into its folder's warehouse; return the report.
 
     ``warehouses`` maps each folder to the warehouse (namespace) it loads into.
-    A folder with two files mapping to one table name fails before any write.
+    A folder with two files mapping to one table name is not loaded: its files are
+    reported as failed, or, if no folder can be loaded, :class:`TableNameClash` is
+    raised. A file whose table cannot be written fails alone.
     Skipped and failed files leave existing tables untouched. Up to
     ``parallel`` tables are written as concurrent Spark jobs.
     """
     status = file_status(drop.files).collect()
     clashes = sorted({(r.folder, r.table_name) for r in status if r.clash})
+    clashing = {folder for folder, _ in clashes}
     if clashes:
-        raise TableNameClash("files map to one table name: " + ", ".join(f"{f}:{t}" for f, t in clashes))
+        told = "files map to one table name: " + ", ".join(f"{f}:{t}" for f, t in clashes)
+        if clashing == {r.folder for r in status}:
+            raise TableNameClash(told)
+        _log.error(told)
     headers: dict[tuple[str, str], list[tuple[int, str]]] = {}
     for r in drop.names.collect():
         headers.setdefault((r.folder, r.file_name), []).append((r.position, r.column_name))
-    types = {(r.folder, r.file_name, r.column_name): r.type for r in drop.types.collect()}
+    types = {(r.folder, r.file_name, r.column_name): r.stored_type for r in drop.types.collect()}
     rows = drop.rows
-    loaded = [r for r in status if r.status == "loaded"]
+    loaded = [r for r in status if r.status == "loaded" and r.folder not in clashing]
     writes = []
     for r in loaded:
         columns = [(_safe(name, pos), types.get((r.folder, r.file_name, name), "string"))
@@ -154,9 +164,16 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
         rows_of_file = rows.where((F.col("folder") == r.folder) & (F.col("file_name") == r.file_name))
         writes.append((warehouses[r.folder], layer, r.table_name,
                        lambda f=rows_of_file, c=columns: csv_text_rows(f, c, null_tokens), ()))
-    written = dict(zip([(r.folder, r.file_name) for r in loaded], write_concurrently(writes, parallel)))
-    report = [(r.folder, r.file_name, r.table_name, r.status, r.encoding,
-               written.get((r.folder, r.file_name), r.rows)) for r in status]
+    written = dict(zip([(r.folder, r.file_name) for r in loaded], write_concurrently(writes, parallel, keep_going=True)))
+    report = []
+    for r in status:
+        rows = written.get((r.folder, r.file_name), r.rows)
+        if isinstance(rows, Exception) or r.folder in clashing:
+            if isinstance(rows, Exception):
+                _log.error("%s/%s was not loaded: %s", r.folder, r.file_name, rows)
+            report.append((r.folder, r.file_name, r.table_name, "failed", None, None))
+        else:
+            report.append((r.folder, r.file_name, r.table_name, r.status, r.encoding, rows))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -172,7 +189,8 @@ def folder_warehouses(spark: SparkSession, folders: Sequence[str], root: str) ->
     """One warehouse (own namespace prefix) per drop folder below ``root``."""
     out = {}
     for folder in folders:
-        tag = "".join(ch if ch.isalnum() else "_" for ch in folder).lower()
+        # Folders that differ only in signs or case still get names of their own.
+        tag = "".join(ch if ch.isalnum() else "_" for ch in folder).lower() + f"_{zlib.crc32(folder.encode()):08x}"
         out[folder] = Warehouse(spark, f"{root}/{tag}", prefix=f"{root.rsplit('/', 1)[-1]}_{tag}_".replace("-", "_"))
     return out
 

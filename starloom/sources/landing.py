@@ -119,7 +119,7 @@ def encoding_audit(files: DataFrame) -> DataFrame:
     invalid = F.size(F.filter(lines, lambda ln: ~F.is_valid_utf8(F.encode(ln, "ISO-8859-1").cast("string"))))
     return (files.select("path", bom.alias("has_bom"), F.size(lines).cast("bigint").alias("lines"),
                          invalid.cast("bigint").alias("invalid_lines"),
-                         body_text.rlike(r"^[\x00-\x7F]*$").alias("ascii_only"))
+                         body_text.rlike(r"^[\x00-\x7F]*\z").alias("ascii_only"))
             .select("path", "has_bom", "lines", "invalid_lines", (F.col("invalid_lines") == 0).alias("valid_utf8"),
                     "ascii_only",
                     F.when(F.col("invalid_lines") == 0, "utf-8").otherwise("iso-8859-1").alias("encoding")))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import is_stored
+
 # Columns each silver model reads from its raw source, in source column order.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_lines": ("OrderDate", "OrderNumber", "OrderLineItem", "ProductKey", "CustomerKey",
@@ -48,11 +50,7 @@ class SourceFolder:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.table(name).schema
-            return True
-        except Exception:
-            return False
+        return is_stored(self.spark, self.path(name))
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import columns as C
 from starloom.plans import models
+from starloom.session import is_stored
 
 STREAM_FACT_COLUMNS = ("SalesKey", "DateKey", "ProductKey", "CustomerKey", "TerritoryKey", "OrderNumber",
                        "OrderLineItem", "OrderQuantity", "SalesAmount", "ProfitAmount", "NetSalesAmount", "OrderDate")
@@ -66,14 +67,6 @@ def daily_partials(fact: DataFrame) -> DataFrame:
 DAILY_MEASURES = ("lines", "units", "sales", "profit")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def current_totals(spark: SparkSession, table: str, measures=DAILY_MEASURES, upto: int | None = None) -> DataFrame:
     """Totals per day: the latest snapshot plus every partial written after it.
 
@@ -81,7 +74,7 @@ def current_totals(spark: SparkSession, table: str, measures=DAILY_MEASURES, upt
     """
     snapshots, partials = f"{table}/snapshots", f"{table}/partials"
     base, after = None, -1
-    if _exists(spark, snapshots):
+    if is_stored(spark, snapshots):
         snaps = spark.read.parquet(snapshots)
         if upto is not None:
             snaps = snaps.where(F.col("upto") <= upto)

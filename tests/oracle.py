@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query over the same Parquet tables and the recomputed star."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from tests.star import star_tables
+
 TABLES = ("order_lines", "customer_master", "customer_updates", "product_master", "product_subcategories",
           "product_categories", "territories", "calendar_days", "landing_files")
 
@@ -19,6 +21,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, table in star_tables(source_dir).items():
+        con.register(name, table)
     return con
 
 

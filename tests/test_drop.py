@@ -3,6 +3,7 @@ hand-made files covering encodings, bad rows and untidy headers."""
 
 from __future__ import annotations
 
+import random
 import csv
 import io
 import os
@@ -11,6 +12,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs import drop
 from starloom.operators.warehouse import Warehouse
@@ -36,17 +38,17 @@ def _expected_cells(files):
         try:
             text = body.decode("utf-8")
         except UnicodeDecodeError:
-            text = content.decode("iso-8859-1")
+            text = body.decode("iso-8859-1")
         records = [r for r in csv.reader(io.StringIO(text, newline="")) if r != []]
         if not records:
             continue
         header, data = records[0], records[1:]
-        seen: dict[str, int] = {}
-        names = []
+        names: list[str] = []
         for raw in header:
-            base = _sanitize(raw)
-            seen[base.lower()] = seen.get(base.lower(), 0) + 1
-            names.append(base if seen[base.lower()] == 1 else f"{base}_{seen[base.lower()]}")
+            name, k = _sanitize(raw), 2
+            while (name if k == 2 else f"{name}_{k - 1}").lower() in {n.lower() for n in names}:
+                k += 1
+            names.append(name if k == 2 else f"{name}_{k - 1}")
         row_no = 0
         for rec in data:
             if len(rec) > len(header):
@@ -220,7 +222,7 @@ def test_bad_line_report_by_brute_force(spark, sf_mid):
         try:
             text = body.decode("utf-8")
         except UnicodeDecodeError:
-            text = content.decode("iso-8859-1")
+            text = body.decode("iso-8859-1")
         records = list(csv.reader(io.StringIO(text, newline="")))
         blank = sum(1 for r in records if r == [])
         records = [r for r in records if r != []]
@@ -292,7 +294,7 @@ def test_quarantine_line_numbers_by_brute_force(spark, sf_mid):
         try:
             text = body.decode("utf-8")
         except UnicodeDecodeError:
-            text = content.decode("iso-8859-1")
+            text = body.decode("iso-8859-1")
         reader = csv.reader(io.StringIO(text, newline=""))
         width, start = None, 1
         for record in reader:
@@ -324,3 +326,35 @@ def test_fallback_encoding_on_request(spark):
     parsed = ingest.parse_drop(files, fallback_encoding="UTF-16")
     assert parsed.files.first().encoding == "utf-16"
     assert sorted((r.column_name, r.value) for r in parsed.cells.collect()) == [("n", "1"), ("name", "José")]
+
+
+def test_random_texts_parse_like_the_csv_module(spark):
+    from starloom.sources import csv_text
+    # Made-up texts with stray, doubled and open quote marks.
+    draw = random.Random(5)
+    texts = ["".join(draw.choice('ab",\n""x,') for _ in range(draw.randint(0, 14))) for _ in range(3000)]
+    texts.append('1,27" wheel,5\n2,x,3\n4,y,5\n')
+    parsed = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select(
+        "i", F.transform(csv_text.split_records(F.col("t")), csv_text.split_fields).alias("rows"))
+    for i, rows in parsed.collect():
+        want = [r for r in csv.reader(io.StringIO(texts[i], newline="")) if r not in ([], [""])]
+        assert [r for r in rows if r != [""]] == want, texts[i]
+
+
+def test_one_bad_file_or_folder_does_not_stop_the_others(spark):
+    from starloom.sources import ingest, landing
+    # Made-up drop: folders named alike, a name clash, a number out of range, clashing headers, a marked Latin-1 file.
+    base = tempfile.mkdtemp(prefix="starloom-drop-")
+    root = os.path.join(base, "landing")
+    _write(root, "f-1/Acme_Big.csv", b"n,a,a_2,a\n99999999999999999999,1,2,3\n")
+    _write(root, "f_1/Acme_It's.csv", b"\xef\xbb\xbfname,n\nJos\xe9,1\n")
+    _write(root, "f3/a-b.csv", b"x\n1\n")
+    _write(root, "f3/a b.csv", b"x\n1\n")
+    report = ingest.load_drop_root(spark, landing.read_drop_root(spark, root), base + "/out").collect()
+    assert {(r.folder, r.file_name): (r.status, r.rows) for r in report} == {
+        ("landing/f-1", "Acme_Big.csv"): ("loaded", 1), ("landing/f_1", "Acme_It's.csv"): ("loaded", 1),
+        ("landing/f3", "a-b.csv"): ("failed", None), ("landing/f3", "a b.csv"): ("failed", None)}
+    stored = ingest.folder_warehouses(spark, ["landing/f-1", "landing/f_1"], base + "/out")
+    assert stored["landing/f-1"].read("raw", "big").first().asDict() == {
+        "n": "99999999999999999999", "a": 1, "a_2": 2, "a_3": 3}
+    assert stored["landing/f_1"].read("raw", "it's").columns == ["name", "n"]

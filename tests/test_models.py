@@ -1,4 +1,4 @@
-"""Silver models: stored tables match the reference SQL (load time aside) and
+"""Silver models: stored tables match the star recomputed in Python (load time aside) and
 hand-made rows exercise every column rule."""
 
 from __future__ import annotations
@@ -8,36 +8,27 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import star_sql, warehouse
+from starloom.jobs import warehouse
 from starloom.plans import models
 from tests.oracle import assert_same, duck
 
 AS_OF = dt.date(2025, 1, 1)
 
-DIMS = [
-    (warehouse.dim_product, star_sql.DIM_PRODUCT_SQL, "dim_product"),
-    (warehouse.dim_territory, star_sql.DIM_TERRITORY_SQL, "dim_territory"),
-    (warehouse.dim_date, star_sql.DIM_DATE_SQL, "dim_date"),
-    (warehouse.fact_sales, star_sql.FACT_SALES_SQL, "fact_sales"),
-]
+STORED = [warehouse.dim_product, warehouse.dim_territory, warehouse.dim_date, warehouse.fact_sales]
 
 
-@pytest.mark.parametrize("job,cte,name", DIMS, ids=[d[2] for d in DIMS])
-def test_stored_model_matches_sql(spark, sf_mid, job, cte, name):
+@pytest.mark.parametrize("job", STORED, ids=[job.__name__ for job in STORED])
+def test_stored_model_matches_recount(spark, sf_mid, job):
     df = job(spark, sf_mid)
-    assert df.columns[-1] == "LoadDate" or name == "fact_sales"
     assert df.select("LoadDate").distinct().count() == 1
-    assert_same(df.drop("LoadDate"), duck(sf_mid), f"WITH {cte} SELECT * FROM {name}")
+    columns = ", ".join(c for c in df.columns if c != "LoadDate")
+    assert_same(df.drop("LoadDate"), duck(sf_mid), f"SELECT {columns} FROM {job.__name__}")
 
 
-def test_dim_customer_matches_sql(spark, sf_mid):
+def test_dim_customer_matches_recount(spark, sf_mid):
     from starloom.jobs.quality import _raw
     df = models.dim_customer(_raw(spark, sf_mid, ["customer_master"])["customer_master"], AS_OF)
-    sql = f"WITH {star_sql.DIM_CUSTOMER_SQL} SELECT CustomerKey, FullName, FirstName, LastName, EmailAddress, " \
-          "BirthDate, CAST(CASE WHEN BirthDate = DATE '1900-01-01' THEN NULL ELSE 2025 - year(BirthDate) END AS INTEGER)" \
-          " AS Age, MaritalStatus, MaritalStatusDesc, Gender, GenderDesc, Education, Occupation, HomeOwner, City " \
-          "FROM dim_customer"
-    assert_same(df.drop("LoadDate"), duck(sf_mid), sql)
+    assert_same(df.drop("LoadDate"), duck(sf_mid), "SELECT * FROM dim_customer")
 
 
 def test_stored_fact_is_clustered(spark, sf_small):
@@ -166,3 +157,27 @@ def test_starter_models(spark):
     assert sorted((r.id for r in lit.collect()), key=lambda v: (v is None, v)) == [1, None]
     assert [r.id for r in models.derived_model(lit).collect()] == [1]
     assert lit.where(F.col("id").isNull()).count() == 1
+
+
+def test_a_bad_date_or_value_fails_every_report(spark):
+    from pyspark.errors import PySparkException
+    from starloom.plans.models import SALES_SHARD_TYPES
+    line = dict.fromkeys(SALES_SHARD_TYPES, 1) | {"OrderDate": "2016-02-30", "OrderNumber": "SO1"}
+    types = ", ".join(f"{name} {kind}" for name, kind in SALES_SHARD_TYPES.items())
+    floats = {k: float(v) if SALES_SHARD_TYPES[k] == "double" else v for k, v in line.items()}
+    bad_day = spark.createDataFrame([floats], types)
+    with pytest.raises(PySparkException):
+        models.fact_sales(bad_day).select("OrderQuantity").collect()
+    day = bad_day.withColumn("OrderDate", F.lit("2016-02-28"))
+    assert models.fact_sales(day.withColumn("OrderQuantity", F.lit(2.0))).first().OrderQuantity == 2
+    with pytest.raises(PySparkException, match="OrderQuantity"):
+        models.fact_sales(day.withColumn("OrderQuantity", F.lit(1.5))).collect()
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    from starloom.session import is_stored
+    assert not is_stored(spark, str(tmp_path / "none"))
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        is_stored(spark, str(tmp_path / "broken"))

@@ -6,12 +6,9 @@ import pytest
 
 from starloom.jobs import facts, olap
 from tests.oracle import assert_same, duck
+from tests.star import star_tables
 
 CASES = [
-    (olap.olap_rollup, olap.OLAP_ROLLUP_SQL, True),
-    (olap.olap_slice, olap.OLAP_SLICE_SQL, False),
-    (olap.olap_dice, olap.OLAP_DICE_SQL, False),
-    (olap.olap_pivot, olap.OLAP_PIVOT_SQL, True),
     (olap.time_rollup_subtotals, olap.TIME_ROLLUP_SUBTOTALS_SQL, False),
     (olap.geography_rollup, olap.GEOGRAPHY_ROLLUP_SQL, False),
     (olap.product_hierarchy_rollup, olap.PRODUCT_HIERARCHY_ROLLUP_SQL, False),
@@ -36,8 +33,61 @@ def test_job_matches_sql(spark, sf_mid, job, sql, ordered):
     assert_same(job(spark, sf_mid), duck(sf_mid), sql, ordered=ordered)
 
 
+def _joined(sf):
+    """Fact rows as dicts with the attributes of every dimension row that matches (products may repeat)."""
+    tables = {name: table.to_pylist() for name, table in star_tables(sf).items()}
+    found = tables["fact_sales"]
+    for name, key in (("dim_date", "DateKey"), ("dim_product", "ProductKey")):
+        members = {}
+        for row in tables[name]:
+            members.setdefault(row[key], []).append(row)
+        found = [fact | row for fact in found for row in members.get(fact[key], ())]
+    return found, tables
+
+
+def _sums(rows, keys, *measures):
+    out = {}
+    for row in rows:
+        held = out.setdefault(tuple(row[k] for k in keys), [0.0] * len(measures))
+        for i, measure in enumerate(measures):
+            held[i] += row[measure]
+    return {k: pytest.approx(tuple(v), rel=1e-9, abs=1e-6) for k, v in out.items()}
+
+
+def _result(df, keys):
+    return {tuple(r[:keys]): tuple(r[keys:]) for r in df.collect()}
+
+
+def test_rollup_by_quarter(spark, sf_mid):
+    tables = star_tables(sf_mid)
+    days = {r["DateKey"]: (r["Year"], r["Quarter"]) for r in tables["dim_date"].to_pylist()}
+    rows = [r | dict(zip(("Year", "Quarter"), days[r["DateKey"]])) for r in tables["fact_sales"].to_pylist()
+            if r["DateKey"] in days]
+    got = olap.olap_rollup(spark, sf_mid)
+    assert _result(got, 2) == _sums(rows, ("Year", "Quarter"), "SalesAmount", "ProfitAmount")
+    assert [tuple(r[:2]) for r in got.collect()] == sorted(tuple(r[:2]) for r in got.collect())
+
+
+def test_slice_dice_and_pivot(spark, sf_mid):
+    rows, tables = _joined(sf_mid)
+    places = {r["TerritoryKey"]: r["Country"] for r in tables["dim_territory"]}
+    placed = [r | {"Country": places[r["TerritoryKey"]]} for r in rows if r["TerritoryKey"] in places]
+    assert _result(olap.olap_slice(spark, sf_mid), 2) == _sums(
+        [r for r in placed if r["Year"] == 2016], ("ProductCategoryName", "Country"), "SalesAmount")
+
+    cities = {}
+    for customer in tables["dim_customer"]:
+        cities.setdefault(customer["CustomerKey"], []).append(customer["City"])
+    cube = [r | {"City": city} for r in placed for city in cities.get(r["CustomerKey"], ())
+            if (r["Year"], r["Quarter"], r["ProductCategoryName"], r["Country"]) == (2016, 1, "Bikes", "United States")]
+    assert _result(olap.olap_dice(spark, sf_mid), 2) == _sums(cube, ("MonthName", "City"), "SalesAmount", "ProfitAmount")
+
+    years = [r | {f"in_{y}": r["SalesAmount"] * (r["Year"] == y) for y in (2015, 2016, 2017)} for r in rows]
+    assert _result(olap.olap_pivot(spark, sf_mid), 1) == _sums(years, ("ProductCategoryName",), "in_2015", "in_2016", "in_2017")
+
+
 def test_approx_customers_within_bounds(spark, sf_mid):
-    exact_sql = olap.STAR_CTES + """
+    exact_sql = """
     SELECT d.Year, d.Quarter, t.Country, COUNT(DISTINCT f.CustomerKey) AS n
     FROM fact_sales f JOIN dim_date d ON f.DateKey = d.DateKey JOIN dim_territory t ON f.TerritoryKey = t.TerritoryKey
     GROUP BY 1, 2, 3"""
@@ -52,7 +102,7 @@ def test_approx_customers_within_bounds(spark, sf_mid):
 
 
 def test_approx_quantiles_rank_error(spark, sf_mid):
-    sql = olap.STAR_CTES + """
+    sql = """
     SELECT p.ProductCategoryName, f.SalesAmount FROM fact_sales f JOIN dim_product p ON f.ProductKey = p.ProductKey
     WHERE f.SalesAmount > 0"""
     values: dict[str, list[float]] = {}
@@ -71,7 +121,7 @@ def test_approx_quantiles_rank_error(spark, sf_mid):
 
 
 def _revenue_groups(sf, category=None):
-    sql = olap.STAR_CTES + """
+    sql = """
     SELECT p.ProductCategoryName, p.ProductName, CAST(SUM(f.OrderQuantity) AS BIGINT), SUM(f.SalesAmount)
     FROM fact_sales f JOIN dim_product p ON f.ProductKey = p.ProductKey GROUP BY 1, 2"""
     return [r for r in duck(sf).execute(sql).fetchall() if category is None or r[0] == category]
