@@ -70,3 +70,8 @@ def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by month of first purchase, with first-month sales."""
     return analytics.new_customers_by_month(fact_sales_table(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by first-purchase quarter, and the share still buying in each later year."""
+    return analytics.cohort_retention(fact_sales_table(spark, source_dir))

@@ -218,3 +218,25 @@ def sales_wide(star: Star, hot_rows: int = 1_000_000) -> DataFrame:
 def country_year_pivot(star: Star, years: Sequence[int] = (2015, 2016, 2017, 2018)) -> DataFrame:
     """Sales per cleaned country with one column per year and an all-years total."""
     return pivot_years(star, by="Country", years=years, dimension="territory", with_total=True)
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers by quarter of their first purchase, and how many bought in each later year.
+
+    Every later year with any fact has a row for each cohort, also when nobody
+    of the cohort bought. The fact shrinks to one row per customer and year before
+    customers are compared; only the list of years reaches the driver.
+    """
+    yearly = fact.groupBy("CustomerKey", F.expr("DateKey DIV 10000").cast("int").alias("year")).agg(
+        F.min("DateKey").alias("first"))
+    customers = yearly.groupBy("CustomerKey").agg(F.min("first").alias("first"), F.collect_set("year").alias("years"))
+    cohorts = customers.groupBy(F.expr("int(first DIV 10000)").alias("cohort_year"),
+                                F.expr("int((first DIV 100 % 100 + 2) DIV 3)").alias("cohort_quarter"))
+    years = sorted(r.year for r in yearly.select("year").distinct().collect())
+    active = [F.struct(F.lit(y).alias("order_year"), F.count_if(F.array_contains("years", y)).alias("active_customers"))
+              for y in years]
+    counted = cohorts.agg(F.count(F.lit(1)).alias("customers"), F.array(*active).alias("active"))
+    return (counted.select("cohort_year", "cohort_quarter", "customers", F.inline("active"))
+            .where("order_year > cohort_year")
+            .select("cohort_year", "cohort_quarter", "order_year", "customers", "active_customers",
+                    (F.col("active_customers") / F.col("customers")).alias("share")))

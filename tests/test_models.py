@@ -181,3 +181,10 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
         is_stored(spark, str(tmp_path / "broken"))
+
+
+def test_cohorts_keep_years_without_buyers(spark):
+    from starloom.plans.analytics import cohort_retention
+    facts = [(1, 20150510), (1, 20170101), (1, 20170101), (2, 20150630), (3, 20161231)]
+    got = {tuple(r) for r in cohort_retention(spark.createDataFrame(facts, "CustomerKey long, DateKey int")).collect()}
+    assert got == {(2015, 2, 2016, 2, 0, 0.0), (2015, 2, 2017, 2, 1, 0.5), (2016, 4, 2017, 1, 0, 0.0)}
