@@ -1,11 +1,12 @@
 """Exact n-gram Jaccard join of all documents, returned as components.
 
-Documents with equal shingle sets form one class. Classes that may be similar meet
-by a pigeonhole argument: if two sets differ in at most D shingles and the hash
-space is dealt into more than D parts, some part holds the same shingles in both.
-Each part's content is a key; classes sharing a key form a family. Within a family
-a T-occurrence search finds the links: the short inverted lists are merged, the
-long ones are only probed for what the merge leaves (DivideSkip).
+Documents with equal shingle sets form one class. Similar classes are found by a
+T-occurrence search. A class of n shingles shares at least T of them with any similar
+one, so most documents leave early: too few of their shingles occur anywhere else.
+Each class left is looked up in its n - T + 1 shortest inverted lists only, one of
+which must hold every similar class. Classes that meet in a list form a family. Within
+a family the search is completed: short lists are merged, long ones only probed for
+what the merge leaves (DivideSkip).
 """
 
 from __future__ import annotations
@@ -22,11 +23,8 @@ from starloom.llm.text import mix, shingles, slices, word_hashes
 from starloom.session import run_folder
 
 CELL_SHINGLES = 4_000_000  # shingles searched at once; larger families are compared in blocks
-_GROWTH = 1.4  # size of the largest set over the smallest of a size class
-_BUCKETS = 1 << 20  # of document ids, to leave most other texts out of a shuffle
 _SEEN = 500_000  # classes a task remembers so that copies do not repeat their keys
 _PROBE = 48  # candidates probed one by one before all lists are counted
-_TRIES = 40
 
 
 def set_hash(own: np.ndarray) -> int:
@@ -35,49 +33,33 @@ def set_hash(own: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-class Parts:
-    """How sets are dealt into parts, by size class, for links at ``percent`` similarity."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.bounds = [1]
-        while self.bounds[-1] < 1 << 40:
-            self.bounds.append(max(int(self.bounds[-1] * _GROWTH), self.bounds[-1] + 1))
-
-    def keys(self, own: np.ndarray) -> np.ndarray:
-        """Keys of a set. Two similar, different sets share at least one.
-
-        A key needs a part with enough shingles. Parts with fewer are allowed for by
-        dealing into more parts; a set with too many of them is dealt again.
-        """
-        size = int(np.searchsorted(self.bounds, len(own), side="right")) - 1
-        out = [self._class_keys(own, size)]
-        if len(own) * 100 >= self.bounds[size + 1] * self.percent:  # a similar set may be in the next class
-            out.append(self._class_keys(own, size + 1))
-        return np.concatenate(out)
-
-    def _class_keys(self, own: np.ndarray, size: int) -> np.ndarray:
-        apart = 2 * (self.bounds[size + 1] - 1) * (100 - self.percent) // (100 + self.percent)
-        if not apart:
-            return own[:0]  # only equal sets can be linked
-        spare = 1 + apart // 6
-        parts = apart + 1 + spare
-        least = min(max(self.bounds[size] // parts // 2, 1), 3)
-        out = []
-        for attempt in range(_TRIES):
-            salt = np.uint64(((size << 16 | attempt) * 2 + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-            value = mix(own + salt)
-            part = (value >> np.uint64(20)) % np.uint64(parts)
-            order = np.argsort(part)
-            part, value = part[order], value[order]
-            start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            held = np.diff(np.append(start, len(part))) >= least
-            out.append(mix(np.add.reduceat(value, start)[held] ^ mix(part[start[held]] + salt)))
-            if parts - int(held.sum()) <= spare:
-                break
-        else:  # never seen; one key for all such sets of the class keeps the join whole
-            out.append(np.array([size], np.uint64))
-        return np.concatenate(out)
+def first_look(own: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set that are looked up first: a fixed part of all shingles.
+
+    The part is twice what two similar sets may differ in, so a set whose shingles
+    occur nowhere else is told by it.
+    """
+    return own[own % np.uint64(100) < 2 * (100 - percent)]
+
+
+def in_short_lists(lists: DataFrame) -> DataFrame:
+    """The entries (``key``, ``class``) of inverted lists in which similar classes must meet.
+
+    ``lists`` has one row for each shingle (``key``) of a class, with the number of
+    shingles it ``needed`` to share. Shingles are ordered by the length of their list;
+    a class stays in its shortest ones, of which those without another class are left out.
+    """
+    own = Window.partitionBy("class")
+    return (_shared(lists).withColumn("shared", F.count("*").over(own))
+            .where("shared >= needed")
+            .withColumn("place", F.row_number().over(own.orderBy("holders", "key")))
+            .where("place <= shared - needed + 1").select("key", "class"))
+
+
+def _shared(lists: DataFrame) -> DataFrame:
+    """Entries of the lists with several classes, and how many ``holders`` each list has."""
+    return (lists.repartition("key").distinct()
+            .withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1"))
 
 
 def find_links(sets: Sequence[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -164,37 +146,49 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                 sets = _shingle_sets(batch["text"][a:b], width)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"][a:b], "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "n_first": pa.array([len(first_look(s, percent)) for s in sets], pa.int64()),
                     "class": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())})
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, seen = Parts(percent), set()
-        for batch in batches:
-            for a, b in slices(batch["text"]):
-                keys, classes = [np.zeros(0, np.uint64)], []
-                for own in _shingle_sets(batch["text"][a:b], width):
-                    name = set_hash(own) if len(own) else None
-                    if name is None or name in seen:
-                        continue
-                    seen.add(name)
-                    keys.append(parts.keys(own))
-                    classes.append(name)
-                counts = [len(k) for k in keys[1:]]
-                yield pa.RecordBatch.from_pydict({
-                    "key": np.concatenate(keys).view(np.int64),
-                    "class": np.repeat(np.array(classes, np.int64), np.array(counts, np.int64))})
-                if len(seen) > _SEEN:
-                    seen.clear()
-
-    members = stored(docs.mapInArrow(measured, "doc_id long, n_shingles long, class long"), "members")
+    def listed(first: bool):
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in batches:
+                for a, b in slices(batch["text"]):
+                    new = {}
+                    for own in _shingle_sets(batch["text"][a:b], width):
+                        name = set_hash(own) if len(own) else None
+                        if name is not None and name not in seen:
+                            seen.add(name)
+                            new[name] = own
+                    keys = [first_look(own, percent) if first else own for own in new.values()]
+                    counts = np.array([len(k) for k in keys], np.int64)
+                    needed = np.array([-(-percent * len(own) // 100) for own in new.values()], np.int64)
+                    yield pa.RecordBatch.from_pydict({
+                        "key": np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64),
+                        "class": np.repeat(np.array(list(new), np.int64), counts),
+                        "needed": np.repeat(needed, counts)})
+                    if len(seen) > _SEEN:
+                        seen.clear()
+        return entries
+
+    lists = "key long, class long, needed long"
+    members = stored(docs.mapInArrow(measured, "doc_id long, n_shingles long, n_first long, class long"), "members")
     classes = stored(members.where("class IS NOT NULL").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "classes")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("n_first").alias("n_first")),
+        "classes")
+
+    # A class with more shingles of its own than a similar one may lack has no partner.
+    shared = _shared(docs.mapInArrow(listed(True), lists)).groupBy("class").agg(F.count("*").alias("shared"))
+    left = classes.join(shared, "class", "left").where(
+        f"n_first - coalesce(shared, 0) <= n_shingles * {100 - percent} DIV 100")
+    texts = stored(docs.join(left.select("doc_id", "class", "n_shingles"), "doc_id"), "texts")
 
     in_key = Window.partitionBy("key").orderBy("class")
-    meeting = (docs.mapInArrow(keyed, "key long, class long").repartition("key")
+    meeting = (in_short_lists(texts.mapInArrow(listed(False), lists))
                .select("class", F.first("class").over(in_key).alias("first")).where("class <> first")
                .select(F.col("class").alias("a"), F.col("first").alias("b")))
     families = connected_components(meeting, "families").withColumnsRenamed({"id": "class", "component": "family"})
-    links = stored(_search(docs, classes.join(families, "class"), width, percent), "links")
+    links = stored(_search(texts.join(families, "class"), width, percent), "links")
 
     linked = connected_components(links, "links").withColumnsRenamed({"id": "class", "component": "linked"})
     linked = classes.join(linked, "class")
@@ -205,16 +199,12 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _search(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+def _search(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between the classes of each family, one text for each class."""
-    sizes = classes.groupBy("family").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("blocks"))
-    placed = classes.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    sizes = texts.groupBy("family").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("blocks"))
     # A family in several blocks is searched pair of blocks by pair of blocks.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket")
-    wanted = F.broadcast(placed.select(bucket).distinct())  # _BUCKETS rows at most
-    texts = docs.join(wanted, bucket == wanted["bucket"], "left_semi").join(
-        placed.select("doc_id", "class", "family", "blocks", "block"), "doc_id")
-    cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    placed = texts.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
         "block", "class", "text")
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import decontamination, quality_classifier, quality_rules, toxicity
-from starloom.llm.similarity_join import Parts, find_links, keep_one_of_each, similarity_classes
+from starloom.llm.similarity_join import find_links, in_short_lists, keep_one_of_each, similarity_classes
 from tests.llm.conftest import prose
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -109,15 +109,18 @@ def test_search_returns_all_items_above_the_threshold():
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_similar_sets_share_a_key(percent):
-    draw, parts = np.random.default_rng(3), Parts(percent)
-    for _ in range(1500):
-        own = np.unique(draw.integers(0, 2**63, int(np.exp(draw.uniform(0.7, 6.5)))).astype(np.uint64))
-        left = own[draw.permutation(len(own))[int(draw.integers(0, len(own) * (100 - percent) // 100 + 1)):]]
-        room = max(100 * len(left) // percent - len(own), 0)
-        other = np.sort(np.concatenate([left, draw.integers(0, 2**63, int(draw.integers(0, room + 1))).astype(np.uint64)]))
-        if not np.array_equal(own, other):
-            assert len(np.intersect1d(parts.keys(own), parts.keys(other)))
+def test_similar_sets_meet_in_a_short_list(spark, percent):
+    draw, sets = np.random.default_rng(3), []
+    for _ in range(300):  # sets of common shingles, each with a changed copy
+        own = np.unique(draw.integers(0, 3000, int(np.exp(draw.uniform(0.7, 5)))))
+        sets += [set(own.tolist()), set(own[draw.random(len(own)) > 0.1].tolist()) | set(draw.integers(0, 3000, 2).tolist())]
+    rows = [(key, i, -(-percent * len(s) // 100)) for i, s in enumerate(sets) for key in s]
+    met = collections.defaultdict(set)
+    for row in in_short_lists(spark.createDataFrame(rows, "key long, class long, needed long")).collect():
+        met[row["class"]].add(row.key)
+    similar = [(a, b) for a in range(len(sets)) for b in range(a)
+               if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert len(similar) > 20 and all(met[a] & met[b] for a, b in similar)
 
 
 def _components(ids, links):
