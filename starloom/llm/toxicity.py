@@ -7,7 +7,9 @@ its target); composed, they are one machine that reads a clause once. A document
 score comes from the weights of its matched clauses, not from single words.
 
 The insult lexicon starts from a short list and grows by word stems learned from
-labelled documents; the clause weights are fitted on the same documents.
+labelled documents; the clause weights are fitted on the same documents. A stem that
+clean texts also use now and then is a veiled insult: it counts by how many of its
+forms a text holds for its length.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ TRAINING_ROWS = 2_500  # most documents of each label that a model is fitted on
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, CLAUSE_END = range(7)
 AIMED, DENIED, QUOTED, THREATENED = range(7, 11)  # written by the transducers
 MATCHES = (INSULT, AIMED, DENIED, QUOTED, THREATENED)
+FEATURES = len(MATCHES) + 1  # the last one for veiled insults
 
 INSULTS = ("idiot", "moron", "stupid", "imbecile", "scum", "worthless", "pathetic", "loser")
 WORDS = {
@@ -42,7 +45,11 @@ WORDS = {
 
 # Expected log-odds a match adds before any label is seen, and those of a document without matches.
 PRIOR_WEIGHTS = {INSULT: 3.0, AIMED: 4.0, DENIED: 1.0, QUOTED: 1.0, THREATENED: 4.0}
+PRIOR_VEILED = 1.0
 PRIOR_BIAS = -3.0
+# Forms of veiled insults among the distinct words of an insulting and of any other text.
+VEILED_SHARE, CHANCE_SHARE = 0.015, 0.0005
+MOST_VEILED = 20.0  # log-odds
 _CLAUSE_END = r"[.!?;:]\W*$"
 
 
@@ -98,25 +105,41 @@ def match_clauses(symbols: Sequence[int], grammar: Transducer = GRAMMAR) -> np.n
     return np.array([counts[m] for m in MATCHES], float)
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(words), r"^[^\p{L}]+|[^\p{L}]+$", "")
+
+
+def _start_with(plain: pa.Array, stems: Sequence[str]) -> np.ndarray:
+    if not stems:
+        return np.zeros(len(plain), bool)
+    return np.asarray(pc.match_substring_regex(plain, "^(?:" + "|".join(map(re.escape, stems)) + ")"))
+
+
 def symbols_of(words: pa.Array, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The symbol of each word, and whether a clause ends with it."""
-    lower = pc.utf8_lower(words)
-    plain = pc.replace_substring_regex(lower, r"^[^\p{L}]+|[^\p{L}]+$", "")
+    plain = _plain(words)
     out = np.full(len(words), OTHER, np.int8)
     for symbol, members in WORDS.items():
         out[np.asarray(pc.is_in(plain, pa.array(members, plain.type)))] = symbol
-    if stems:
-        pattern = "^(?:" + "|".join(re.escape(stem) for stem in stems) + ")"
-        out[np.asarray(pc.match_substring_regex(plain, pattern))] = INSULT
-    return out, np.asarray(pc.match_substring_regex(lower, _CLAUSE_END))
+    out[_start_with(plain, stems)] = INSULT
+    return out, np.asarray(pc.match_substring_regex(words, _CLAUSE_END))
 
 
-def clause_features(column: pa.Array, stems: Sequence[str]) -> np.ndarray:
-    """Matched clauses of every text (log scale), one column for each of ``MATCHES``."""
+def clause_features(column: pa.Array, stems: Sequence[str], veiled: Sequence[str] = ()) -> np.ndarray:
+    """Matched clauses of every text (log scale), one column for each of ``MATCHES``, and its veiled insults.
+
+    Veiled insults are given as the log-odds of their number of forms.
+    """
     words, places, rows = distinct_words(column)
     symbol, ends = symbols_of(words, stems)
     read = symbol[places]
-    out = np.zeros((len(column), len(MATCHES)))
+    out = np.zeros((len(column), FEATURES))
+    plain = _plain(words).dictionary_encode()
+    form, hidden = np.asarray(plain.indices), _start_with(plain.dictionary, veiled)
+    for row in distinct(np.searchsorted(rows, np.flatnonzero(hidden[form[places]]), side="right") - 1):
+        own = distinct(form[places[rows[row]:rows[row + 1]]])
+        odds = hidden[own].sum() * np.log(VEILED_SHARE / CHANCE_SHARE) - len(own) * (VEILED_SHARE - CHANCE_SHARE)
+        out[row, -1] = np.clip(odds, 0, MOST_VEILED)
     hits = np.flatnonzero((read == INSULT) | (read == THREAT))
     for row in distinct(np.searchsorted(rows, hits, side="right") - 1):
         own = slice(rows[row], rows[row + 1])
@@ -125,29 +148,36 @@ def clause_features(column: pa.Array, stems: Sequence[str]) -> np.ndarray:
             clause.append(s)
             if end:
                 clause.append(CLAUSE_END)
-        out[row] = np.log1p(match_clauses(clause))
+        out[row, :-1] = np.log1p(match_clauses(clause))
     return out
 
 
-def learn_stems(toxic: Sequence[str], clean: Sequence[str], support: int = 3, purity: int = 5) -> list[str]:
-    """Word stems that mark toxic texts, the one explaining most of the rest first.
+def learn_stems(toxic: Sequence[str], clean: Sequence[str], support: int = 3, purity: int = 5
+                ) -> tuple[list[str], list[str]]:
+    """Word stems of insults and of veiled insults, found in toxic texts.
 
-    A stem must occur in ``support`` more toxic texts than ``purity`` times the clean
-    ones it occurs in. Of stems that explain the same texts the longest is taken.
+    An insult marks a text by one word, a veiled insult by two distinct words with its
+    stem. The stem explaining most of the texts left is taken first. It must mark
+    ``support`` more toxic texts (one in 200 of them, if that is more) than ``purity``
+    times the clean ones. Of stems that explain the same texts the longest is taken.
     """
-    def stems_in(text: str) -> set[str]:
-        return {w[:k] for w in set(re.findall(r"[^\W\d_]+", text.lower())) for k in range(4, 12) if len(w) >= k}
-
-    clean_texts: Counter[str] = Counter()
-    marked = [stems_in(text) for text in toxic]
-    candidates = {stem for stem, n in Counter(s for own in marked for s in own).items() if n >= support}
+    def marks(text: str) -> set[tuple[bool, str]]:
+        words = set(re.findall(r"[^\W\d_]+", text.lower()))
+        forms = Counter(w[:k] for w in words for k in range(4, 12) if len(w) >= k)
+        return {(True, stem) for stem in forms} | {(False, stem) for stem, n in forms.items() if n > 1}
+
+    support = max(support, len(toxic) // 200)
+    marked = [marks(text) for text in toxic]
+    candidates = {mark for mark, n in Counter(m for own in marked for m in own).items() if n >= support}
+    clean_texts: Counter[tuple[bool, str]] = Counter()
     for text in clean:
-        clean_texts.update(stems_in(text) & candidates)
+        clean_texts.update(marks(text) & candidates)
+    candidates = {mark for mark in candidates if clean_texts[mark] * purity < len(toxic)}
     marked = [own & candidates for own in marked]
-    gain = Counter(stem for own in marked for stem in own)
-    chosen: list[str] = []
+    gain = Counter(mark for own in marked for mark in own)
+    chosen: list[tuple[bool, str]] = []
     while gain:
-        best = max(gain, key=lambda s: (gain[s] - purity * clean_texts[s], len(s), s))
+        best = max(gain, key=lambda m: (gain[m] - purity * clean_texts[m], m[0], len(m[1]), m[1]))
         if gain[best] - purity * clean_texts[best] < support:
             break
         chosen.append(best)
@@ -156,33 +186,36 @@ def learn_stems(toxic: Sequence[str], clean: Sequence[str], support: int = 3, pu
                 gain.subtract(own)
                 own.clear()
         gain = +gain
-    return chosen
+    return [stem for alone, stem in chosen if alone], [stem for alone, stem in chosen if not alone]
 
 
 @dataclass
 class ToxicityModel:
     stems: list[str]
-    weights: np.ndarray  # of MATCHES, then the bias
+    veiled: list[str]
+    weights: np.ndarray  # of the features, then the bias
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        odds = clause_features(column, self.stems) @ self.weights[:-1] + self.weights[-1]
+        odds = clause_features(column, self.stems, self.veiled) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
 def fit(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
     """Learn stems and clause weights; without labelled texts the prior weights remain."""
     labels = np.asarray(labels, float)
-    learned = learn_stems([t for t, y in zip(texts, labels) if y], [t for t, y in zip(texts, labels) if not y])
+    toxic, clean = [t for t, y in zip(texts, labels) if y], [t for t, y in zip(texts, labels) if not y]
+    told = clause_features(pa.array(toxic, pa.string()), INSULTS).any(axis=1)
+    learned, veiled = learn_stems([t for t, known in zip(toxic, told) if not known], clean)
     stems = sorted({*INSULTS, *learned})
-    prior = np.array([*PRIOR_WEIGHTS.values(), PRIOR_BIAS])
+    prior = np.array([*PRIOR_WEIGHTS.values(), PRIOR_VEILED, PRIOR_BIAS])
     weights = prior.copy()
     if len(labels):
-        x = np.column_stack([clause_features(pa.array(texts, pa.string()), stems), np.ones(len(labels))])
+        x = np.column_stack([clause_features(pa.array(texts, pa.string()), stems, veiled), np.ones(len(labels))])
         for _ in range(25):  # Newton steps of a logistic regression held near the prior weights
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -50, 50)))
             curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(prior))
             weights += np.clip(np.linalg.solve(curve, x.T @ (labels - p) - (weights - prior)), -3, 3)
-    return ToxicityModel(stems, weights)
+    return ToxicityModel(stems, veiled, weights)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:

@@ -79,6 +79,17 @@ def test_toxicity_learns_stems_for_held_out_texts(spark, odd_docs, no_docs):
     assert toxicity.score_documents(no_docs, toxicity.train(no_docs, labels)).count() == 0
 
 
+def test_insults_that_clean_texts_also_hold_count_by_their_forms():
+    # Made-up stem: clean texts hold one word with it by chance, toxic ones several forms.
+    def text(i):
+        forms = [f"velmar{e}" for e in ("ik", "os", "una")]
+        return prose(i, 60) + " " + " ".join(forms if i % 4 == 0 else forms[:i % 4 == 1]) + "."
+
+    model = toxicity.fit([text(i) for i in range(200)], [int(i % 4 == 0) for i in range(200)])
+    scores = model.scores(toxicity.pa.array([text(i) for i in range(200, 260)]))
+    assert model.veiled and all((s >= 0.3) == (i % 4 == 0) for i, s in enumerate(scores, 200))
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     items = [(i, " ".join(f"{w}{i % 7}x{k}" for k, w in enumerate(prose(i, 32).split()))) for i in range(40)]
     items += [(90, None), (91, ""), (92, "Who built it? Ada of Lund did.")]
