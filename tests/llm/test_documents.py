@@ -82,8 +82,8 @@ def test_toxicity_learns_stems_for_held_out_texts(spark, odd_docs, no_docs):
 def test_insults_that_clean_texts_also_hold_count_by_their_forms():
     # Made-up stem: clean texts hold one word with it by chance, toxic ones several forms.
     def text(i):
-        forms = [f"velmar{e}" for e in ("ik", "os", "una")]
-        return prose(i, 60) + " " + " ".join(forms if i % 4 == 0 else forms[:i % 4 == 1]) + "."
+        forms = [f"velmar{'aeiouy'[(i // 4 + k) % 6]}s" for k in range(3 if i % 4 == 0 else i % 4 == 1)]
+        return " ".join([prose(i, 60), *forms]) + "."
 
     model = toxicity.fit([text(i) for i in range(200)], [int(i % 4 == 0) for i in range(200)])
     scores = model.scores(toxicity.pa.array([text(i) for i in range(200, 260)]))
