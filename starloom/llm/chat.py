@@ -33,9 +33,9 @@ _UNESCAPE = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 PART = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 _ATTACHMENT = pa.struct([("placeholder", pa.string()), ("ref", pa.string()), ("tokens", pa.int64())])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_CHUNK = pa.schema([("conv_id", pa.int64()), ("chunk", pa.int64()), ("formatted", pa.string()),
+_CHUNK = pa.schema([("conv_id", pa.int64()), ("chunk", pa.int64()), ("whole", pa.bool_()), ("formatted", pa.string()),
                     ("loss", pa.list_(_SPAN)), ("attachments", pa.list_(_ATTACHMENT))])
-_CHUNK_DDL = ("conv_id long, chunk long, formatted string, loss array<struct<start: long, end: long>>, "
+_CHUNK_DDL = ("conv_id long, chunk long, whole boolean, formatted string, loss array<struct<start: long, end: long>>, "
               "attachments array<struct<placeholder: string, ref: string, tokens: long>>")
 
 
@@ -95,7 +95,7 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
     array of ``PART``). They are ordered by turn, NULL first, then by role and text, so
     ties and repeated rows always come out alike. NULL roles and texts are empty.
     ``loss`` covers the content of ``trained_role`` messages; a message is never split
-    between chunks.
+    between chunks. ``whole`` marks a conversation's only chunk.
     """
     parts = F.col("parts").cast(f"array<{PART}>") if "parts" in messages.columns else F.lit(None).cast(f"array<{PART}>")
     text = F.col("text").cast("string") if "text" in messages.columns else F.lit(None).cast("string")
@@ -105,10 +105,10 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, chunk, visitor, texts, size, loss = None, 0, PartVisitor(), [], 0, []
 
-        def flush() -> dict:
+        def flush(last: bool = True) -> dict:
             nonlocal texts, size, loss
-            out = {"conv_id": current[0], "chunk": chunk, "formatted": "".join(texts), "loss": loss,
-                   "attachments": visitor.attachments}
+            out = {"conv_id": current[0], "chunk": chunk, "whole": last and chunk == 0, "formatted": "".join(texts),
+                   "loss": loss, "attachments": visitor.attachments}
             texts, size, loss, visitor.attachments = [], 0, [], []
             return out
 
@@ -120,7 +120,7 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
                         done.append(flush())
                     current, chunk, visitor = (row["conv_id"],), 0, PartVisitor()
                 elif size >= CHUNK_CHARACTERS:
-                    done.append(flush())
+                    done.append(flush(last=False))
                     chunk += 1
                 content = row["parts"] if row["parts"] is not None else [{"type": "text", "text": row["text"]}]
                 piece, start, end = render(row["role"], content, visitor)
@@ -145,7 +145,8 @@ def summarize_conversations(chunks: DataFrame) -> DataFrame:
     """Read formatted conversations back: counts and digests of their turns and of the text under the loss mask.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn;
-    ``loss_chars`` and ``loss_sha256`` the unescaped text under the mask.
+    ``loss_chars`` and ``loss_sha256`` the unescaped text under the mask. Only
+    conversations of several chunks are shuffled.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, turns, loss, counts = None, None, None, [0, 0, 0]
@@ -175,7 +176,8 @@ def summarize_conversations(chunks: DataFrame) -> DataFrame:
         if current:
             yield pa.RecordBatch.from_pylist([result()], schema=schema)
 
-    return (chunks.select("conv_id", "chunk", "formatted", "loss").repartition("conv_id")
-            .sortWithinPartitions("conv_id", "chunk").mapInArrow(
-                read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-                      "formatted_chars long"))
+    columns = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    read_back = ("conv_id", "chunk", "formatted", "loss")
+    whole, parts = (chunks.where(part).select(*read_back) for part in ("whole", "NOT whole"))
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "chunk")
+    return whole.mapInArrow(read, columns).union(parts.mapInArrow(read, columns))
