@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.streaming import sales
 
 
-def _lines(spark: SparkSession, incoming: str, schema, files_per_batch: int) -> DataFrame:
+def _lines(spark: SparkSession, incoming: str, schema, files_per_batch: int | None) -> DataFrame:
     return sales.read_lines_stream(spark, incoming, schema, files_per_batch)
 
 
-def fact_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int = 1) -> DataFrame:
+def fact_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Fact rows of every arrived line, from the exactly-once file sink under ``root``."""
     sales.start_fact_stream(_lines(spark, incoming, schema, files_per_batch), f"{root}/fact",
                             f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/fact")
 
 
-def daily_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int = 1,
+def daily_sales_stream(spark: SparkSession, incoming: str, root: str, schema, files_per_batch: int | None = None,
                        compact_every: int = 10) -> DataFrame:
     """Running per-day totals of every arrived line."""
     sales.start_daily_totals(_lines(spark, incoming, schema, files_per_batch), f"{root}/daily",
@@ -33,7 +33,7 @@ def daily_sales_stream(spark: SparkSession, incoming: str, root: str, schema, fi
 
 
 def on_time_sales_stream(spark: SparkSession, incoming: str, root: str, schema, lateness_days: int = 7,
-                         files_per_batch: int = 1, compact_every: int = 10) -> DataFrame:
+                         files_per_batch: int | None = None, compact_every: int = 10) -> DataFrame:
     """Per-day totals of lines arriving within ``lateness_days``; later lines go to ``root/late_lines``."""
     sales.start_on_time_totals(_lines(spark, incoming, schema, files_per_batch), f"{root}/daily",
                                f"{root}/late_lines", f"{root}/checkpoint", lateness_days,

@@ -8,6 +8,7 @@ aggregate per table (one scan), unpivoted afterwards with ``stack``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import columns as C
 from starloom.plans.models import SALES_KEY_COLUMNS
-from starloom.plans.star import Star
+from starloom.plans.star import DIMENSION_KEYS, Star
 
 # The declared data tests: (model, column, test).
 DEFAULT_TESTS = (
@@ -161,28 +162,26 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_keys(star: Star) -> DataFrame:
     """Fact foreign-key values with no dimension row, per dimension.
 
-    The fact is aggregated per key before the anti join, so each side of the
-    join holds at most one row per key value.
+    The fact is read once: each line gives a narrow row per key, and these are
+    aggregated before the anti join, which then sees one row per key value.
     """
-    out = None
-    for dimension in ("date", "product", "customer", "territory"):
-        fact_key = {"date": "DateKey", "product": "ProductKey", "customer": "CustomerKey",
-                    "territory": "TerritoryKey"}[dimension]
-        dim_keys = star.dim(dimension, fact_key).select(F.col(fact_key).alias("__k")).distinct()
-        per_key = (star.fact.where(F.col(fact_key).isNotNull())
-                   .groupBy(F.col(fact_key).alias("__k"))
-                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("sales")))
-        part = per_key.join(dim_keys, "__k", "left_anti").select(
-            F.lit(dimension).alias("dimension"), F.col("__k").cast("bigint").alias("key_value"), "lines", "sales")
-        out = part if out is None else out.unionByName(part)
-    return out
+    def member(dimension: str, key: str) -> list[Column]:
+        return [F.lit(dimension).alias("dimension"), F.col(key).cast("bigint").alias("key_value")]
+
+    pairs = F.array(*[F.struct(*member(name, fact_key)) for name, (fact_key, _) in DIMENSION_KEYS.items()])
+    per_key = (star.fact.select("SalesAmount", F.inline(pairs)).where(F.col("key_value").isNotNull())
+               .groupBy("dimension", "key_value")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("SalesAmount").alias("sales")))
+    known = reduce(DataFrame.unionByName, [star.dim(name, key).select(*member(name, key))
+                                           for name, (_, key) in DIMENSION_KEYS.items()])
+    return per_key.join(known, ["dimension", "key_value"], "left_anti")
 
 
 def repeated_order_lines(lines: DataFrame) -> DataFrame:
     """Order lines (OrderNumber, OrderLineItem) arriving on more than one raw row."""
-    everything = F.struct(*[F.col(f"`{c}`") for c in lines.columns])
-    return (lines.groupBy("OrderNumber", "OrderLineItem")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(everything).alias("versions"),
+    versions = lines.groupBy(*[F.col(f"`{c}`") for c in lines.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    return (versions.groupBy("OrderNumber", "OrderLineItem")
+            .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"),
                  F.min("LoadedAt").alias("first_loaded"), F.max("LoadedAt").alias("last_loaded"),
                  F.countDistinct("SourceFile").alias("shards"))
             .where(F.col("copies") > 1))

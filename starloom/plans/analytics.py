@@ -152,9 +152,9 @@ def category_year_growth(star: Star) -> DataFrame:
     joined = star.join(facts, date=star.dim("date", "Year"),
                        product=star.dim("product", "ProductCategoryName"))
     yearly = joined.groupBy("ProductCategoryName", "Year").agg(F.sum("SalesAmount").alias("sales"))
-    prior = yearly.select("ProductCategoryName", (F.col("Year") + 1).alias("Year"),
-                          F.col("sales").alias("prior_sales"))
-    out = yearly.join(prior, ["ProductCategoryName", "Year"], "left")
+    earlier = Window.partitionBy("ProductCategoryName").orderBy("Year")
+    out = yearly.withColumn("prior_sales", F.when(F.lag("Year").over(earlier) == F.col("Year") - 1,
+                                                  F.lag("sales").over(earlier)))
     growth = F.when(F.col("prior_sales").isNotNull() & (F.col("prior_sales") != 0),
                     (F.col("sales") - F.col("prior_sales")) / F.col("prior_sales") * 100.0)
     return out.select("ProductCategoryName", "Year", "sales", "prior_sales", growth.alias("growth_percent"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.star import Star
@@ -107,24 +107,31 @@ def pivot_years(star: Star, by: str = "ProductCategoryName", years: Sequence[int
     fact_key = {"product": "ProductKey", "territory": "TerritoryKey"}[dimension]
     facts = star.fact.select("DateKey", fact_key, "SalesAmount")
     joined = star.join(facts, date=star.dim("date", "Year"), **{dimension: star.dim(dimension, by)})
-    pivoted = joined.groupBy(by).pivot("Year", list(years)).agg(F.sum("SalesAmount"))
-    cols = [F.coalesce(F.col(str(y)), F.lit(0.0)).alias(f"Sales_{y}") for y in years]
+    cells = [F.coalesce(F.sum(F.when(F.col("Year") == y, F.col("SalesAmount"))), F.lit(0.0)).alias(f"Sales_{y}")
+             for y in years]
     if with_total:
-        totals = joined.groupBy(by).agg(F.sum("SalesAmount").alias("total"))
-        pivoted = pivoted.join(totals, by)
-        cols.append(F.col("total"))
-    return pivoted.select(by, *cols).orderBy(F.col(by).asc_nulls_last())
+        cells.append(F.sum("SalesAmount").alias("total"))
+    return joined.groupBy(by).agg(*cells).orderBy(F.col(by).asc_nulls_last())
+
+
+def _with_subtotals(joined: DataFrame, names: Sequence[str], labels: Sequence[str], **measures: Column) -> DataFrame:
+    """``measures`` along a hierarchy with subtotal rows.
+
+    Facts are aggregated to the lowest level first; only those few rows are
+    copied for the subtotals.
+    """
+    lowest = joined.groupBy(*names).agg(*[measure.alias(name) for name, measure in measures.items()])
+    return (lowest.rollup(*names)
+            .agg(*[F.sum(name).alias(name) for name in measures], _level(names, labels).alias("level"))
+            .select("level", *names, *measures))
 
 
 def time_rollup_subtotals(star: Star) -> DataFrame:
     """Sales and profit per month with quarter, year and grand-total subtotal rows."""
     facts = star.fact.select("DateKey", "SalesAmount", "ProfitAmount")
     joined = star.join(facts, date=star.dim("date", "Year", "Quarter", "Month"))
-    names = ("Year", "Quarter", "Month")
-    return (joined.rollup(*names)
-            .agg(F.sum("SalesAmount").alias("total_sales"), F.sum("ProfitAmount").alias("total_profit"),
-                 _level(names, ("total", "year", "quarter", "month")).alias("level"))
-            .select("level", *names, "total_sales", "total_profit"))
+    return _with_subtotals(joined, ("Year", "Quarter", "Month"), ("total", "year", "quarter", "month"),
+                           total_sales=F.sum("SalesAmount"), total_profit=F.sum("ProfitAmount"))
 
 
 def geography_rollup(star: Star) -> DataFrame:
@@ -132,11 +139,9 @@ def geography_rollup(star: Star) -> DataFrame:
     facts = star.fact.select("TerritoryKey", "SalesAmount", "ProfitAmount")
     names = ("Continent", "Country", "Region")
     joined = star.join(facts, territory=star.dim("territory", *names))
-    return (joined.rollup(*names)
-            .agg(F.sum("SalesAmount").alias("total_sales"), F.sum("ProfitAmount").alias("total_profit"),
-                 F.count(F.lit(1)).alias("lines"),
-                 _level(names, ("total", "continent", "country", "region")).alias("level"))
-            .select("level", *names, "total_sales", "total_profit", "lines"))
+    return _with_subtotals(joined, names, ("total", "continent", "country", "region"),
+                           total_sales=F.sum("SalesAmount"), total_profit=F.sum("ProfitAmount"),
+                           lines=F.count(F.lit(1)))
 
 
 def product_hierarchy_rollup(star: Star) -> DataFrame:
@@ -144,11 +149,8 @@ def product_hierarchy_rollup(star: Star) -> DataFrame:
     facts = star.fact.select("ProductKey", "OrderQuantity", "SalesAmount", "ProfitAmount")
     names = ("ProductCategoryName", "ProductSubcategoryName")
     joined = star.join(facts, product=star.dim("product", *names))
-    return (joined.rollup(*names)
-            .agg(F.sum("OrderQuantity").alias("units_sold"), F.sum("SalesAmount").alias("revenue"),
-                 F.sum("ProfitAmount").alias("profit"),
-                 _level(names, ("total", "category", "subcategory")).alias("level"))
-            .select("level", *names, "units_sold", "revenue", "profit"))
+    return _with_subtotals(joined, names, ("total", "category", "subcategory"), units_sold=F.sum("OrderQuantity"),
+                           revenue=F.sum("SalesAmount"), profit=F.sum("ProfitAmount"))
 
 
 def top_products_per_category(star: Star, k: int = 10) -> DataFrame:

@@ -33,9 +33,12 @@ STREAM_FACT_COLUMNS = ("SalesKey", "DateKey", "ProductKey", "CustomerKey", "Terr
                        "OrderLineItem", "OrderQuantity", "SalesAmount", "ProfitAmount", "NetSalesAmount", "OrderDate")
 
 
-def read_lines_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Order lines arriving as Parquet files in ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def read_lines_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Order lines arriving as Parquet files in ``source``; a batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def fact_stream(lines: DataFrame, load_ts: _dt.datetime | None = None, extra=()) -> DataFrame:

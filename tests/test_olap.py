@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.jobs import facts, olap
+from starloom.jobs import facts, olap, quality
 from tests.oracle import assert_same, duck
 from tests.star import star_tables
 
@@ -170,3 +170,9 @@ def test_salted_join_inner_matches_plain_join(spark):
         got = sorted((repr(tuple(r)) for r in salted_join(left, right, "k", how, hot_rows=10, salts=7).collect()))
         want = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
         assert got == want
+
+
+@pytest.mark.parametrize("job", [quality.orphan_keys, olap.country_year_pivot, olap.category_year_growth])
+def test_sales_lines_are_read_once(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [OrderDate#") == 1
