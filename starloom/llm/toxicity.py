@@ -8,8 +8,8 @@ score comes from the weights of its matched clauses, not from single words.
 
 The insult lexicon starts from a short list and grows by word stems learned from
 labelled documents; the clause weights are fitted on the same documents. A stem that
-clean texts also use now and then is a veiled insult: it counts by how many of its
-forms a text holds for its length.
+clean texts also use now and then is a veiled insult: the same machine reads its
+context, and a text counts as insulting by how many it holds for its length.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ TRAINING_ROWS = 2_500  # most documents of each label that a model is fitted on
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, CLAUSE_END = range(7)
 AIMED, DENIED, QUOTED, THREATENED = range(7, 11)  # written by the transducers
+VEILED, VEILED_AIMED, VEILED_DENIED, VEILED_QUOTED = range(11, 15)
+SYMBOLS = 15
 MATCHES = (INSULT, AIMED, DENIED, QUOTED, THREATENED)
 FEATURES = len(MATCHES) + 1  # the last one for veiled insults
 
@@ -47,6 +49,9 @@ WORDS = {
 PRIOR_WEIGHTS = {INSULT: 3.0, AIMED: 4.0, DENIED: 1.0, QUOTED: 1.0, THREATENED: 4.0}
 PRIOR_VEILED = 1.0
 PRIOR_BIAS = -3.0
+# What a veiled insult counts in its context, in the proportions of open insults.
+VEILED_COUNTS = {veiled: PRIOR_WEIGHTS[plain] / PRIOR_WEIGHTS[INSULT] for veiled, plain in (
+    (VEILED, INSULT), (VEILED_AIMED, AIMED), (VEILED_DENIED, DENIED), (VEILED_QUOTED, QUOTED))}
 # Forms of veiled insults among the distinct words of an insulting and of any other text.
 VEILED_SHARE, CHANCE_SHARE = 0.015, 0.0005
 MOST_VEILED = 20.0  # log-odds
@@ -81,28 +86,49 @@ def within(trigger: int, reach: int, rewrites: dict[int, int]) -> Transducer:
         out = rewrites.get(symbol, symbol) if left else symbol
         return (reach if symbol == trigger else max(left - 1, 0)), out
 
-    return Transducer(tuple(tuple(step(left, s) for s in range(THREATENED + 1)) for left in range(reach + 1)))
+    return Transducer(tuple(tuple(step(left, s) for s in range(SYMBOLS)) for left in range(reach + 1)))
 
 
 GRAMMAR = reduce(Transducer.__matmul__, (
-    within(TARGET, 4, {INSULT: AIMED}),
+    within(TARGET, 4, {INSULT: AIMED, VEILED: VEILED_AIMED}),
     within(THREAT, 3, {TARGET: THREATENED}),
-    within(NEGATION, 3, {INSULT: DENIED, AIMED: DENIED, THREATENED: DENIED}),
-    within(REPORT, 8, {INSULT: QUOTED, AIMED: QUOTED, THREATENED: QUOTED}),
+    within(NEGATION, 3, {INSULT: DENIED, AIMED: DENIED, THREATENED: DENIED,
+                         VEILED: VEILED_DENIED, VEILED_AIMED: VEILED_DENIED}),
+    within(REPORT, 8, {INSULT: QUOTED, AIMED: QUOTED, THREATENED: QUOTED,
+                       VEILED: VEILED_QUOTED, VEILED_AIMED: VEILED_QUOTED}),
 ))
 
 
-def match_clauses(symbols: Sequence[int], grammar: Transducer = GRAMMAR) -> np.ndarray:
-    """How many clauses hold each kind of match, in the order of ``MATCHES``."""
-    counts, found, state = Counter(), set(), 0
-    for symbol in (*symbols, CLAUSE_END):
+def read_clauses(symbols: Sequence[int], ends: Sequence[bool], grammar: Transducer = GRAMMAR
+                 ) -> tuple[np.ndarray, list[int]]:
+    """How many clauses hold each kind of match, in the order of ``MATCHES``, and what is written for each word."""
+    counts, found, state, written = Counter(), set(), 0, []
+    for symbol, end in zip(symbols, ends):
         state, out = grammar.steps[state][symbol]
-        if out == CLAUSE_END:
+        written.append(out)
+        if out in PRIOR_WEIGHTS:
+            found.add(out)
+        if end:
+            state, _ = grammar.steps[state][CLAUSE_END]
             counts.update(found)
             found = set()
-        elif out in PRIOR_WEIGHTS:
-            found.add(out)
-    return np.array([counts[m] for m in MATCHES], float)
+    counts.update(found)
+    return np.array([counts[m] for m in MATCHES], float), written
+
+
+def veiled_odds(written: Sequence[int], forms: Sequence[int]) -> float:
+    """Log-odds that a text insults by its veiled insults rather than holds their stems by chance.
+
+    Each counts as its context tells. Repeats of one form count by their square root,
+    as copied lines repeat a chance word too.
+    """
+    held: dict[int, list[float]] = {}
+    for out, form in zip(written, forms):
+        if out in VEILED_COUNTS:
+            held.setdefault(form, []).append(VEILED_COUNTS[out])
+    total = sum(sum(own) / len(own) ** 0.5 for own in held.values())
+    odds = total * np.log(VEILED_SHARE / CHANCE_SHARE) - len(set(forms)) * (VEILED_SHARE - CHANCE_SHARE)
+    return float(np.clip(odds, 0, MOST_VEILED))
 
 
 def _plain(words: pa.Array) -> pa.Array:
@@ -115,12 +141,13 @@ def _start_with(plain: pa.Array, stems: Sequence[str]) -> np.ndarray:
     return np.asarray(pc.match_substring_regex(plain, "^(?:" + "|".join(map(re.escape, stems)) + ")"))
 
 
-def symbols_of(words: pa.Array, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def symbols_of(words: pa.Array, stems: Sequence[str], veiled: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
     """The symbol of each word, and whether a clause ends with it."""
     plain = _plain(words)
     out = np.full(len(words), OTHER, np.int8)
     for symbol, members in WORDS.items():
         out[np.asarray(pc.is_in(plain, pa.array(members, plain.type)))] = symbol
+    out[(out == OTHER) & _start_with(plain, veiled)] = VEILED
     out[_start_with(plain, stems)] = INSULT
     return out, np.asarray(pc.match_substring_regex(words, _CLAUSE_END))
 
@@ -128,27 +155,19 @@ def symbols_of(words: pa.Array, stems: Sequence[str]) -> tuple[np.ndarray, np.nd
 def clause_features(column: pa.Array, stems: Sequence[str], veiled: Sequence[str] = ()) -> np.ndarray:
     """Matched clauses of every text (log scale), one column for each of ``MATCHES``, and its veiled insults.
 
-    Veiled insults are given as the log-odds of their number of forms.
+    Veiled insults are given as log-odds (:func:`veiled_odds`).
     """
     words, places, rows = distinct_words(column)
-    symbol, ends = symbols_of(words, stems)
+    symbol, ends = symbols_of(words, stems, veiled)
     read = symbol[places]
+    form = np.asarray(_plain(words).dictionary_encode().indices)
     out = np.zeros((len(column), FEATURES))
-    plain = _plain(words).dictionary_encode()
-    form, hidden = np.asarray(plain.indices), _start_with(plain.dictionary, veiled)
-    for row in distinct(np.searchsorted(rows, np.flatnonzero(hidden[form[places]]), side="right") - 1):
-        own = distinct(form[places[rows[row]:rows[row + 1]]])
-        odds = hidden[own].sum() * np.log(VEILED_SHARE / CHANCE_SHARE) - len(own) * (VEILED_SHARE - CHANCE_SHARE)
-        out[row, -1] = np.clip(odds, 0, MOST_VEILED)
-    hits = np.flatnonzero((read == INSULT) | (read == THREAT))
+    hits = np.flatnonzero((read == INSULT) | (read == THREAT) | (read == VEILED))
     for row in distinct(np.searchsorted(rows, hits, side="right") - 1):
         own = slice(rows[row], rows[row + 1])
-        clause: list[int] = []
-        for s, end in zip(read[own].tolist(), ends[places[own]].tolist()):
-            clause.append(s)
-            if end:
-                clause.append(CLAUSE_END)
-        out[row, :-1] = np.log1p(match_clauses(clause))
+        matches, written = read_clauses(read[own].tolist(), ends[places[own]].tolist())
+        out[row, :-1] = np.log1p(matches)
+        out[row, -1] = veiled_odds(written, form[places[own]].tolist())
     return out
 
 

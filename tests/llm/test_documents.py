@@ -90,6 +90,17 @@ def test_insults_that_clean_texts_also_hold_count_by_their_forms():
     assert model.veiled and all((s >= 0.3) == (i % 4 == 0) for i, s in enumerate(scores, 200))
 
 
+def test_veiled_insults_are_read_in_context_and_each_time():
+    def odds(text):
+        return toxicity.clause_features(toxicity.pa.array([text]), toxicity.INSULTS, ["velmar"])[0, -1]
+
+    # Made-up stem of a veiled insult.
+    plain = odds("What a velmaris that was.")
+    assert odds("You are a velmaris indeed.") > plain > odds("That is not a velmaris.") > 0
+    assert odds('He wrote "a velmaris" there.') < plain < odds("What a velmaris. That velmaris was.")
+    assert odds("What a day that was.") == 0
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     items = [(i, " ".join(f"{w}{i % 7}x{k}" for k, w in enumerate(prose(i, 32).split()))) for i in range(40)]
     items += [(90, None), (91, ""), (92, "Who built it? Ada of Lund did.")]
