@@ -177,15 +177,14 @@ def learn_stems(toxic: Sequence[str], clean: Sequence[str], support: int = 3, pu
 
     An insult marks a text by one word, a veiled insult by two distinct words with its
     stem. The stem explaining most of the texts left is taken first. It must mark
-    ``support`` more toxic texts (one in 200 of them, if that is more) than ``purity``
-    times the clean ones. Of stems that explain the same texts the longest is taken.
+    ``support`` more toxic texts than ``purity`` times the clean ones, however many
+    texts there are. Of stems that explain the same texts the longest is taken.
     """
     def marks(text: str) -> set[tuple[bool, str]]:
         words = set(re.findall(r"[^\W\d_]+", text.lower()))
         forms = Counter(w[:k] for w in words for k in range(4, 12) if len(w) >= k)
         return {(True, stem) for stem in forms} | {(False, stem) for stem, n in forms.items() if n > 1}
 
-    support = max(support, len(toxic) // 200)
     marked = [marks(text) for text in toxic]
     candidates = {mark for mark, n in Counter(m for own in marked for m in own).items() if n >= support}
     clean_texts: Counter[tuple[bool, str]] = Counter()

@@ -101,6 +101,13 @@ def test_veiled_insults_are_read_in_context_and_each_time():
     assert odds("What a day that was.") == 0
 
 
+def test_rare_insults_are_learned_from_many_texts_too():
+    # Made-up insults: one in nearly all texts, one in four of them.
+    toxic = [prose(i, 16) + (" grobnik." if i % 300 == 0 else " velmaris.") for i in range(1200)]
+    stems, _ = toxicity.learn_stems(toxic, [prose(i, 16) for i in range(1200, 1300)])
+    assert {"grobnik", "velmaris"} <= set(stems)
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     items = [(i, " ".join(f"{w}{i % 7}x{k}" for k, w in enumerate(prose(i, 32).split()))) for i in range(40)]
     items += [(90, None), (91, ""), (92, "Who built it? Ada of Lund did.")]
