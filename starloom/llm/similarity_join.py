@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -123,6 +123,17 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return shingles(*word_hashes(texts), width)
 
 
+def _class_of(text: Column, width: int) -> Column:
+    """The class of each text; NULL for a text without words."""
+    def named(texts: pa.Array) -> pa.Array:
+        names = []
+        for a, b in slices(texts):
+            names += [set_hash(own) if len(own) else None for own in _shingle_sets(texts[a:b], width)]
+        return pa.array(names, pa.int64())
+
+    return F.arrow_udf(named, "long")(text.cast("string"))
+
+
 def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest linked ``doc_id``) of every document.
 
@@ -132,6 +143,17 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     component is itself. Repeated rows are returned as often as they occur. Columns
     other than ``doc_id`` and ``text`` are not read.
     """
+    members, classes, linked = _linked_classes(docs, width, percent)
+    linked = classes.join(linked, "class")
+    lowest = linked.groupBy("linked").agg(F.min("doc_id").alias("lowest"))
+    named = (classes.join(linked.join(lowest, "linked").select("class", "lowest"), "class", "left")
+             .select("class", F.coalesce("lowest", "doc_id").alias("component_id")))
+    return members.join(named, "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _linked_classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's ``class``, the classes with their smallest ``doc_id``, and what each ``linked`` one belongs to."""
     spark = docs.sparkSession
     root = run_folder(spark, "similarity")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -191,12 +213,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     links = stored(_search(texts.join(families, "class"), width, percent), "links")
 
     linked = connected_components(links, "links").withColumnsRenamed({"id": "class", "component": "linked"})
-    linked = classes.join(linked, "class")
-    lowest = linked.groupBy("linked").agg(F.min("doc_id").alias("lowest"))
-    named = (classes.join(linked.join(lowest, "linked").select("class", "lowest"), "class", "left")
-             .select("class", F.coalesce("lowest", "doc_id").alias("component_id")))
-    return members.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members, classes, linked
 
 
 def _search(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -224,7 +241,29 @@ def _search(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every component, with its own columns."""
-    first = (similarity_classes(docs, width, percent).where("doc_id <=> component_id")
-             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    """One row of every component, with its own columns: a document with the smallest id.
+
+    Rows with the same id and the same shingles are one document. A text without words
+    is linked with nothing: it stays, once for each id, and always without an id.
+    """
+    members, classes, linked = _linked_classes(docs, width, percent)
+    best = F.min(F.struct(F.isnull("doc_id").alias("lost"), "doc_id", "class")).alias("best")
+    chosen = (classes.join(linked, "class", "left").groupBy(F.coalesce("linked", "class")).agg(best)
+              .select("best.doc_id", "best.class"))
+    ids = (members.selectExpr("doc_id", "1 AS times", "class IS NULL AS kept")
+           .union(chosen.selectExpr("doc_id", "0", "true")).where("doc_id IS NOT NULL")
+           .groupBy("doc_id").agg(F.sum("times").alias("times"), F.max("kept").alias("kept")).where("kept"))
+
+    def with_ids(found: DataFrame) -> DataFrame:
+        found = found.select(F.col("doc_id").alias("kept_id"))
+        return docs.join(found, docs["doc_id"].cast("long") == found["kept_id"], "left_semi")
+
+    # An id tells a row only if it occurs once; other rows are told by their class too.
+    unclear = with_ids(ids.where("times > 1")).union(docs.where("doc_id IS NULL")).select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _class_of(F.col("text"), width).alias("class"))
+    nameless = F.col("doc_id").isNull() & F.col("class").isNull()
+    single = unclear.where(~nameless).dropDuplicates(["doc_id", "class"]).alias("single")
+    same = F.expr("single.class = chosen.class AND single.doc_id <=> chosen.doc_id")
+    told = single.where("class IS NOT NULL").join(chosen.alias("chosen"), same, "left_semi")
+    rest = told.union(single.where("class IS NULL")).union(unclear.where(nameless))
+    return with_ids(ids.where("times = 1")).union(rest.select("row.*"))

@@ -152,6 +152,18 @@ def test_similar_sets_meet_in_a_short_list(spark, percent):
     assert len(similar) > 20 and all(met[a] & met[b] for a, b in similar)
 
 
+def test_one_row_of_each_component_is_kept(spark, odd_docs):
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (3, c), (None, c), (None, d), (None, d), (None, prose(24, 80)),
+            (5, ""), (5, ""), (6, None), (None, " "), (None, None), (7, prose(25, 80)), (8, prose(25, 80) + " more")]
+    docs = spark.createDataFrame([(i, text, "x", "y") for i, text in rows], odd_docs.schema)
+    kept = keep_one_of_each(docs)
+    want = [(1, a), (3, b), (3, c), (None, d), (None, prose(24, 80)), (5, ""), (6, None), (None, " "), (None, None),
+            (7, prose(25, 80))]
+    assert kept.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(want)
+
+
 def _components(ids, links):
     group = {i: {i} for i in ids}
     for a, b in links:
