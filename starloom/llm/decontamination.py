@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.text import distinct, distinct_words, slices
@@ -164,6 +166,8 @@ class ItemIndex:
 
 def _leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: float) -> list[tuple]:
     """(row, item_id, score, question overlap, answer overlap) of verified hits, the best of each pair."""
+    if not len(index.terms):
+        return []
     words, places, rows = distinct_words(texts)
     plain = _plain(words)
     real = np.asarray(pc.not_equal(plain, ""))[places]  # signs standing alone are not words
@@ -198,6 +202,17 @@ def _leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: float)
     return [(doc, index.item_ids[item], *found) for (doc, item), found in sorted(best.items())]
 
 
+def _indexes(items: DataFrame, at_once: int) -> list[Broadcast[ItemIndex]]:
+    """Broadcast indexes of all items that have words, with about ``at_once`` items each."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    passes = max(-(-items.count() // at_once), 1)
+    out = []
+    for block in range(passes):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == block).orderBy("item_id").collect()
+        out.append(items.sparkSession.sparkContext.broadcast(ItemIndex([r.item_id for r in own], [r.text for r in own])))
+    return out
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP,
                items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Test items found in training documents: one row per ``doc_id`` and ``item_id``.
@@ -208,19 +223,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     often as they occur. More than ``items_at_once`` items are searched in blocks,
     each with its own word statistics.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    passes = max(-(-items.count() // items_at_once), 1)
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == block).orderBy("item_id").collect()
-        shared = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in own], [r.text for r in own]))
 
+    def search(shared: Broadcast[ItemIndex]) -> DataFrame:
         def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for a, b in slices(batch["text"]):
-                    found = _leaks(batch["text"][a:b], shared.value, threshold, overlap) if len(shared.value.terms) else []
+                    found = _leaks(batch["text"][a:b], shared.value, threshold, overlap)
                     doc, item, score, question, answer = zip(*found) if found else ((),) * 5
                     yield pa.RecordBatch.from_arrays([
                         batch["doc_id"][a:b].take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()),
@@ -230,12 +239,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
         return docs.mapInArrow(matched, "doc_id long, item_id long, score double, question_overlap double, "
                                         "answer_overlap double")
 
-    found = search(0)
-    for block in range(1, passes):
-        found = found.union(search(block))
-    return found
+    return reduce(DataFrame.union, map(search, _indexes(items, items_at_once)))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no test item was found, with their own columns."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    def without(shared: Broadcast[ItemIndex]) -> Column:
+        def clean(texts: pa.Array) -> pa.Array:
+            out = np.ones(len(texts), bool)
+            for a, b in slices(texts):
+                for row, *_ in _leaks(texts[a:b], shared.value, THRESHOLD, OVERLAP):
+                    out[a + row] = False
+            return pa.array(out)
+
+        return F.arrow_udf(clean, "boolean")(F.col("text").cast("string"))
+
+    for shared in _indexes(items, ITEMS_AT_ONCE):
+        docs = docs.where(without(shared))
+    return docs

@@ -119,7 +119,10 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     for at_once in (1000, 15):
         found = decontamination.find_leaks(docs, table, items_at_once=at_once).collect()
         assert {(r.doc_id, r.item_id) for r in found} == {(100, 3), (102, 92)}
-    assert decontamination.drop_leaks(docs, table).columns == docs.columns
+    nameless = docs.union(spark.createDataFrame([(None, "Who built it? Ada of Lund did.", "", "")], odd_docs.schema))
+    left = decontamination.drop_leaks(nameless, table)
+    assert left.columns == docs.columns and left.count() == docs.count() - 2
+    assert left.where("text LIKE 'Who built%'").count() == 0
     assert decontamination.find_leaks(no_docs, table).count() == decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
