@@ -1,4 +1,4 @@
-"""Cleans a corpus for training, stage by stage, and encodes what is left.
+"""Cleans a corpus for training, stage by stage, and encodes and decodes what is left.
 
 ``STAGES`` names each stage with its function of (spark, documents, source folder).
 Every stage's documents are stored before the next one reads them. All stages but
@@ -36,8 +36,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document left."""
-    return encoding.encode_documents(docs)
+    """Token ids of every document left, and the text they decode to."""
+    return encoding.encode_documents(docs, decode=True)
 
 
 STAGES = [

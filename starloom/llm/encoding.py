@@ -25,6 +25,7 @@ from starloom.llm.word_bpe import WordEncoder, packed, read_tokenizer, spread, w
 
 LEXICON_WORDS = 65_536
 _SLICE_BYTES = 16 << 20
+_DECODED_BYTES = 4 << 20  # decoding holds the text of every token at once
 
 
 def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
@@ -89,7 +90,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, lexicon_word
         lexicon, encoder = Lexicon(SparkFiles.get(name)), worker_encoder(shared.value)
         texts = pa.array(encoder.token_texts(), pa.large_string()) if decode else None
         for batch in batches:
-            for a, b in slices(batch["text"], _SLICE_BYTES):
+            for a, b in slices(batch["text"], _DECODED_BYTES if decode else _SLICE_BYTES):
                 ids, rows = encode_column(batch["text"][a:b], lexicon, encoder)
                 packed_ids = pa.Array.from_buffers(pa.binary(), b - a, [
                     None, pa.py_buffer((rows * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4").tobytes())])

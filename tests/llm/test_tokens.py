@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import rans
 from starloom.llm.encoding import decode_documents, encode_documents
 from starloom.llm.lexicon import Lexicon, compile_lexicon
@@ -71,6 +72,12 @@ def test_encoding_equals_the_library(spark, odd_docs, no_docs, tokenizer, lexico
     assert encode_documents(no_docs).count() == 0
 
 
+def test_prepared_corpus_is_decoded_again(spark, odd_docs):
+    rows = corpus_pipeline.encode(spark, odd_docs, "")
+    want = decode_documents(rows).collect()
+    assert sorted((str(r.doc_id), r.decoded) for r in rows.collect()) == sorted((str(r.doc_id), r.text) for r in want)
+
+
 def test_unigram_counts_match_all_segmentations(odd_docs, no_docs):
     pieces = {WORD_START: -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, WORD_START + "ab": -4.0, "ba": -4.4, "abab": -7.0}
     counter = UnigramCounter(pieces)
