@@ -7,6 +7,7 @@ look the distinct words of many texts up together and merge only unseen words.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm.lexicon import Lexicon, compile_lexicon
 from starloom.llm.text import distinct_words, slices
 from starloom.llm.word_bpe import WordEncoder, packed, read_tokenizer, spread, worker_encoder
+from starloom.session import run_folder
 
 LEXICON_WORDS = 65_536
 _SLICE_BYTES = 16 << 20
@@ -29,7 +31,12 @@ _DECODED_BYTES = 4 << 20  # decoding holds the text of every token at once
 
 
 def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` most frequent words of all documents; equal counts in word order."""
+    """At most ``count`` of the most frequent words of all documents; equally frequent ones in word order.
+
+    Word counts are stored and put into classes, sixteen for each doubling; only words of the highest
+    classes that hold no more than ``count`` words together are sent to the driver. Words that occur
+    once are left out.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], _SLICE_BYTES):
@@ -37,9 +44,20 @@ def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
                 times = np.bincount(places, minlength=len(words))
                 yield pa.RecordBatch.from_pydict({"word": words.cast(pa.string()), "times": pa.array(times)})
 
+    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "word-counts")
     words = docs.select("text").mapInArrow(counted, "word string, times long").where("times > 0")
-    top = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(count)
-    return [row.word for row in top.select("word").collect()]
+    words.groupBy("word").agg(F.sum("times").alias("times")).where("times > 1").write.parquet(path)
+    stored = spark.read.schema("word string, times long").parquet(path)
+    size = F.floor(F.log2("times") * 16)
+    least, held = math.inf, 0
+    for row in sorted(stored.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > count:
+            break
+        least = row.size
+    if least == math.inf:
+        return []
+    return [row.word for row in sorted(stored.where(size >= least).collect(), key=lambda r: (-r.times, r.word))]
 
 
 def share_lexicon(docs: DataFrame, tokenizer: str, count: int = LEXICON_WORDS) -> str:

@@ -1,9 +1,9 @@
 """Runnable jobs of this package: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
-``conversations`` (conv_id, turn, role, text) as ``<name>.parquet``. Tokenizer files
-are read from the folder in ``TOKENIZER_DIR``.
+toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text),
+``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding,
+label) as ``<name>.parquet``. Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from starloom.llm.chat import format_conversations, summarize_conversations
 from starloom.llm.decontamination import find_leaks
 from starloom.llm.encoding import encode_documents
 from starloom.llm.quality_rules import verdicts
+from starloom.llm.secret_scan import scan_secrets
 from starloom.llm.similarity_join import similarity_classes
 from starloom.llm.token_archive import read_archive, write_archive
 from starloom.llm.token_counts import count_tokens
+from starloom.llm.vector_codes import encode_vectors, errors_by_label
 from starloom.session import run_folder
 
 
@@ -96,3 +98,21 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     encoded = encode_documents(read_table(spark, source_dir, "documents"), decode=True)
     return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256",
                               "sha2(decoded, 256) AS decoded_sha256")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code of every usable vector, its error and its label's error, with a digest of the codebooks."""
+    codes = encode_vectors(read_table(spark, source_dir, "embeddings"))
+    return errors_by_label(codes.rows).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codes.codebooks.digest()).alias("codebooks_sha256"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: counts of fixed forms, a digest of their places, and all spans as text."""
+    def told(kept: str) -> str:
+        return (f"array_join(transform(filter(spans, s -> {kept}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS BIGINT) AS n_{k}" for k in ("assign", "access", "hex")]
+    return scan_secrets(read_table(spark, source_dir, "documents")).selectExpr(
+        "doc_id", *counts, f"sha2({told("s.kind <> 'guess'")}, 256) AS base_sha256", f"{told('true')} AS spans")

@@ -3,7 +3,7 @@
 The tokenizer drops white space and never merges across it, so a text's ids are
 the ids of its space-separated pieces, one after another. Pieces repeat far more
 often than texts do: each worker encodes the distinct pieces of many texts at
-once, keeps the ids of the pretokens it has met, within a fixed number of entries,
+once, keeps the ids of the pretokens it has met, within a fixed number of bytes,
 and asks the tokenizers library only for new ones.
 """
 
@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 from starloom.llm.text import distinct_words
 
 FILE = "word_bpe_49k.json"
-CACHE_ENTRIES = 700_000
+CACHE_BYTES = 32 << 20
+_ENTRY_BYTES = 200  # of a cached pretoken besides its text and ids
 
 _PLAIN = re.compile("[\x21-\x7eÀ-ÖØ-öø-ÿ]+")  # characters whose normal form is their lower case
 _PRETOKEN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
@@ -45,18 +46,19 @@ def read_tokenizer(path: str | None = None) -> str:
 class WordEncoder:
     """Ids of texts, exactly as the tokenizers library gives them."""
 
-    def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
-        self._limit = cache_entries
+        self._limit, self._held = cache_bytes, 0
         self._pretokens: dict[str, bytes] = {}
 
     def _merge(self, pretoken: str) -> bytes:
         shown = pretoken if pretoken.isascii() else pretoken.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         ids = array("I", [t.id for t in self._model.tokenize(shown)]).tobytes()
         self._pretokens[pretoken] = ids
+        self._held += len(pretoken) + len(ids) + _ENTRY_BYTES
         return ids
 
     def encode_piece(self, piece: str) -> bytes:
@@ -75,8 +77,9 @@ class WordEncoder:
 
     def trim(self) -> None:
         """Keep the cache within its limit."""
-        if len(self._pretokens) > self._limit:
+        if self._held > self._limit:
             self._pretokens.clear()
+            self._held = 0
 
     def token_texts(self) -> list[str]:
         """The text of every id, special tokens included."""
