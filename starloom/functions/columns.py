@@ -202,13 +202,3 @@ def instant(micros: int) -> Column:
     Parquet scan as pushed filters.
     """
     return F.timestamp_micros(F.lit(int(micros)))
-
-
-def null_safe_row_hash(*cols: ColumnOrName) -> Column:
-    """A 64-bit fingerprint of a whole row where NULL equals NULL.
-
-    Used to count distinct row versions without shuffling full rows twice.
-    """
-    tagged = [F.when(_col(c).isNull(), F.lit("\x00N")).otherwise(F.concat(F.lit("\x01"), _col(c).cast("string")))
-              for c in cols]
-    return F.xxhash64(F.concat_ws(KEY_SEPARATOR, *tagged))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import columns as C
+from starloom.operators.growing import GrowingWarehouse
 from starloom.operators.incremental import FileManifest, cutoffs
 from starloom.operators.pipeline import folder_star_rollup, ingest_new_files
+from starloom.plans.budget import budget_attainment
 from starloom.session import run_folder
 from starloom.sources import ingest, landing
 from starloom.sources.tables import SourceFolder
@@ -125,8 +127,8 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
         t = warehouses[r.folder].read("raw", r.table_name)
         parts.append(t.limit(3).select(F.lit(r.folder).alias("folder"), F.lit(r.table_name).alias("table_name"),
                                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in t.columns])).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "folder string, table_name string, row string")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -178,3 +180,21 @@ def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take all drop folders into one warehouse in order of arrival, in two runs; returns quarterly
+    sales by category and country."""
+    files, root = landing_table(spark, source_dir), run_folder(spark, "warehouse_incremental_load")
+    warehouse = GrowingWarehouse(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
+    arrivals = landing.discover(files).groupBy("folder").agg(F.max("modificationTime").alias("at")).orderBy("at", "folder")
+    folders = [r.folder for r in arrivals.collect()]
+    first = landing.with_location(files).where(F.col("folder").isin(*folders[:len(folders) // 2]))
+    warehouse.load(first.select(*files.columns))
+    warehouse.load(files)
+    return warehouse.quarterly_sales()
+
+
+def budget_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales of each territory against the budget of the same drop folder."""
+    return budget_attainment(_parsed(spark, source_dir, "budget_vs_actual"))

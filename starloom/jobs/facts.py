@@ -1,10 +1,11 @@
-"""Jobs over the sales fact alone (no dimension joins)."""
+"""Jobs over the sales fact with few or no dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import analytics, models
+from starloom.plans import analytics, baskets, forecast, models, restatement
+from starloom.plans.star import build_star
 from starloom.sources.tables import SourceFolder
 
 CUSTOMER_SALES_SUMMARY_SQL = """
@@ -75,3 +76,20 @@ def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by first-purchase quarter, and the share still buying in each later year."""
     return analytics.cohort_retention(fact_sales_table(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products with a common order, and how much more often than chance they share one."""
+    return baskets.bought_together(fact_sales_table(spark, source_dir))
+
+
+def quarter_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late and corrected order lines changed each quarter's sales after it closed."""
+    return restatement.quarter_restatement(SourceFolder(spark, source_dir).table("order_lines"))
+
+
+def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of each product category in the next three months, tested on the last three known ones."""
+    star = build_star(spark, source_dir, with_dims=("product",))
+    facts = star.fact.select("DateKey", "ProductKey", "SalesAmount")
+    return forecast.category_forecast(star.join(facts, product=star.dim("product", "ProductCategoryName")))

@@ -19,24 +19,14 @@ from starloom.operators.incremental import FileManifest
 from starloom.plans import models, olap
 from starloom.plans.star import Star
 from starloom.sources import ingest, landing
-
-# Raw CSV table names (case-insensitive) the silver models read, by model input.
-RAW_CSV_TABLES = {
-    "customer_master": "customers",
-    "product_master": "products",
-    "product_subcategories": "product_subcategories",
-    "product_categories": "product_categories",
-    "territories": "territories",
-    "calendar_days": "calendar",
-}
-SALES_TABLE_PREFIX = "sales_"
-
+from starloom.sources.across import RAW_CSV_TABLES, SALES_TABLE_PREFIX
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, manifest: FileManifest,
                      warehouses: dict[str, wh.Warehouse], stage_path: str, commit: bool = True) -> DataFrame:
     """Load the discovered files not yet in the manifest; returns this run's report.
 
-    Each reported row carries ``load_run``. With ``commit=False`` the tables are
+    Table names are compared with those of all discovered files, so that a new file never takes
+    the place of another file's table. Each reported row carries ``load_run``. With ``commit=False`` the tables are
     written but the files are not recorded, as when a run stops before its
     commit; the next run loads them again (replacing the same tables).
     """
@@ -44,6 +34,8 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, manifest: FileManife
     discovered = landing.discover(files)
     new = manifest.unseen(discovered)
     drop = ingest.parse_drop(new.select(*files.columns), stage_path=stage_path)
+    clashes = landing.route_tables(discovered).select("folder", "file_name", "clash")
+    drop.files = drop.files.drop("clash").join(clashes, ["folder", "file_name"])
     report = ingest.load_tables(spark, drop, warehouses).withColumn("load_run", F.lit(run))
     if commit:
         manifest.record(new, run)

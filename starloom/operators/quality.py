@@ -42,11 +42,6 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
             .where(F.col("count") > 1))
 
 
-def not_null_violations(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def run_data_tests(models: Mapping[str, DataFrame], tests: Sequence[tuple[str, str, str]] = DEFAULT_TESTS
                    ) -> DataFrame:
     """One row per test with ``status`` ('pass'/'fail') and the failing-record count."""

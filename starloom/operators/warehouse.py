@@ -1,11 +1,15 @@
 """Warehouse storage: layered namespaces of Parquet tables.
 
 A :class:`Warehouse` owns a root folder. Each layer (``raw``, ``silver``,
-``gold``, ...) is a catalog namespace whose tables live at
-``<root>/<layer>/<table>``. Writes replace a table, optionally clustered by key
-columns (range-partitioned, then sorted within partitions) so Parquet min/max
+``gold``, ...) is a catalog namespace. Writes replace a table, optionally clustered
+by key columns (range-partitioned, then sorted within partitions) so Parquet min/max
 statistics let later filters skip row groups. Row counts are captured with
 ``DataFrame.observe`` during the write instead of a second scan.
+
+A table has two folders, ``<root>/<layer>/<table>/a`` and ``b``. New rows go to the one
+that is not in use; then a single entry in the warehouse's commit log switches one or
+more tables to their new rows. A write that fails, or whose rows are computed from the table
+itself, therefore never harms the old rows, and these stay until the write after.
 """
 
 from __future__ import annotations
@@ -16,14 +20,16 @@ import uuid
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.commits import CommitLog
 from starloom.plans import models, olap
 from starloom.plans.star import Star
-from starloom.session import is_stored, run_folder
+from starloom.session import run_folder
 
 # Storage order (clustering keys) of each silver table.
 SILVER_ORDER = {
@@ -49,6 +55,17 @@ def _table_name(name: str) -> str:
     return plain if plain == name.lower() else f"{plain}_{zlib.crc32(name.lower().encode()):08x}"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """New rows of a table that no reader sees yet."""
+
+    layer: str
+    name: str
+    path: str
+    rows: int
+    in_catalog: bool = True
+
+
 class Warehouse:
     """Layered Parquet tables under ``root``, registered in the Spark catalog.
 
@@ -60,6 +77,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.log = CommitLog(spark, f"{self.root}/_commits")
+        self._registered: dict[tuple[str, str], str] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -70,8 +89,17 @@ class Warehouse:
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}".lower()
 
+    def _current(self, layer: str) -> dict[str, str]:
+        """Folder in use of every stored table of a layer."""
+        found: dict[str, str] = {}
+        for entry in self.log.entries():
+            found |= entry.get("tables", {}).get(layer, {})
+        return found
+
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{_table_name(name)}"
+        """Where the table's present rows are; a table never written is looked for in its first folder."""
+        table = _table_name(name)
+        return f"{self.root}/{layer}/{table}/{self._current(layer).get(table, 'a')}"
 
     def ensure_namespace(self, layer: str) -> str:
         ns = self.namespace(layer)
@@ -79,9 +107,21 @@ class Warehouse:
         return ns
 
     def write(self, df: DataFrame, layer: str, name: str, order_by: Sequence[str] = (),
-              partition_by: Sequence[str] = (), register: bool = True) -> int:
-        """Replace table ``layer.name`` with ``df``; returns the rows written."""
-        ns = self.ensure_namespace(layer)
+              partition_by: Sequence[str] = ()) -> int:
+        """Replace table ``layer.name`` with ``df``; returns the rows written. A failure leaves the old rows."""
+        staged = self.stage(df, layer, name, order_by, partition_by)
+        self.publish([staged])
+        return staged.rows
+
+    def stage(self, df: DataFrame, layer: str, name: str, order_by: Sequence[str] = (),
+              partition_by: Sequence[str] = ()) -> Staged:
+        """Write the rows that are to replace table ``layer.name``, without showing them yet."""
+        self.ensure_namespace(layer)
+        table = _table_name(name)
+        used = self._current(layer).get(table)
+        if used and not partition_by:
+            # A session that stopped between its commit and the catalog may have left the catalog behind.
+            self._register(layer, table, f"{self.root}/{layer}/{table}/{used}")
         if order_by:
             df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by]).sortWithinPartitions(*order_by)
         obs = Observation(f"write_{layer}_{name}_{uuid.uuid4().hex[:8]}")
@@ -89,19 +129,34 @@ class Warehouse:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        path = self.path(layer, name)
+        path = f"{self.root}/{layer}/{table}/{'b' if used == 'a' else 'a'}"
         writer.parquet(path)
-        if register and not partition_by:
-            table = f"`{ns}`.`{_table_name(name)}`"
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {_quoted(path)}")
-        return int(obs.get["rows"])
+        return Staged(layer, table, path, int(obs.get["rows"]), not partition_by)
+
+    def publish(self, staged: Sequence[Staged], **notes: object) -> None:
+        """Switch all ``staged`` tables to their new rows at once; ``notes`` are kept with the commit."""
+        tables: dict[str, dict[str, str]] = {}
+        for s in staged:
+            tables.setdefault(s.layer, {})[s.name] = s.path.rsplit("/", 1)[1]
+        self.log.append({"tables": tables, **notes})
+        for s in staged:
+            if s.in_catalog:
+                self._register(s.layer, s.name, s.path)
+
+    def _register(self, layer: str, table: str, path: str) -> None:
+        """Let the catalog's table read the rows at ``path``."""
+        if self._registered.get((layer, table)) != path:
+            name = f"`{self.namespace(layer)}`.`{table}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quoted(path)}")
+            self._registered[layer, table] = path
 
     def write_many(self, tables: Sequence[tuple[str, str, Callable[[], DataFrame], Sequence[str]]],
                    parallel: int = 4) -> dict[str, int]:
-        """Write several ``(layer, name, build, order_by)`` tables; see :func:`write_concurrently`."""
-        counts = write_concurrently([(self, *t) for t in tables], parallel)
-        return {t[1]: n for t, n in zip(tables, counts)}
+        """Replace several ``(layer, name, build, order_by)`` tables together, or none if one fails."""
+        staged = stage_concurrently([(self, *t) for t in tables], parallel)
+        self.publish(staged)
+        return {t[1]: s.rows for t, s in zip(tables, staged)}
 
     def create_view(self, layer: str, name: str, select_sql: str) -> DataFrame:
         """Publish ``select_sql`` as view ``layer.name`` and return it.
@@ -123,7 +178,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return is_stored(self.spark, self.path(layer, name))
+        return _table_name(name) in self._current(layer)
 
     def tables(self, layer: str) -> list[str]:
         ns = self.namespace(layer)
@@ -132,33 +187,43 @@ class Warehouse:
         return sorted(t.name for t in self.spark.catalog.listTables(ns))
 
     def row_counts(self, layer: str) -> DataFrame:
-        """One row per table of ``layer`` with its row count (one aggregate per table)."""
-        parts = [self.read(layer, t).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(t).alias("table_name"), "rows") for t in self.tables(layer)]
-        if not parts:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """One row per table of ``layer`` with its row count."""
+        return count_stored({(t,): self.path(layer, t) for t in self.tables(layer)}, self.spark, ("table_name",))
 
     def report(self, counts: Mapping[str, int]) -> DataFrame:
         return self.spark.createDataFrame([(k, int(v)) for k, v in counts.items()], REPORT_SCHEMA)
 
 
-def write_concurrently(tables: Sequence[tuple[Warehouse, str, str, Callable[[], DataFrame], Sequence[str]]],
-                       parallel: int = 4, keep_going: bool = False) -> list[int | Exception]:
-    """Write independent tables as concurrent Spark jobs; returns rows written, in order.
+def count_stored(paths: Mapping[tuple[str, ...], str], spark: SparkSession, labels: Sequence[str]) -> DataFrame:
+    """Rows of stored tables, one row each: the parts of its name, under ``labels``, and ``rows``.
+
+    All tables are counted by one scan, which reads only the file footers.
+    """
+    schema = ", ".join(f"{c} string" for c in labels)
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, rows long")
+    # A table's folder is told by its last parts: warehouse, layer, table and the folder in use.
+    names = spark.createDataFrame([(*name, "/".join(path.split("/")[-4:])) for name, path in paths.items()],
+                                  f"{schema}, __folder string")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+    counted = (spark.read.schema("__none int").parquet(*paths.values()).select(folder.alias("__folder"))
+               .groupBy("__folder").agg(F.count(F.lit(1)).alias("rows")))
+    return names.join(counted, "__folder", "left").select(*labels, F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def stage_concurrently(tables: Sequence[tuple[Warehouse, str, str, Callable[[], DataFrame], Sequence[str]]],
+                       parallel: int = 4, keep_going: bool = False) -> list[Staged | Exception]:
+    """Write the new rows of independent tables as concurrent Spark jobs; returns them in order.
 
     Each entry is ``(warehouse, layer, name, build, order_by)``. Small tables
     then share the cluster instead of waiting for each other; the first
     failure is raised after the others finish. With ``keep_going`` a table's
-    failure is returned in its place instead.
+    failure is returned in its place instead. Nothing is published.
     """
     for wh, layer, *_ in tables:
         wh.ensure_namespace(layer)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(lambda w=wh, l=layer, n=name, b=build, o=order_by: w.write(b(), l, n, o))
+        futures = [pool.submit(lambda w=wh, l=layer, n=name, b=build, o=order_by: w.stage(b(), l, n, o))
                    for wh, layer, name, build, order_by in tables]
         if keep_going:
             return [f.exception() or f.result() for f in futures]

@@ -235,7 +235,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     years = sorted(r.year for r in yearly.select("year").distinct().collect())
     active = [F.struct(F.lit(y).alias("order_year"), F.count_if(F.array_contains("years", y)).alias("active_customers"))
               for y in years]
-    counted = cohorts.agg(F.count(F.lit(1)).alias("customers"), F.array(*active).alias("active"))
+    kind = "array<struct<order_year: int, active_customers: bigint>>"  # also when there is no year
+    counted = cohorts.agg(F.count(F.lit(1)).alias("customers"), F.array(*active).cast(kind).alias("active"))
     return (counted.select("cohort_year", "cohort_quarter", "customers", F.inline("active"))
             .where("order_year > cohort_year")
             .select("cohort_year", "cohort_quarter", "order_year", "customers", "active_customers",

@@ -84,14 +84,13 @@ def fact_columns(lines: DataFrame, load_ts=None, extra: Sequence[str] = ()) -> D
     """
     kept = lines.where(F.col("OrderDate").isNotNull() & F.col("ProductKey").isNotNull()
                        & F.col("CustomerKey").isNotNull())
-    # A condition, not only a column: reports that do not use the date must fail on a bad one too.
-    kept = kept.where(C.strict_date("OrderDate").isNotNull())
+    # As a generated row the date is parsed once, and reports that do not use it fail on a bad one too.
+    kept = kept.select("*", F.explode(F.array(C.strict_date("OrderDate"))).alias("__date"))
     qty = F.coalesce(F.col("OrderQuantity"), F.lit(0).cast("bigint"))
     price = F.coalesce(F.col("UnitPrice"), F.lit(0.0))
     cost = F.coalesce(F.col("ProductStandardCost"), F.lit(0.0))
     discount = F.coalesce(F.col("DiscountAmount"), F.lit(0.0))
     m = C.line_measures(qty, price, cost, discount)
-    kept = kept.withColumn("__date", C.strict_date("OrderDate"))
     return kept.select(
         C.surrogate_key(*SALES_KEY_COLUMNS).alias("SalesKey"),
         C.date_key("__date").alias("DateKey"),

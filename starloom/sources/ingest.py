@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.warehouse import Warehouse, write_concurrently
+from starloom.operators.warehouse import Staged, Warehouse, count_stored, stage_concurrently
 from starloom.session import run_folder
 from starloom.sources import csv_text, landing
 
@@ -31,6 +31,9 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("encoding", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+ROWS_SCHEMA = "row_no long, fields array<string>, folder string, file_name string"
+
+
 class TableNameClash(ValueError):
     """Two files of one folder map to the same raw table name."""
 
@@ -73,7 +76,8 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
     record, and read back: the lineage is cut, executor loss never forces a
     re-parse, generators downstream read plain arrays instead of re-running
     the parse expressions, and cells, types and table writes split a large
-    file over many tasks instead of handling it as one row.
+    file over many tasks instead of handling it as one row. The rows of each file
+    lie in a folder of their own, so that its table's write reads nothing else.
     """
     routed = landing.route_tables(landing.discover(files), prefix)
     decoded = landing.with_encoding(routed, fallback_encoding)
@@ -83,11 +87,13 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.drop("rows").write.mode("overwrite").parquet(f"{stage_path}/files")
-        csv_text.record_rows(parsed).write.mode("overwrite").parquet(f"{stage_path}/rows")
+        csv_text.header_names(parsed).write.mode("overwrite").parquet(f"{stage_path}/names")
+        csv_text.record_rows(parsed).write.mode("overwrite").partitionBy("folder", "file_name").parquet(f"{stage_path}/rows")
     finally:
         parsed.unpersist()
-    summary, rows = spark.read.parquet(f"{stage_path}/files"), spark.read.parquet(f"{stage_path}/rows")
-    names = csv_text.header_names(summary)
+    summary = spark.read.parquet(f"{stage_path}/files")
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{stage_path}/rows")
+    names = spark.read.parquet(f"{stage_path}/names")
     cell_values = csv_text.cells(rows, names, null_tokens)
     return ParsedDrop(summary, rows, names, cell_values, csv_text.infer_types(cell_values))
 
@@ -164,16 +170,18 @@ def load_tables(spark: SparkSession, drop: ParsedDrop, warehouses: dict[str, War
         rows_of_file = rows.where((F.col("folder") == r.folder) & (F.col("file_name") == r.file_name))
         writes.append((warehouses[r.folder], layer, r.table_name,
                        lambda f=rows_of_file, c=columns: csv_text_rows(f, c, null_tokens), ()))
-    written = dict(zip([(r.folder, r.file_name) for r in loaded], write_concurrently(writes, parallel, keep_going=True)))
+    written = dict(zip([(r.folder, r.file_name) for r in loaded], stage_concurrently(writes, parallel, keep_going=True)))
+    for folder in {r.folder for r in loaded}:
+        warehouses[folder].publish([s for (f, _), s in written.items() if f == folder and isinstance(s, Staged)])
     report = []
     for r in status:
-        rows = written.get((r.folder, r.file_name), r.rows)
-        if isinstance(rows, Exception) or r.folder in clashing:
-            if isinstance(rows, Exception):
-                _log.error("%s/%s was not loaded: %s", r.folder, r.file_name, rows)
+        table = written.get((r.folder, r.file_name))
+        if isinstance(table, Exception) or r.folder in clashing:
+            if isinstance(table, Exception):
+                _log.error("%s/%s was not loaded: %s", r.folder, r.file_name, table)
             report.append((r.folder, r.file_name, r.table_name, "failed", None, None))
         else:
-            report.append((r.folder, r.file_name, r.table_name, r.status, r.encoding, rows))
+            report.append((r.folder, r.file_name, r.table_name, r.status, r.encoding, table.rows if table else r.rows))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -197,14 +205,8 @@ def folder_warehouses(spark: SparkSession, folders: Sequence[str], root: str) ->
 
 def raw_inventory(spark: SparkSession, warehouses: dict[str, Warehouse], layer: str = "raw") -> DataFrame:
     """Tables of each folder's raw namespace with their row counts."""
-    parts = [wh.row_counts(layer).select(F.lit(folder).alias("folder"), "table_name", "rows")
-             for folder, wh in warehouses.items()]
-    if not parts:
-        return spark.createDataFrame([], "folder string, table_name string, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    paths = {(folder, t): wh.path(layer, t) for folder, wh in warehouses.items() for t in wh.tables(layer)}
+    return count_stored(paths, spark, ("folder", "table_name"))
 
 
 def schema_drift(drop: ParsedDrop) -> DataFrame:

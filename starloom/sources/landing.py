@@ -24,9 +24,11 @@ def read_drop_root(spark: SparkSession, root: str, recursive: bool = True) -> Da
     """Every file below ``root`` as ``(path, modificationTime, length, content)``.
 
     ``path`` is made relative to the parent of ``root`` so it reads
-    ``<root name>/<folder>/<file>``.
+    ``<root name>/<folder>/<file>``. Spark's reader leaves out files without a byte; these are
+    listed by the driver and added.
     """
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root))
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root)
+    df = df.select("path", "modificationTime", "length", "content").unionByName(_blank_files(spark, root, recursive))
     base = root.rstrip("/")
     parent = base.rsplit("/", 1)[0] if "/" in base else ""
     rel = F.regexp_replace(F.col("path"), r"^file:", "")
@@ -34,6 +36,19 @@ def read_drop_root(spark: SparkSession, root: str, recursive: bool = True) -> Da
     return df.select(rel.alias("path"), "modificationTime", "length", "content")
 
 
+def _blank_files(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
+    """Files of zero bytes below ``root``, with the columns of Spark's ``binaryFile`` reader."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found, blank = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(top, recursive), []
+    while found.hasNext():
+        file = found.next()
+        if file.getLen() == 0:
+            blank.append((file.getPath().toString(), file.getModificationTime() * 1000))
+    return spark.createDataFrame(blank, "path string, at long").select(
+        "path", F.timestamp_micros("at").alias("modificationTime"), F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"))
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
