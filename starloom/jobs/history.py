@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from starloom.functions import columns as C
 from starloom.operators import history, incremental
 from starloom.operators.bucketed import BucketedTable
+from starloom.operators.corrections import CorrectedSales
 from starloom.plans import models
+from starloom.plans.star import build_star
 from starloom.session import run_folder
 from starloom.sources.tables import SourceFolder
 
@@ -114,3 +116,13 @@ def fact_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     path = run_folder(spark, "fact_partition_refresh") + "/fact"
     incremental.build_year_partitions(lines.where(F.col("LoadedAt") <= C.instant(since)), path)
     return incremental.refresh_year_partitions(spark, lines, path, since)
+
+
+def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by quarter and category, kept up to date over three runs of arriving and corrected lines."""
+    lines, root = _table(spark, source_dir, "order_lines"), run_folder(spark, "gold_incremental_refresh")
+    gold = CorrectedSales(spark, root, prefix=root.rsplit("/", 1)[-1].replace("-", "_") + "_")
+    dims = build_star(spark, source_dir, with_dims=("date", "product")).dims
+    for cutoff in incremental.cutoffs(lines, "LoadedAt", RUNS) or [0]:
+        gold.run(lines, cutoff, dims)
+    return gold.table()

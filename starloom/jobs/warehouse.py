@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.quality import RAW_TABLES
 from starloom.operators import warehouse as wh
+from starloom.operators.layout import with_blocks
 from starloom.plans import models
 from starloom.sources.tables import REQUIRED_COLUMNS, SourceFolder, assert_sources, source_check
 
@@ -60,3 +61,12 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension, stored in DateKey order."""
     return _stored(spark, source_dir, "dim_date", lambda r: models.dim_date(r["calendar_days"]))
 
+
+
+def fact_multi_key_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact, stored in 64 blocks so that a filter on date, product or customer skips most of them."""
+    w = wh.Warehouse.for_run(spark, "fact_multi_key_layout")
+    fact = with_blocks(models.fact_sales(SourceFolder(spark, source_dir).table("order_lines")))
+    w.write(fact.hint("rebalance", "block"), "silver", "fact_sales", partition_by=("block",))
+    return w.read("silver", "fact_sales").select(
+        "DateKey", "ProductKey", "CustomerKey", "OrderNumber", "OrderLineItem", "SalesAmount", "block")

@@ -17,7 +17,6 @@ CASES = [
     (olap.sales_by_demographics, olap.SALES_BY_DEMOGRAPHICS_SQL, False),
     (olap.discount_impact, olap.DISCOUNT_IMPACT_SQL, False),
     (olap.sales_wide, olap.SALES_WIDE_SQL, False),
-    (olap.country_year_pivot, olap.COUNTRY_YEAR_PIVOT_SQL, True),
     (olap.active_customers_by_quarter, olap.ACTIVE_CUSTOMERS_BY_QUARTER_SQL, False),
     (olap.returns_by_product, olap.RETURNS_BY_PRODUCT_SQL, False),
     (olap.product_margin_ranking, olap.PRODUCT_MARGIN_RANKING_SQL, False),
@@ -86,6 +85,19 @@ def test_slice_dice_and_pivot(spark, sf_mid):
     assert _result(olap.olap_pivot(spark, sf_mid), 1) == _sums(years, ("ProductCategoryName",), "in_2015", "in_2016", "in_2017")
 
 
+def test_country_year_pivot(spark, sf_mid):
+    tables = star_tables(sf_mid)
+    places = {r["TerritoryKey"]: r["Country"] for r in tables["dim_territory"].to_pylist()}
+    known = set(tables["dim_date"]["DateKey"].to_pylist())
+    years = (2015, 2016, 2017, 2018)
+    sales = [{"Country": places[r["TerritoryKey"]], "total": r["SalesAmount"]}
+             | {y: r["SalesAmount"] if r["DateKey"] // 10_000 == y else 0.0 for y in years}
+             for r in tables["fact_sales"].to_pylist() if r["TerritoryKey"] in places and r["DateKey"] in known]
+    got = olap.country_year_pivot(spark, sf_mid)
+    assert _result(got, 1) == _sums(sales, ("Country",), *years, "total")
+    assert [r.Country for r in got.collect()] == sorted({r["Country"] for r in sales})
+
+
 def test_approx_customers_within_bounds(spark, sf_mid):
     exact_sql = """
     SELECT d.Year, d.Quarter, t.Country, COUNT(DISTINCT f.CustomerKey) AS n
