@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import importlib
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+LARGE_FILE = 256 << 20  # from this size on, several tasks parse a CSV file; the tables are the same
 JOB_MODULES = ("olap", "facts", "quality", "warehouse", "history", "streams", "drop")
 
 
@@ -37,10 +40,15 @@ def main(argv: list[str]) -> int:
     command, args = argv[0], argv[1:]
     spark = _spark()
     if command == "ingest":
-        from starloom.sources import ingest, landing
+        from starloom.sources import csv_chunks, ingest, landing
         drop_root, root = args
+        files = landing.read_drop_root(spark, drop_root)
         try:
-            ingest.load_drop_root(spark, landing.read_drop_root(spark, drop_root), root).show(1000, False)
+            if (files.agg(F.max("length")).first()[0] or 0) > LARGE_FILE:
+                drop = csv_chunks.parse_root(spark, drop_root, f"{root}/_staged/{uuid.uuid4().hex}")
+                ingest.load_drop(spark, drop, root).show(1000, False)
+            else:
+                ingest.load_drop_root(spark, files, root).show(1000, False)
         except ingest.NoCsvFiles as empty:
             print(f"FAILED: {empty} in {drop_root}", file=sys.stderr)
             return 1

@@ -14,6 +14,7 @@ from starloom.plans.budget import budget_attainment
 from starloom.session import run_folder
 from starloom.sources import ingest, landing
 from starloom.sources.tables import SourceFolder
+from starloom.sources.text_files import write_text_files
 
 CSV_DISCOVER_SQL = r"""
 SELECT regexp_extract(path, '^([^/]+/[^/]+)/([^/]+)$', 1) AS folder,
@@ -88,10 +89,9 @@ def encoding_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transcode_utf8(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every file as UTF-8 below a fresh output folder; return the texts."""
-    out = run_folder(spark, "transcode_utf8")
-    written = landing.write_transcoded(landing.transcode(landing_table(spark, source_dir)), out + "/files")
-    written.write.mode("overwrite").parquet(out + "/report")
-    return spark.read.parquet(out + "/report")
+    texts = landing.transcode(landing_table(spark, source_dir))
+    write_text_files(texts, run_folder(spark, "transcode_utf8"))
+    return texts
 
 
 def _ingest_all(spark: SparkSession, source_dir: str, name: str):

@@ -43,11 +43,15 @@ class NoCsvFiles(ValueError):
 
 
 def load_drop_root(spark: SparkSession, files: DataFrame, root: str, prefix: str = "Acme_") -> DataFrame:
-    """Load every folder of a drop into its own raw namespace below ``root``; return the report.
+    """Load every folder of a drop into its own raw namespace below ``root``; return the report."""
+    return load_drop(spark, parse_drop(files, prefix, stage_path=f"{root}/_staged"), root)
+
+
+def load_drop(spark: SparkSession, drop: ParsedDrop, root: str) -> DataFrame:
+    """Load every parsed folder into its own raw namespace below ``root``; return the report.
 
     Stops with :class:`NoCsvFiles` when the drop holds no CSV file at all.
     """
-    drop = parse_drop(files, prefix, stage_path=f"{root}/_staged")
     folders = sorted(r.folder for r in drop.files.select("folder").distinct().collect())
     if not folders:
         raise NoCsvFiles("no CSV file to load")
@@ -64,6 +68,17 @@ class ParsedDrop:
     cells: DataFrame       # every data cell
     types: DataFrame       # inferred type per column
 
+    @classmethod
+    def staged(cls, spark: SparkSession, path: str,
+               null_tokens: Sequence[str] = csv_text.DEFAULT_NULL_TOKENS) -> "ParsedDrop":
+        """The parse whose ``files`` and ``rows`` are stored below ``path``."""
+        files = spark.read.parquet(f"{path}/files")
+        csv_text.header_names(files).write.mode("overwrite").parquet(f"{path}/names")
+        names = spark.read.parquet(f"{path}/names")
+        rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{path}/rows")
+        cell_values = csv_text.cells(rows, names, null_tokens)
+        return cls(files, rows, names, cell_values, csv_text.infer_types(cell_values))
+
 
 def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[str] = csv_text.DEFAULT_NULL_TOKENS,
                stage_path: str | None = None, fallback_encoding: str = "ISO-8859-1") -> ParsedDrop:
@@ -87,15 +102,10 @@ def parse_drop(files: DataFrame, prefix: str = "Acme_", null_tokens: Sequence[st
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.drop("rows").write.mode("overwrite").parquet(f"{stage_path}/files")
-        csv_text.header_names(parsed).write.mode("overwrite").parquet(f"{stage_path}/names")
         csv_text.record_rows(parsed).write.mode("overwrite").partitionBy("folder", "file_name").parquet(f"{stage_path}/rows")
     finally:
         parsed.unpersist()
-    summary = spark.read.parquet(f"{stage_path}/files")
-    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{stage_path}/rows")
-    names = spark.read.parquet(f"{stage_path}/names")
-    cell_values = csv_text.cells(rows, names, null_tokens)
-    return ParsedDrop(summary, rows, names, cell_values, csv_text.infer_types(cell_values))
+    return ParsedDrop.staged(spark, stage_path, null_tokens)
 
 
 def file_status(parsed: DataFrame) -> DataFrame:

@@ -143,26 +143,3 @@ def encoding_audit(files: DataFrame) -> DataFrame:
 def transcode(files: DataFrame) -> DataFrame:
     """``path``, ``source_encoding`` and the file's text as UTF-8 (see :func:`with_encoding`)."""
     return with_encoding(files).select("path", F.col("encoding").alias("source_encoding"), "text")
-
-
-def write_transcoded(transcoded: DataFrame, output_root: str) -> DataFrame:
-    """Write each file's text as UTF-8 at ``<output_root>/<path>``; returns the input rows.
-
-    Files are written by the executors holding them (Arrow batches through
-    ``mapInPandas`` and ``pyarrow.fs``), so file contents never pass through
-    the driver.
-    """
-    root = output_root.rstrip("/")
-
-    def write_batches(batches):
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root.replace("file:", ""))
-        for pdf in batches:
-            for path, text in zip(pdf["path"], pdf["text"]):
-                target = f"{base}/{path}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(target) as out:
-                    out.write((text or "").encode("utf-8"))
-            yield pdf
-
-    return transcoded.mapInPandas(write_batches, transcoded.schema)

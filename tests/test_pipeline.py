@@ -9,8 +9,12 @@ import re
 from collections import defaultdict
 
 import duckdb
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starloom.jobs import drop
+from starloom.sources.text_files import write_text_files
 
 
 def _files(sf):
@@ -98,3 +102,15 @@ def test_end_to_end_rollup_by_brute_force(spark, sf_small):
     assert set(got) == {k for k in want}
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-6 * max(1.0, abs(v))
+
+
+def test_failed_write_leaves_no_text_file(spark, tmp_path):
+    texts = spark.createDataFrame([(f"f/{i}.txt", "é" * i if i else None) for i in range(9)], "path string, text string")
+    bad = texts.repartition(4).withColumn("text", F.when(F.col("path") == "f/5.txt", F.raise_error(F.lit("made to fail"))).otherwise(
+        F.col("text")))
+    with pytest.raises(PySparkException):
+        write_text_files(bad, str(tmp_path / "out"))
+    assert not [p for p in (tmp_path / "out").glob("*") if not p.name.startswith("_drafts-")]
+    write_text_files(texts.repartition(4), f"file://{tmp_path}/out")
+    written = {str(p.relative_to(tmp_path / "out")): p.read_bytes().decode() for p in (tmp_path / "out").glob("f/*")}
+    assert written == {f"f/{i}.txt": "é" * i for i in range(9)}
