@@ -1,7 +1,7 @@
 """Chat formatting: conversations as marked-up training text with a loss mask.
 
-A message is a list of typed content parts. A visitor flattens them in order: text
-is escaped so that nothing in it reads as markup, attachments become numbered
+A message is a list of typed content parts. A visitor flattens them in order: neighbouring
+texts are joined and escaped so that nothing in them reads as markup, attachments become numbered
 placeholders with the tokens they expand to. Messages are rendered one by one and
 strung together per conversation while streaming, so a conversation of any length
 never has to fit in memory.
@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ _READ = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 _CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 _ESCAPE = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _UNESCAPE = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
+_PLACEHOLDER = re.compile(r"(<\|(?:image|audio|document):\d+\|>)")
 
 PART = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 _ATTACHMENT = pa.struct([("placeholder", pa.string()), ("ref", pa.string()), ("tokens", pa.int64())])
@@ -81,9 +83,18 @@ class PartVisitor:
         return placeholder
 
 
+def joined_texts(parts: Iterable[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    """The parts, with texts next to each other as one: control strings can lie across their ends."""
+    for is_text, group in groupby(parts, lambda part: part["type"] == "text"):
+        if is_text:
+            yield {"type": "text", "text": "".join(part["text"] or "" for part in group)}
+        else:
+            yield from group
+
+
 def render(role: str | None, parts: list[dict], visitor: PartVisitor) -> tuple[str, int, int]:
     """A message's markup, and where its content starts and ends in it."""
-    body = "".join(map(visitor.visit, parts))
+    body = "".join(map(visitor.visit, joined_texts(parts)))
     before = f"<|turn|>{escape(role or '')}<|text|>"
     return f"{before}{body}<|end|>", len(before), len(before) + len(body)
 
@@ -141,6 +152,19 @@ def read_messages(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in _READ.findall(formatted)]
 
 
+def read_parts(formatted: str) -> list[tuple[str, list[tuple[str, str]]]]:
+    """The role of every message in a chunk and its parts: ``("text", ...)`` or ``("attachment", placeholder)``.
+
+    A text that looks like a placeholder stays text.
+    """
+    messages = []
+    for role, body in _READ.findall(formatted):
+        pieces = _PLACEHOLDER.split(body)  # texts and placeholders by turns
+        parts = [("attachment", piece) if i % 2 else ("text", unescape(piece)) for i, piece in enumerate(pieces)]
+        messages.append((unescape(role), [part for part in parts if part[1]]))
+    return messages
+
+
 def summarize_conversations(chunks: DataFrame) -> DataFrame:
     """Read formatted conversations back: counts and digests of their turns and of the text under the loss mask.
 

@@ -3,13 +3,17 @@
 Test items are indexed by word, with BM25 weights scaled so that an item's own
 text scores 1. Every passage of every training document is a query: the search
 returns all items above a threshold and skips postings whose block maxima cannot
-reach it. A hit counts only if both the item's question and its answer appear.
+reach it. A hit counts only if most words of both the item's question and its answer
+appear in order, so that an item with some changed words is still found.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.text import distinct, distinct_words, slices
 
 THRESHOLD = 0.6  # share of an item's BM25 weight that a passage must hold
-OVERLAP = 0.6  # share of the question's and of the answer's word triples found in the passage
+OVERLAP = 0.6  # share of the question's and of the answer's words found in order in the passage
 ITEMS_AT_ONCE = 20_000  # items in one broadcast index; more are searched in several passes
 LONG_LISTS = 0.25  # most of an item's weight that the long inverted lists may hold
 POSTINGS = 32  # in a block with one stored maximum
@@ -40,12 +44,25 @@ def plain_words(text: str) -> list[str]:
     return [plain[at] for at in places if plain[at]]
 
 
-def overlap_share(part: Sequence[str], passage: Sequence[str]) -> float:
-    """The share of a part's word triples found in the passage; a shorter part is one run."""
-    n = min(3, len(part))
-    runs = lambda words: {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
-    own = runs(part)
-    return len(own & runs(passage)) / len(own)
+def words_in_order(part: Sequence[str], passage: Sequence[str]) -> int:
+    """How many words of ``part`` the passage holds in the same order, with others between them or not.
+
+    The longest common subsequence, for all places of the part at once as the bits of one number.
+    """
+    places: dict[str, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(part)) - 1
+    free = every
+    for word in passage:
+        met = free & places.get(word, 0)
+        free = (free + met | free - met) & every
+    return len(part) - free.bit_count()
+
+
+def enough_words(size: int, overlap: float) -> int:
+    """Words of a part that must be found; one may always be missing, unless it is the only one."""
+    return max(1, min(math.ceil(overlap * size), size - 1))
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -61,25 +78,37 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words[:-third] or words, words[-third:]
 
 
+@dataclass
+class ItemStatistics:
+    """What the weights need to know about all items, also those in other indexes."""
+
+    items: int
+    words: int
+    longest: int
+    holders: Mapping[str, int]  # items that hold a word
+
+
 class ItemIndex:
     """Inverted lists of the test items with block maxima."""
 
-    def __init__(self, item_ids: Sequence[int], texts: Sequence[str]):
+    def __init__(self, item_ids: Sequence[int], texts: Sequence[str], every: ItemStatistics | None = None):
         self.item_ids = list(item_ids)
         words = [plain_words(text) for text in texts]
         self.parts = [question_and_answer(text) for text in texts]
-        self.longest = max(map(len, words), default=1) or 1
+        every = every or ItemStatistics(len(words), sum(map(len, words)), max(map(len, words), default=1),
+                                        Counter(word for own in words for word in set(own)))
+        self.longest = every.longest or 1
         holders: dict[str, dict[int, int]] = {}
         for item, own in enumerate(words):
             for word in own:
                 times = holders.setdefault(word, {})
                 times[item] = times.get(item, 0) + 1
-        usual = sum(map(len, words)) / max(len(words), 1)
+        usual = every.words / max(every.items, 1)
         self.terms = pa.array(holders, pa.large_string())
         items, weights, total = [], [], np.zeros(len(words))
-        for times in holders.values():
+        for word, times in holders.items():
             at, n = np.fromiter(times, np.int64), np.fromiter(times.values(), float)
-            rare = np.log1p((len(words) - len(at) + 0.5) / (len(at) + 0.5))
+            rare = np.log1p((every.items - every.holders[word] + 0.5) / (every.holders[word] + 0.5))
             length = np.array([len(words[i]) for i in times])
             items.append(at)
             weights.append(rare * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / usual)))
@@ -195,21 +224,42 @@ def _leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: float)
             continue
         passage = plain.take(pa.array(places[start:stop])).to_pylist()
         for item, score in hits:
-            shares = [overlap_share(part, passage) for part in index.parts[item]]
+            counts = [(len(part), words_in_order(part, passage)) for part in index.parts[item]]
             key = (doc, item)
-            if min(shares) >= overlap and score > best.get(key, (0.0,))[0]:
-                best[key] = (score, *shares)
+            if all(n >= enough_words(size, overlap) for size, n in counts) and score > best.get(key, (0.0,))[0]:
+                best[key] = (score, *(n / size for size, n in counts))
     return [(doc, index.item_ids[item], *found) for (doc, item), found in sorted(best.items())]
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """Number of words and the distinct words of each item."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [plain_words(text) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"size": pa.array(map(len, words), pa.int64()),
+                                              "words": pa.array([sorted(set(own)) for own in words], pa.list_(pa.string()))})
+
+    return items.select("text").mapInArrow(measured, "size long, words array<string>")
+
+
 def _indexes(items: DataFrame, at_once: int) -> list[Broadcast[ItemIndex]]:
-    """Broadcast indexes of all items that have words, with about ``at_once`` items each."""
+    """Broadcast indexes of all items that have words, with about ``at_once`` items each.
+
+    Weights and passage lengths follow all items, so that the number of indexes changes no result.
+    """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    passes = max(-(-items.count() // at_once), 1)
+    words = lambda of: _item_words(of).select(F.explode("words").alias("word"))
+    count, total, longest = _item_words(items).agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    passes = max(-(-count // at_once), 1)
+    holders = words(items).groupBy("word").agg(F.count("*").alias("items"))
     out = []
     for block in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == block).orderBy("item_id").collect()
-        out.append(items.sparkSession.sparkContext.broadcast(ItemIndex([r.item_id for r in own], [r.text for r in own])))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == block)
+        known = holders if passes == 1 else holders.join(words(own), "word", "left_semi")
+        every = ItemStatistics(count, total or 0, longest or 1, dict(map(tuple, known.collect())))
+        rows = own.orderBy("item_id").collect()
+        out.append(items.sparkSession.sparkContext.broadcast(
+            ItemIndex([r.item_id for r in rows], [r.text for r in rows], every)))
     return out
 
 
@@ -218,10 +268,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     """Test items found in training documents: one row per ``doc_id`` and ``item_id``.
 
     ``score`` is the share of the item's BM25 weight in the best passage;
-    ``question_overlap`` and ``answer_overlap`` are shares of word triples. NULL or
-    empty texts, on either side, match nothing; repeated documents are reported as
-    often as they occur. More than ``items_at_once`` items are searched in blocks,
-    each with its own word statistics.
+    ``question_overlap`` and ``answer_overlap`` are the shares of their words found in order.
+    NULL or empty texts, on either side, match nothing; repeated documents are reported as
+    often as they occur. More than ``items_at_once`` items are searched in blocks, with the
+    same results.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -243,7 +293,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no test item was found, with their own columns."""
+    """The documents in which no test item was found, with their own columns.
+
+    NULL and empty texts hold no item and are kept, as are repeated rows and rows without an id.
+    """
     def without(shared: Broadcast[ItemIndex]) -> Column:
         def clean(texts: pa.Array) -> pa.Array:
             out = np.ones(len(texts), bool)

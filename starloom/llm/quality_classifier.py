@@ -164,6 +164,10 @@ def score_documents(docs: DataFrame, model: Model, keep_text: bool = True) -> Da
 
 def keep_good(docs: DataFrame, labels: DataFrame, training_docs: DataFrame | None = None,
               least: float = 0.5) -> DataFrame:
-    """The documents whose score is ``least`` or more, with their own columns."""
-    model = train(docs if training_docs is None else training_docs, labels)
-    return score_documents(docs, model).where(F.col("score") >= least).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents whose score is ``least`` or more, with their own columns, a ``score`` of theirs included.
+
+    NULL and empty texts are judged like texts without words; repeated rows are judged alike.
+    """
+    model, own = train(docs if training_docs is None else training_docs, labels), "__own_score"
+    scored = score_documents(docs.withColumnRenamed("score", own), model).where(F.col("score") >= least).drop("score")
+    return scored.withColumnRenamed(own, "score").select(*[F.col(f"`{c}`") for c in docs.columns])

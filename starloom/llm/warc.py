@@ -17,6 +17,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ BLOCK_CAPTURES = 3_000  # captures in a compressed index block, at least
 DIRECTORY_BLOCKS = 100_000  # blocks in the directory, at most: blocks grow with the archive
 KEY_CHARACTERS = 200  # of a key kept in the directory
 RESPONSE, REVISIT = "response", "revisit"
+RETURNED_BYTES = 8 << 20  # payloads held by a reading task before it passes them on
 
 _CAPTURES = "key string, page_id long, archive string, at long, size long"
 
@@ -53,30 +55,34 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One gzip member with the WARC record of a page; a revisit keeps the headers only."""
+def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
+                 written: datetime | None = None) -> bytes:
+    """One gzip member with the WARC record of a page: an HTTP response, or for a revisit the headers only."""
     header = {
         "WARC-Type": RESPONSE if refers_to is None else REVISIT,
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": json.dumps(url)[1:-1] if url else "",
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "X-Page-ID": "" if page_id is None else page_id,
         "X-Payload-Length": len(payload),
+        "Content-Type": "application/http;msgtype=response",
     }
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload) + payload
     if refers_to is not None:
         header["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         header["X-Refers-To-Page"] = refers_to
-        payload = b""
-    lines = ["WARC/1.1", *(f"{k}: {v}" for k, v in header.items()), f"Content-Length: {len(payload)}", "", ""]
+        block = b""
+    lines = ["WARC/1.1", *(f"{k}: {v}" for k, v in header.items()), f"Content-Length: {len(block)}", "", ""]
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress("\r\n".join(lines).encode() + payload + b"\r\n\r\n") + packer.flush()
+    return packer.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n") + packer.flush()
 
 
 def read_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Headers and payload of one record; a response must match its digest."""
     head, _, rest = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[:int(headers["Content-Length"])]
+    payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
     if headers["WARC-Type"] == RESPONSE and headers["WARC-Payload-Digest"] != f"sha1:{payload_digest(payload)}":
         raise ValueError(f"the record of page {headers['X-Page-ID']} does not match its digest")
     return headers, payload
@@ -221,10 +227,16 @@ def look_up(requests: DataFrame, root: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                                  names=["key", "page_id", "archive", "at", "size"])
 
+    def packed(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("page_id", pa.int64()), ("url_key", pa.string()), ("payload_bytes", pa.int64()),
+            ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+            ("payload", pa.binary())]))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, file = None, None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for capture in batch.to_pylist():
                 if capture["archive"] != name:
                     if file:
@@ -239,10 +251,11 @@ def look_up(requests: DataFrame, root: str) -> DataFrame:
                              "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
                              "record_type": headers["WARC-Type"], "refers_to": int(refers_to) if refers_to else None,
                              "payload": payload})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("page_id", pa.int64()), ("url_key", pa.string()), ("payload_bytes", pa.int64()),
-                ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                ("payload", pa.binary())]))
+                held += len(payload)
+                if held > RETURNED_BYTES:
+                    yield packed(rows)
+                    rows, held = [], 0
+            yield packed(rows)
         if file:
             file.close()
 

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, quality_classifier, quality_rules, toxicity
 from starloom.llm.similarity_join import find_links, in_short_lists, keep_one_of_each, similarity_classes
@@ -50,6 +51,8 @@ def test_classifier_tells_held_out_junk(spark, odd_docs, no_docs):
     scored = quality_classifier.score_documents(odd_docs, model)
     assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == odd_docs.count()
     assert quality_classifier.score_documents(no_docs, quality_classifier.train(no_docs, labels)).count() == 0
+    kept = quality_classifier.keep_good(docs.withColumn("score", F.lit("own")), labels)
+    assert kept.columns == docs.columns and {r.score for r in kept.collect()} == {"own"}
 
 
 def test_clause_grammar_reads_context():
@@ -126,6 +129,35 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, table).count() == decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_items_with_changed_words_are_found(spark):
+    draw = random.Random(6)
+    texts = {i: [f"{w}{draw.randrange(300)}" for w in prose(i, 32).split()] for i in range(60)}
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "item_id long, text string")
+    rows = []
+    for i, words in texts.items():
+        for at in draw.sample(range(len(words)), len(words) // 10):
+            words = [*words[:at], "other", *words[at + 1:]]
+        shuffled = draw.sample(words, len(words))  # the same words in another order are no leak
+        rows += [(i, f"{prose(i + 90, 80)} {' '.join(words)} {prose(i + 99, 80)}"), (100 + i, " ".join(shuffled))]
+    found = [decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), table, items_at_once=n).collect()
+             for n in (1000, 25)]
+    scores = [{(r.doc_id, r.item_id): pytest.approx(r.score) for r in rows} for rows in found]
+    assert scores[0].keys() == scores[1].keys()  # blocks of items change neither hits nor scores
+    assert {(r.doc_id, r.item_id): r.score for r in found[0]} == scores[1]
+    assert {(r.doc_id, r.item_id) for r in found[0]} == {(i, i) for i in texts}
+
+
+def test_words_in_order_is_the_longest_common_subsequence():
+    draw = random.Random(8)
+    for _ in range(300):
+        part, passage = ([draw.choice("abcd") for _ in range(draw.randrange(1, 9))] for _ in range(2))
+        best = [[0] * (len(passage) + 1) for _ in range(len(part) + 1)]
+        for i, a in enumerate(part):
+            for k, b in enumerate(passage):
+                best[i + 1][k + 1] = best[i][k] + 1 if a == b else max(best[i][k + 1], best[i + 1][k])
+        assert decontamination.words_in_order(part, passage) == best[-1][-1]
+
+
 def test_search_returns_all_items_above_the_threshold():
     draw = random.Random(2)
     texts = [prose(i, 40) for i in range(120)]

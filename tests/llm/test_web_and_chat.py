@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import zlib
 
 from starloom.llm import chat, warc
 
@@ -30,6 +32,17 @@ def test_pages_are_found_through_the_index(spark, tmp_path):
     assert warc.look_up(pages, empty).count() == 0
 
 
+def test_records_hold_the_mandatory_fields():
+    for refers_to in (None, 3):
+        records = [warc.write_record(7, "http://a.example", b"x\r\n\r\ny", refers_to) for _ in range(2)]
+        headers, payload = warc.read_record(records[0])
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= headers.keys()
+        assert payload == (b"x\r\n\r\ny" if refers_to is None else b"")
+        assert headers["WARC-Record-ID"] != warc.read_record(records[1])[0]["WARC-Record-ID"]
+        head, _, rest = zlib.decompress(records[0], 31).partition(b"\r\n\r\n")
+        assert rest[int(headers["Content-Length"]):] == b"\r\n\r\n" and rest.startswith(b"HTTP/1.1 200 OK" if refers_to is None else b"\r")
+
+
 def test_url_keys_sort_by_site():
     assert warc.url_key("http://www.News.Example.com:8080/A?b=1") == "com,example,news)/a?b=1"
     assert warc.url_key(None) == "-"
@@ -64,3 +77,15 @@ def test_parts_become_numbered_placeholders(spark):
     row = chat.format_conversations(messages).first()
     assert chat.read_messages(row.formatted)[0] == ("user", "see <|image:1|><|image:2|><|audio:1|><|document:1|>")
     assert [(a.ref, a.tokens) for a in row.attachments] == [("a.png", 6), ("b.png", 1), ("c.wav", 38), ("d.pdf", 1200)]
+
+
+def test_texts_read_back_however_they_are_split():
+    draw = random.Random(4)
+    signs = ["<|end|>", "<", "|", "<|image:1|>", "\\", "</s>", "[INST]", "a", "<|turn|>", "end|>", "é"]  # made up to look like markup
+    for _ in range(500):
+        text = "".join(draw.choices(signs, k=6))
+        cuts = sorted(draw.choices(range(len(text) + 1), k=3))
+        texts = [{"type": "text", "text": text[a:b]} for a, b in zip([0, *cuts], [*cuts, None])]
+        markup, *_ = chat.render("user", [*texts, {"type": "image", "ref": "a.png"}, texts[0]], chat.PartVisitor())
+        want = [("text", text), ("attachment", "<|image:1|>"), ("text", texts[0]["text"])]
+        assert chat.read_parts(markup) == [("user", [part for part in want if part[1]])]
