@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import analytics, baskets, forecast, models, restatement
+from starloom.plans import analytics, baskets, customers, forecast, models, restatement
 from starloom.plans.star import build_star
 from starloom.sources.tables import SourceFolder
 
@@ -93,3 +93,20 @@ def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     star = build_star(spark, source_dir, with_dims=("product",))
     facts = star.fact.select("DateKey", "ProductKey", "SalesAmount")
     return forecast.category_forecast(star.join(facts, product=star.dim("product", "ProductCategoryName")))
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys that belong to the same person, through e-mail addresses they share."""
+    src, columns = SourceFolder(spark, source_dir), ("CustomerKey", "EmailAddress")
+    return customers.identity_groups(src.table("customer_master").select(*columns).union(
+        src.table("customer_updates").select(*columns)))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers in five segments of similar recency, frequency and spending."""
+    return customers.segments(fact_sales_table(spark, source_dir))
+
+
+def customer_repurchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that each customer buys again in the next 90 days, tested on the last 90 known ones."""
+    return customers.repurchase_forecast(fact_sales_table(spark, source_dir))

@@ -41,18 +41,18 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type 2 customer history merged from the change feed in update-time order."""
+    """Type 2 customer history merged from the change feed in three runs; the earliest changes arrive last."""
     feed = _table(spark, source_dir, "customer_updates")
     stored = BucketedTable(spark, run_folder(spark, "customer_scd2_history") + "/history", ["CustomerKey"])
-    previous = None
-    for cutoff in incremental.cutoffs(feed, "UpdatedAt", RUNS):
-        batch = feed.where(F.col("UpdatedAt") <= C.instant(cutoff))
-        if previous is not None:
-            batch = batch.where(F.col("UpdatedAt") > C.instant(previous))
+    cuts = list(incremental.cutoffs(feed, "UpdatedAt", RUNS))
+    windows = [(cuts[i - 1] if i else None, cuts[i]) for i in range(len(cuts))]
+    for lo, hi in windows[1:] + windows[:1]:
+        batch = feed.where(F.col("UpdatedAt") <= C.instant(hi))
+        if lo is not None:
+            batch = batch.where(F.col("UpdatedAt") > C.instant(lo))
         stored.merge(batch, history.merge_scd2)
-        previous = cutoff
     stored.merge(feed.where(F.lit(False)), history.merge_scd2)   # a rerun with no new rows
-    return stored.read()
+    return history.stored_versions(stored.read())
 
 
 def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ SCD2_TRACKED = ("FirstName", "LastName", "EmailAddress", "MaritalStatus", "Gende
 
 
 def scd2_versions(snapshots: DataFrame, key: str = "CustomerKey", ts: str = "UpdatedAt",
-                  tracked: Sequence[str] = SCD2_TRACKED, bucket: str = "day") -> DataFrame:
+                  tracked: Sequence[str] = SCD2_TRACKED, bucket: str = "day", keep_repeats: bool = False) -> DataFrame:
     """Type 2 versions from full snapshots: one per run of equal tracked values.
 
     Repeated identical snapshots count once; different snapshots of a key at
@@ -44,6 +44,9 @@ def scd2_versions(snapshots: DataFrame, key: str = "CustomerKey", ts: str = "Upd
     bucket boundary (the state before a bucket, the next version start, the
     number of earlier versions) comes from a per-bucket summary with one row
     per key and bucket.
+
+    With ``keep_repeats``, snapshots that open no version are returned too, with a
+    NULL ``version``: a change that arrives late may fall between them.
     """
     state = F.struct(*[F.col(c) for c in tracked])
     snaps = (snapshots.groupBy(key, ts).agg(F.min(state).alias("__s"))
@@ -58,7 +61,8 @@ def scd2_versions(snapshots: DataFrame, key: str = "CustomerKey", ts: str = "Upd
              .withColumn("__first", F.row_number().over(in_bucket) == 1)
              .join(last, [key, "__b"]))
     before = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
-    starts = snaps.where(~F.coalesce(F.col("__s").eqNullSafe(before), F.lit(False))).select(key, ts, "__b", "__s")
+    repeats = F.coalesce(F.col("__s").eqNullSafe(before), F.lit(False))
+    starts = snaps.where(~repeats).select(key, ts, "__b", "__s")
 
     # Version numbers and validity ends across buckets.
     per_bucket = (starts.groupBy(key, "__b").agg(F.count(F.lit(1)).alias("__n"), F.min(ts).alias("__start"))
@@ -69,28 +73,38 @@ def scd2_versions(snapshots: DataFrame, key: str = "CustomerKey", ts: str = "Upd
     versions = (starts.withColumn("__rn", F.row_number().over(in_bucket))
                 .withColumn("__next", F.lead(ts).over(in_bucket))
                 .join(per_bucket, [key, "__b"]))
-    return versions.select(
+    versions = versions.select(
         key, (F.col("__offset") + F.col("__rn")).cast("int").alias("version"), "__s.*",
         F.col(ts).alias("valid_from"),
         F.coalesce(F.col("__next"), F.col("__next_bucket_start")).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+    if not keep_repeats:
+        return versions
+    return versions.unionByName(snaps.where(repeats).select(key, "__s.*", F.col(ts).alias("valid_from")),
+                                allowMissingColumns=True)
+
+
+def stored_versions(history: DataFrame) -> DataFrame:
+    """The versions of a history that :func:`merge_scd2` keeps."""
+    return history.where(F.col("version").isNotNull())
 
 
 def merge_scd2(history: DataFrame | None, new_snapshots: DataFrame, key: str = "CustomerKey",
                ts: str = "UpdatedAt", tracked: Sequence[str] = SCD2_TRACKED) -> DataFrame:
-    """Merge new feed rows into stored type 2 history.
+    """Merge new feed rows into stored type 2 history, in whatever order they arrive.
 
-    Only keys with new rows are recomputed (from their stored versions plus the
-    new snapshots); the current version of such a key is closed when a later
-    change arrives. Keys without new rows are untouched, so a rerun with no new
-    rows changes nothing and re-merging the same rows is idempotent.
+    Only keys with new rows are recomputed; the current version of such a key is
+    closed when a later change arrives. The stored history also holds the snapshots
+    that opened no version (read it through :func:`stored_versions`), so a late
+    change splits the version it falls into. Keys without new rows are untouched: a
+    rerun with no new rows changes nothing, and merging the same rows again is idempotent.
     """
     fresh = new_snapshots.select(key, ts, *tracked)
     if history is None:
-        return scd2_versions(fresh, key, ts, tracked)
+        return scd2_versions(fresh, key, ts, tracked, keep_repeats=True)
     affected = fresh.select(key).distinct()
     old = history.join(affected, key, "left_semi").select(key, F.col("valid_from").alias(ts), *tracked)
-    recomputed = scd2_versions(old.unionByName(fresh), key, ts, tracked)
+    recomputed = scd2_versions(old.unionByName(fresh), key, ts, tracked, keep_repeats=True)
     untouched = history.join(affected, key, "left_anti")
     return untouched.unionByName(recomputed)
 

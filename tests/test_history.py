@@ -126,6 +126,25 @@ def test_scd2_across_buckets(spark):
         assert got[-1] == (3, 1, None, None, t(9), None, True)
 
 
+def test_scd2_merge_in_any_order(spark):
+    """Changes that arrive late split the version they fall into."""
+    from starloom.operators.history import merge_scd2, scd2_versions, stored_versions
+
+    # (key, instant, city); made-up change feed rows for the test.
+    rows = [(1, dt.datetime(2020, 1, day), city) for day, city in enumerate("AAABBAAC", 1)] + [
+        (2, dt.datetime(2020, 1, 1), None), (2, dt.datetime(2020, 1, 5), None), (2, dt.datetime(2020, 1, 3), "D")]
+    feed = spark.createDataFrame(rows, "k bigint, ts timestamp, City string")
+    want = {tuple(r) for r in scd2_versions(feed, "k", "ts", ("City",)).collect()}
+    assert len(want) == 7
+    for batches in ([rows[0::3], rows[1::3], rows[2::3]], [rows[4:], rows[:4], rows[2:6]]):
+        stored = None
+        for batch in batches:
+            fresh = spark.createDataFrame(batch, feed.schema)
+            stored = merge_scd2(stored, fresh, "k", "ts", ("City",)).checkpoint()
+        assert {tuple(r) for r in stored_versions(stored).select("k", "version", "City", "valid_from", "valid_to",
+                                                                 "is_current").collect()} == want
+
+
 def test_city_at_order_time_by_brute_force(spark, sf_small):
     from starloom.operators.history import scd2_versions
     from starloom.sources.tables import SourceFolder
