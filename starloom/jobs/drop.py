@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import columns as C
+from starloom.operators.change_feed import master_changes
 from starloom.operators.growing import GrowingWarehouse
 from starloom.operators.incremental import FileManifest, cutoffs
 from starloom.operators.pipeline import folder_star_rollup, ingest_new_files
@@ -198,3 +199,10 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
 def budget_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of each territory against the budget of the same drop folder."""
     return budget_attainment(_parsed(spark, source_dir, "budget_vs_actual"))
+
+
+def export_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master-data keys that each drop folder adds, changes or removes when its files replace the raw tables."""
+    arrivals = landing.discover(landing_table(spark, source_dir)).groupBy("folder").agg(
+        F.max("modificationTime").alias("arrived"))
+    return master_changes(_parsed(spark, source_dir, "export_change_feed"), arrivals)
