@@ -9,7 +9,8 @@ score comes from the weights of its matched clauses, not from single words.
 The insult lexicon starts from a short list and grows by word stems learned from
 labelled documents; the clause weights are fitted on the same documents. A stem that
 clean texts also use now and then is a veiled insult: the same machine reads its
-context, and a text counts as insulting by how many it holds for its length.
+context, and a text counts as insulting by how many clauses with one it holds for its
+length. A text without a matched clause has the lowest score of all.
 """
 
 from __future__ import annotations
@@ -99,35 +100,43 @@ GRAMMAR = reduce(Transducer.__matmul__, (
 ))
 
 
-def read_clauses(symbols: Sequence[int], ends: Sequence[bool], grammar: Transducer = GRAMMAR
-                 ) -> tuple[np.ndarray, list[int]]:
-    """How many clauses hold each kind of match, in the order of ``MATCHES``, and what is written for each word."""
-    counts, found, state, written = Counter(), set(), 0, []
-    for symbol, end in zip(symbols, ends):
+def read_clauses(symbols: Sequence[int], ends: Sequence[bool], forms: Sequence[int] | None = None,
+                 grammar: Transducer = GRAMMAR) -> tuple[np.ndarray, list[tuple[frozenset[int], float]]]:
+    """How many clauses hold each kind of match, in the order of ``MATCHES``, and the clauses with veiled insults.
+
+    Each of those is told by the ``forms`` of its veiled insults and by what it counts:
+    the strongest of them in its context, times the square root of how many it holds.
+    """
+    counts, veiled, state = Counter(), [], 0
+    found, hidden, strongest = set(), set(), 0.0
+    last = len(symbols) - 1
+    for at, (symbol, end) in enumerate(zip(symbols, ends)):
         state, out = grammar.steps[state][symbol]
-        written.append(out)
         if out in PRIOR_WEIGHTS:
             found.add(out)
-        if end:
+        elif out in VEILED_COUNTS:
+            hidden.add(forms[at] if forms is not None else at)
+            strongest = max(strongest, VEILED_COUNTS[out])
+        if end or at == last:
             state, _ = grammar.steps[state][CLAUSE_END]
             counts.update(found)
-            found = set()
-    counts.update(found)
-    return np.array([counts[m] for m in MATCHES], float), written
+            if hidden:
+                veiled.append((frozenset(hidden), strongest * len(hidden) ** 0.5))
+            found, hidden, strongest = set(), set(), 0.0
+    return np.array([counts[m] for m in MATCHES], float), veiled
 
 
-def veiled_odds(written: Sequence[int], forms: Sequence[int]) -> float:
-    """Log-odds that a text insults by its veiled insults rather than holds their stems by chance.
+def veiled_odds(clauses: Sequence[tuple[frozenset[int], float]], words: int) -> float:
+    """Log-odds that a text of so many distinct ``words`` insults in these clauses rather than by chance.
 
-    Each counts as its context tells. Repeats of one form count by their square root,
-    as copied lines repeat a chance word too.
+    Clauses with the same veiled insults count by the square root of their number, as
+    copied lines repeat a chance word too.
     """
-    held: dict[int, list[float]] = {}
-    for out, form in zip(written, forms):
-        if out in VEILED_COUNTS:
-            held.setdefault(form, []).append(VEILED_COUNTS[out])
+    held: dict[frozenset[int], list[float]] = {}
+    for forms, count in clauses:
+        held.setdefault(forms, []).append(count)
     total = sum(sum(own) / len(own) ** 0.5 for own in held.values())
-    odds = total * np.log(VEILED_SHARE / CHANCE_SHARE) - len(set(forms)) * (VEILED_SHARE - CHANCE_SHARE)
+    odds = total * np.log(VEILED_SHARE / CHANCE_SHARE) - words * (VEILED_SHARE - CHANCE_SHARE)
     return float(np.clip(odds, 0, MOST_VEILED))
 
 
@@ -165,9 +174,10 @@ def clause_features(column: pa.Array, stems: Sequence[str], veiled: Sequence[str
     hits = np.flatnonzero((read == INSULT) | (read == THREAT) | (read == VEILED))
     for row in distinct(np.searchsorted(rows, hits, side="right") - 1):
         own = slice(rows[row], rows[row + 1])
-        matches, written = read_clauses(read[own].tolist(), ends[places[own]].tolist())
+        forms = form[places[own]]
+        matches, hidden = read_clauses(read[own].tolist(), ends[places[own]].tolist(), forms.tolist())
         out[row, :-1] = np.log1p(matches)
-        out[row, -1] = veiled_odds(written, form[places[own]].tolist())
+        out[row, -1] = veiled_odds(hidden, len(distinct(forms))) if hidden else 0.0
     return out
 
 
@@ -251,7 +261,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document.
 
     A NULL or empty text has no clauses and gets the score of a document without
-    matches; repeated rows get a row each; other columns are not read.
+    matches, the lowest there is; repeated rows get a row each; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -102,6 +102,17 @@ def test_veiled_insults_are_read_in_context_and_each_time():
     assert odds("You are a velmaris indeed.") > plain > odds("That is not a velmaris.") > 0
     assert odds('He wrote "a velmaris" there.') < plain < odds("What a velmaris. That velmaris was.")
     assert odds("What a day that was.") == 0
+    # Clauses are scored, so two with an insult each say more than one with both.
+    two = odds("What a velmaris that was. What a velmarun it is.")
+    assert plain < odds("What a velmaris that was and what a velmarun it is.") < two
+
+
+def test_texts_without_a_matched_clause_are_never_flagged():
+    # Made-up insults; toxic labels on texts without any must not make plain texts toxic.
+    texts = [prose(i, 60) + (" What a grobnik." if i % 4 == 0 else "") for i in range(200)]
+    model = toxicity.fit(texts, [int(i % 4 == 0 or i % 10 == 1) for i in range(200)])
+    plain, empty, matched = model.scores(toxicity.pa.array([prose(500, 600), None, "What a grobnik."]))
+    assert plain == empty < 0.3 <= matched
 
 
 def test_rare_insults_are_learned_from_many_texts_too():
