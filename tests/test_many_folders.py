@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.pipeline import folder_star_rollups
 from starloom.operators.warehouse import PLACE, Place, Staged, Warehouse, publish_each, read_together, stage_together
 from starloom.sources import ingest
 
@@ -56,3 +57,52 @@ def test_a_table_that_cannot_be_written_fails_alone(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(0, 0), (2, 20), (4, 40)]
     with pytest.raises(Exception):
         warehouses[3].read("raw", "t").collect()
+
+
+def shop(number: int) -> dict[str, str]:
+    """A made-up drop folder with all files that the star needs and one sale of ``number`` pieces."""
+    return {
+        "Sales_2015": "OrderDate,OrderNumber,OrderLineItem,ProductKey,CustomerKey,TerritoryKey,OrderQuantity,UnitPrice,"
+                      f"ProductStandardCost,DiscountAmount,TaxAmount,Freight\n2015-02-03,S1,1,1,1,1,{number},2.5,1.5,0.5,0.5,0.5\n",
+        "Customers": "CustomerKey,Prefix,FirstName,LastName,EmailAddress,BirthDate,MaritalStatus,Gender,EducationLevel,"
+                     f"Occupation,HomeOwner,City\n1,X,A{number},B,a@b,1970-01-01,M,F,E,O,Y,C\n",
+        "Products": "ProductKey,ProductName,ProductSubcategoryKey,ProductColor,ProductSize,ProductPrice,ProductCost\n"
+                    f"1,P{number},1,Red,M,2.5,1.5\n",
+        "Product_Subcategories": f"ProductSubcategoryKey,SubcategoryName,ProductCategoryKey\n1,Sub{number},1\n",
+        "Product_Categories": f"ProductCategoryKey,CategoryName\n1,Cat{number}\n",
+        "Territories": "SalesTerritoryKey,Region,Country,Continent\n1,R,L,K\n",
+        "Calendar": "Date\n2/3/2015\n",
+    }
+
+
+def load_shops(spark, root: str, n: int, **changed: str):
+    files = {f"landing/f{i:02d}/{name}.csv": text for i in range(n) for name, text in shop(i + 1).items()} | changed
+    ingest.load_drop_root(spark, drop_of(spark, {p: t for p, t in files.items() if t}).coalesce(1), root)
+    return ingest.folder_warehouses(spark, [f"landing/f{i:02d}" for i in range(n)], root)
+
+
+def test_stars_of_many_folders_are_built_together(spark, tmp_path):
+    jobs = []
+    for n in (2, 9):
+        warehouses = load_shops(spark, str(tmp_path / f"shops{n}"), n)
+        begin = last_job(spark)
+        rollup, faults = folder_star_rollups(spark, warehouses)
+        rows = {tuple(r) for r in rollup.collect()}
+        jobs.append(last_job(spark) - begin)
+        assert rows == {(f"landing/f{i:02d}", 2015, 1, (i + 1) * 2.5, float(i + 1)) for i in range(n)} and not faults
+    assert jobs[1] <= jobs[0] + 12
+    # Every folder's products meet its own subcategories and categories.
+    for i in (0, 7):
+        product = warehouses[f"landing/f{i:02d}"].read("silver", "dim_product").collect()
+        assert [(r.ProductName, r.ProductSubcategoryName, r.ProductCategoryName) for r in product] == [
+            (f"P{i + 1}", f"Sub{i + 1}", f"Cat{i + 1}")]
+
+
+def test_folders_without_a_star_do_not_stop_the_others(spark, tmp_path):
+    warehouses = load_shops(spark, str(tmp_path / "mixed"), 4, **{
+        "landing/f00/Sales_2015.csv": shop(1)["Sales_2015"].replace("2015-02-03", "3 Feb 2015"),
+        "landing/f01/Customers.csv": "CustomerKey\n1\n", "landing/f03/Calendar.csv": ""})
+    rollup, faults = folder_star_rollups(spark, warehouses)
+    assert [tuple(r) for r in rollup.collect()] == [("landing/f02", 2015, 1, 7.5, 3.0)]
+    assert set(faults) == {"landing/f00", "landing/f01", "landing/f03"}
+    assert "lacks required column" in faults["landing/f01"] and "calendar is missing" in faults["landing/f03"]
