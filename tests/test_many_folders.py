@@ -106,3 +106,19 @@ def test_folders_without_a_star_do_not_stop_the_others(spark, tmp_path):
     assert [tuple(r) for r in rollup.collect()] == [("landing/f02", 2015, 1, 7.5, 3.0)]
     assert set(faults) == {"landing/f00", "landing/f01", "landing/f03"}
     assert "lacks required column" in faults["landing/f01"] and "calendar is missing" in faults["landing/f03"]
+
+
+def test_preview_reads_tables_with_the_same_columns_together(spark, tmp_path):
+    jobs = []
+    for n in (2, 12):
+        root = str(tmp_path / f"preview{n}")
+        files = {f"landing/f{i:02d}/A.csv": "k\n" + "".join(f"{100 * i + k}\n" for k in range(i + 1)) for i in range(n)}
+        ingest.load_drop_root(spark, drop_of(spark, files).coalesce(1), root)
+        folders = [f"landing/f{i:02d}" for i in range(n)]
+        begin = last_job(spark)
+        shown = ingest.preview(spark, ingest.folder_warehouses(spark, folders, root), [(f, "A") for f in folders], root + "/shown")
+        rows = [tuple(r) for r in shown.collect()]
+        jobs.append(last_job(spark) - begin)
+        assert len(set(rows)) == len(rows) == sum(min(3, i + 1) for i in range(n))
+        assert all(int(row[5:-1]) // 100 == int(folder[-2:]) and name == "A" for folder, name, row in rows)
+    assert jobs[1] <= jobs[0] + 2
