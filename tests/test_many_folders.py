@@ -122,3 +122,17 @@ def test_preview_reads_tables_with_the_same_columns_together(spark, tmp_path):
         assert len(set(rows)) == len(rows) == sum(min(3, i + 1) for i in range(n))
         assert all(int(row[5:-1]) // 100 == int(folder[-2:]) and name == "A" for folder, name, row in rows)
     assert jobs[1] <= jobs[0] + 2
+
+
+def test_inventory_of_many_folders_takes_no_more_jobs(spark, tmp_path):
+    jobs = []
+    for n in (2, 12):
+        root = str(tmp_path / f"inventory{n}")
+        folders = [f"landing/f{i:02d}" for i in range(n)]
+        files = drop_of(spark, {f"{f}/A.csv": "k\n" + "1\n" * (i + 1) for i, f in enumerate(folders)}).coalesce(1)
+        begin = last_job(spark)
+        ingest.load_drop_root(spark, files, root).collect()
+        rows = ingest.raw_inventory(spark, ingest.folder_warehouses(spark, folders, root)).collect()
+        jobs.append(last_job(spark) - begin)
+        assert {tuple(r) for r in rows} == {(f, "a", i + 1) for i, f in enumerate(folders)}
+    assert jobs[1] <= jobs[0] + 4
