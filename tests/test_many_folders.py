@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.pipeline import folder_star_rollups
+from starloom.operators.incremental import FileManifest
+from starloom.operators.pipeline import folder_star_rollups, ingest_new_files
 from starloom.operators.warehouse import PLACE, Place, Staged, Warehouse, publish_each, read_together, stage_together
 from starloom.sources import ingest
 
@@ -136,3 +137,22 @@ def test_inventory_of_many_folders_takes_no_more_jobs(spark, tmp_path):
         jobs.append(last_job(spark) - begin)
         assert {tuple(r) for r in rows} == {(f, "a", i + 1) for i, f in enumerate(folders)}
     assert jobs[1] <= jobs[0] + 4
+
+
+def test_new_files_of_many_folders_are_loaded_together(spark, tmp_path):
+    jobs = []
+    for n in (2, 12):
+        root = str(tmp_path / f"new{n}")
+        folders = [f"landing/f{i:02d}" for i in range(n)]
+        old = {f"{f}/A.csv": "k\n1\n" for f in folders}
+        new = old | {f"{f}/B.csv": "k\n2\n3\n" for f in folders}
+        manifest, warehouses = FileManifest(spark, root + "/manifest"), ingest.folder_warehouses(spark, folders, root)
+        begin, seen = last_job(spark), []
+        for run, files in enumerate((old, new)):
+            # The manifest compares modification times, so these must be there.
+            shown = drop_of(spark, files).withColumn("modificationTime", F.timestamp_seconds(F.lit(5))).coalesce(1)
+            seen.append({tuple(r) for r in ingest_new_files(spark, shown, manifest, warehouses, f"{root}/stage{run}").select(
+                "folder", "table_name", "status", "rows").collect()})
+        jobs.append(last_job(spark) - begin)
+        assert seen == [{(f, "A", "loaded", 1) for f in folders}, {(f, "B", "loaded", 2) for f in folders}]
+    assert jobs[1] <= jobs[0] + 8
