@@ -62,9 +62,9 @@ class IncrementalFactLoad:
             window = window & (F.col("LoadedAt") > C.instant(mark))
         batch = models.fact_columns(models.union_shards(lines.where(window)))
         obs = Observation(f"fact_run_{run_id}_{uuid.uuid4().hex[:8]}")
-        batch = batch.withColumn("load_run", F.lit(run_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_run").parquet(self.fact_path))
+        # Written straight to the run's own partition, the rows need not be sorted by partition first.
+        batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{self.fact_path}/load_run={run_id}")
         rows = int(obs.get["rows"])
         if commit:
             entry = self.spark.createDataFrame(

@@ -171,3 +171,22 @@ def test_city_at_order_time_by_brute_force(spark, sf_small):
     assert set(got) == set(want)
     for k, (sales, lines, keys) in want.items():
         assert abs(got[k][0] - sales) < 1e-6 * max(1, abs(sales)) and got[k][1:] == (lines, len(keys))
+
+
+def test_repeated_run_leaves_no_rows_of_the_stopped_one(spark, tmp_path):
+    from starloom.operators.incremental import IncrementalFactLoad
+    from starloom.plans.models import SALES_SHARD_TYPES
+
+    def lines(*items: int):
+        # Made-up order lines, one for each item, that all arrive in the first second.
+        value = {"OrderDate": "'2015-01-02'", "OrderLineItem": "id"}
+        return spark.createDataFrame([(i,) for i in items], "id long").selectExpr(
+            *[f"cast({value.get(name, 1)} as {kind}) as {name}" for name, kind in SALES_SHARD_TYPES.items()],
+            "timestamp_seconds(1) as LoadedAt")
+
+    load = IncrementalFactLoad(spark, str(tmp_path / "load"))
+    assert load.run(lines(1, 2), 2_000_000, commit=False) == 2
+    assert load.table().count() == 0
+    # The lines were withdrawn before the run is repeated.
+    assert load.run(lines(), 2_000_000) == 0
+    assert load.table().count() == 0
