@@ -123,20 +123,23 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct count, min, max and text lengths of every column (one aggregate per table).
+    """Distinct count, min, max and text lengths of every column (two scans per table).
 
-    Minimum and maximum are taken in the column's own type (numbers as numbers,
-    text by code point) and rendered as text afterwards.
+    Distinct values take a row for each column of each row. Extremes are left out of that
+    aggregate: with text among its results Spark would sort all these rows. Minimum and maximum
+    are taken in the column's own type (numbers as numbers, text by code point) and rendered as
+    text afterwards.
     """
     out = None
     for name, df in tables.items():
-        aggs = []
+        distinct, aggs = [], []
         for i, f in enumerate(df.schema.fields):
             c = F.col(f"`{f.name}`")
-            aggs += [F.countDistinct(c).alias(f"d{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+            distinct.append(F.countDistinct(c).alias(f"d{i}"))
+            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
             if isinstance(f.dataType, T.StringType):
                 aggs += [F.min(F.length(c)).alias(f"ml{i}"), F.max(F.length(c)).alias(f"xl{i}")]
-        one = df.agg(*aggs)
+        one = df.agg(*distinct).crossJoin(df.agg(*aggs))
         entries = []
         for i, f in enumerate(df.schema.fields):
             is_text = isinstance(f.dataType, T.StringType)

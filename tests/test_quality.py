@@ -122,3 +122,12 @@ def test_partial_refresh_leaves_other_tables(spark, sf_small):
     for t, rows in before.items():
         assert sorted(map(tuple, store.read("silver", t).drop("LoadDate").collect()), key=repr) == rows
     assert sorted(store.tables("silver")) == sorted(wh.SILVER_TABLES)
+
+
+def test_column_profile_sorts_no_rows(spark):
+    from starloom.operators import quality
+    table = spark.createDataFrame([(1, "b"), (2, "aaa"), (2, None)], "n long, t string")
+    profile = quality.column_profile({"made_up": table})
+    assert " Sort [" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in profile.collect()) == [
+        ("made_up", "n", 2, "1", "2", None, None), ("made_up", "t", 2, "aaa", "b", 1, 3)]
