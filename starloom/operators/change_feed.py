@@ -2,8 +2,8 @@
 
 A folder's file replaces the raw table of its name. The difference of both tables is
 found from fingerprints: one for each key and column (of its distinct values) and one
-for the key's distinct rows. So wide rows and keys with many rows are summed where they
-lie, and only the fingerprints are shuffled by key.
+for the key's distinct rows. Rows are dealt out by key once, with a hash in place of each
+value, in parts small enough for a task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.layout import dealt_by
 from starloom.sources import csv_text
 from starloom.sources.ingest import ParsedDrop, file_status
 
@@ -23,6 +24,7 @@ MASTER_TABLES = {
     "Product_Categories": "ProductCategoryKey",
     "Territories": "SalesTerritoryKey",
 }
+ROWS_PER_TASK = 1 << 15  # a row counts once for each of its columns
 _WHOLE_ROW = ""  # stands for the row among its columns; no column has an empty name
 
 
@@ -59,13 +61,15 @@ def key_states(drop: ParsedDrop, versions: DataFrame,
 
     filled = F.filter(F.transform("columns", lambda c: F.struct(c["name"].alias("name"), value(c["position"]).alias("value"))),
                       lambda c: c["value"].isNotNull())
+    hashed = F.transform(filled, lambda c: F.struct(c["name"].alias("name"), F.xxhash64(c["value"]).alias("value")))
     rows = (drop.rows.join(versions, ["folder", "file_name"])
-            .select("folder", "table_name", "next", value(F.col("key_at")).alias("key_value"), filled.alias("cells"))
+            .select("folder", "table_name", "next", value(F.col("key_at")).alias("key_value"), hashed.alias("cells"))
             .where("key_value IS NOT NULL"))
-    whole = F.struct(F.lit(_WHOLE_ROW).alias("name"), F.xxhash64("cells").cast("string").alias("value"))
+    rows = dealt_by(rows, "table_name", "key_value", per_task=ROWS_PER_TASK)
+    whole = F.struct(F.lit(_WHOLE_ROW).alias("name"), F.xxhash64("cells").alias("value"))
     key = ["folder", "table_name", "next", "key_value"]
     values = (rows.select(*key, F.explode(F.array_append("cells", whole)).alias("cell"))
-              .groupBy(*key, "cell.name", F.xxhash64("cell.value").alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+              .groupBy(*key, "cell.name", "cell.value").agg(F.count(F.lit(1)).alias("rows")))
     prints = values.groupBy(*key, "name").agg(
         F.sum(F.col("value").cast("decimal(38,0)")).alias("print"), F.sum("rows").alias("rows"))
     state = prints.groupBy(*key).agg(
@@ -84,12 +88,12 @@ def master_changes(drop: ParsedDrop, arrivals: DataFrame, tables: Mapping[str, s
     it is empty when only their combination does.
     """
     states = key_states(drop, table_versions(drop, arrivals, tables))
-    nothing = F.lit(None).cast(states.schema["columns"].dataType)
-    after = states.select("folder", "table_name", "key_value", nothing.alias("old"), F.col("columns").alias("new"))
-    before = states.where("next IS NOT NULL").select(
-        F.col("next").alias("folder"), "table_name", "key_value", F.col("columns").alias("old"), nothing.alias("new"))
-    both = after.union(before).groupBy("folder", "table_name", "key_value").agg(
-        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    # Each state is new in its own folder and old in the one that replaces it.
+    sides = F.array(*[F.struct(F.col(c).alias("folder"), F.lit(c == "folder").alias("is_new")) for c in ("folder", "next")])
+    both = (states.select("table_name", "key_value", "columns", F.inline(sides)).where("folder IS NOT NULL")
+            .groupBy("folder", "table_name", "key_value").agg(
+                F.first(F.when(~F.col("is_new"), F.col("columns")), ignorenulls=True).alias("old"),
+                F.first(F.when(F.col("is_new"), F.col("columns")), ignorenulls=True).alias("new")))
     names = F.array_union(F.map_keys("old"), F.map_keys("new"))
     differing = F.sort_array(F.filter(names, lambda n: ~F.col("old")[n].eqNullSafe(F.col("new")[n])))
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")

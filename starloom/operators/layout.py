@@ -1,6 +1,6 @@
-"""Storing a table so that a filter on any one of several keys reads only part of it.
+"""How rows are dealt out to tasks and files.
 
-Sorting by one key leaves every other key scattered over all files. Here the rows are cut
+:func:`with_blocks` stores a table so that a filter on any one of several keys reads only part of it. Sorting by one key leaves every other key scattered over all files. Here the rows are cut
 into equal parts by the first key, each of these by the second, and so on. Every block then
 covers a small range of each key, and Parquet's statistics let a filter on any of them
 skip most blocks.
@@ -8,9 +8,11 @@ skip most blocks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALES_SPLITS = {"DateKey": 4, "ProductKey": 4, "CustomerKey": 4}
@@ -22,6 +24,35 @@ def _part_of(place: Column, group: Column, bounds: list[list[float]]) -> Column:
     return F.size(F.filter(own, lambda bound: bound < place))
 
 
+def tasks_for(*tables: DataFrame, per_task: int) -> int:
+    """Into how many tasks the rows of ``tables`` are dealt so that each gets about ``per_task`` of them."""
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(sum(t.count() for t in tables) / per_task))
+
+
+def dealt_by(rows: DataFrame, *key: str, per_task: int = 1 << 18) -> DataFrame:
+    """``rows`` with those of a key in one task, and about ``per_task`` rows in each however many there are.
+
+    Grouping and windows by ``key`` and more columns then need no other shuffle. One that Spark sizes
+    itself goes by compressed bytes, so that rows which compress well would fill a task's memory.
+    """
+    return rows.repartition(tasks_for(rows, per_task=per_task), *key)
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession, open_files: int = 16) -> Iterator[None]:
+    """Within it, a task writes up to ``open_files`` partitions of a table side by side.
+
+    Otherwise Spark first sorts all rows of a task by partition. Rows of any further partitions still are.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def with_blocks(rows: DataFrame, splits: Mapping[str, int] | None = None) -> DataFrame:
     """Add ``block``, a number from 0, to every row.
 

@@ -19,6 +19,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_for_a_task_do_not_grow_with_the_table(spark):
+    rows = spark.range(1000).withColumn("k", F.col("id") % 200)
+    dealt = layout.dealt_by(rows, "k", per_task=10)
+    assert dealt.rdd.getNumPartitions() == 100
+    assert dealt.select("k", F.spark_partition_id().alias("task")).distinct().count() == 200
+
+
+def test_change_feed_reads_and_shuffles_rows_once(spark, tmp_path):
+    content = b"CustomerKey,City\n1,Rome\n"  # made up for the test
+    files = spark.createDataFrame([(f"landing/{f}/Acme_Customers.csv", dt.datetime(2020, 1, 1), len(content), content) for f in "ab"],
+                                  "path string, modificationTime timestamp, length long, content binary")
+    drop = ingest.parse_drop(files, stage_path=str(tmp_path / "parsed"))
+    arrivals = spark.createDataFrame([("landing/a", 1), ("landing/b", 2)], "folder string, arrived int")
+    changes = change_feed.master_changes(drop, arrivals)
+    plan = _plan(changes)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*key_value", plan)) == 1 and plan.count("/rows]") == 1
+    assert [tuple(r)[:4] for r in changes.collect()] == [("landing/a", "Customers", "1", "added")]
+
+
 def test_types_look_at_each_value_once(spark):
     columns = {"whole": ["1", "-2", None], "large": ["9" * 30, "1", "NA"], "number": ["1", "2.5", "inf"], "flag": ["True", "false", None],
                "mixed": ["1", "True", None], "none": ["", "NULL", None], "text": ["x", "1", "2.0"]}
