@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import columns as C
+from starloom.operators.layout import dealt_by
 from starloom.plans import models
 
 LINE = ("OrderNumber", "OrderLineItem")
@@ -37,7 +38,8 @@ def quarter_restatement(lines: DataFrame) -> DataFrame:
     sales = F.coalesce("OrderQuantity", F.lit(0)) * F.coalesce("UnitPrice", F.lit(0.0))
     state = F.struct("LoadedAt", complete.alias("kept"), sales.alias("sales"),
                      F.when(complete, C.strict_date("OrderDate")).alias("day"))
-    last = lines.groupBy(*LINE, _quarter_number(C.utc_date("LoadedAt")).alias("arrived")).agg(F.max(state).alias("state"))
+    lines = dealt_by(lines.select(*LINE, _quarter_number(C.utc_date("LoadedAt")).alias("arrived"), state.alias("state")), *LINE)
+    last = lines.groupBy(*LINE, "arrived").agg(F.max("state").alias("state"))
     replaced = F.lead("arrived").over(Window.partitionBy(*LINE).orderBy("arrived"))
     states = last.select(*LINE, "arrived", replaced.alias("replaced"), "state.kept", "state.sales",
                          _quarter_number(F.col("state.day")).alias("quarter"))

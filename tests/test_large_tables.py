@@ -26,6 +26,12 @@ def test_rows_for_a_task_do_not_grow_with_the_table(spark):
     assert dealt.select("k", F.spark_partition_id().alias("task")).distinct().count() == 200
 
 
+@pytest.mark.parametrize("job", [facts.quarter_restatement])
+def test_lines_are_shuffled_once_in_parts_of_a_given_size(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert plan.count(BY_LINE) == 1 and "REPARTITION_BY_NUM" in plan
+
+
 def test_change_feed_reads_and_shuffles_rows_once(spark, tmp_path):
     content = b"CustomerKey,City\n1,Rome\n"  # made up for the test
     files = spark.createDataFrame([(f"landing/{f}/Acme_Customers.csv", dt.datetime(2020, 1, 1), len(content), content) for f in "ab"],
