@@ -52,6 +52,6 @@ class BucketedTable:
             stored = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
         merged = combine(stored, new_rows).withColumn("bucket", self.bucket_of())
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy("bucket").parquet(self.path))
         return len(touched)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import columns as C
+from starloom.operators.layout import tasks_for
 from starloom.plans import models
 
 CUSTOMER_ATTRIBUTES = ("Prefix", "FirstName", "LastName", "EmailAddress", "BirthDate", "MaritalStatus", "Gender",
@@ -158,39 +159,47 @@ CORRECTED_FACT_COLUMNS = ("OrderNumber", "OrderLineItem", "SalesKey", "DateKey",
                           "LoadedAt")
 
 
+# The raw columns that the corrected fact is made of.
+_LINE_TYPES = {c: t for c, t in models.SALES_SHARD_TYPES.items() if c not in ("TaxAmount", "Freight")}
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """The newest raw version (greatest LoadedAt) of each order line with both keys set."""
-    raw_cols = ["LoadedAt"] + list(models.SALES_SHARD_TYPES)
+    rest = ["LoadedAt"] + [c for c in _LINE_TYPES if c not in ORDER_LINE_KEY]
     keyed = lines.where(F.col("OrderNumber").isNotNull() & F.col("OrderLineItem").isNotNull())
-    row = F.struct(*[F.col(c) for c in raw_cols])
-    return (keyed.groupBy(*ORDER_LINE_KEY).agg(F.max(row).alias("__r"))
-            .select(*[F.col(f"__r.{c}").alias(c) for c in raw_cols]))
+    return keyed.groupBy(*ORDER_LINE_KEY).agg(F.max(F.struct(*rest)).alias("__r")).select(*ORDER_LINE_KEY, "__r.*")
 
 
 def corrected_candidates(lines: DataFrame) -> DataFrame:
     """Newest version per order line as fact rows; ``active`` is false when that
     version lacks a date, product or customer (it then hides older versions)."""
-    cur = models.union_shards(current_lines(lines), {**models.SALES_SHARD_TYPES, "LoadedAt": "timestamp"})
-    facts = models.fact_columns(cur, extra=("LoadedAt",)).select(*CORRECTED_FACT_COLUMNS)
-    missing = F.col("OrderDate").isNull() | F.col("ProductKey").isNull() | F.col("CustomerKey").isNull()
-    tombstones = cur.where(missing).select(
-        *[F.col(c) if c in ("OrderNumber", "OrderLineItem", "LoadedAt") else F.lit(None).alias(c)
-          for c in CORRECTED_FACT_COLUMNS])
-    tombstones = tombstones.select(*[F.col(c).cast(facts.schema[c].dataType) for c in CORRECTED_FACT_COLUMNS])
-    return (facts.withColumn("active", F.lit(True))
-            .unionByName(tombstones.withColumn("active", F.lit(False))))
+    cur = models.union_shards(current_lines(lines), {**_LINE_TYPES, "LoadedAt": "timestamp"})
+    complete = F.col("OrderDate").isNotNull() & F.col("ProductKey").isNotNull() & F.col("CustomerKey").isNotNull()
+    # Without its date, an incomplete version is told apart and its date need not be valid.
+    unused = F.lit(None).cast("double")
+    cur = cur.withColumns({"OrderDate": F.when(complete, F.col("OrderDate")), "TaxAmount": unused, "Freight": unused})
+    facts = models.fact_columns(cur, extra=("LoadedAt",), incomplete=True)
+    return facts.select(*CORRECTED_FACT_COLUMNS, F.col("DateKey").isNotNull().alias("active"))
 
 
 def merge_corrections(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Merge arriving lines into the stored corrected fact (newest LoadedAt wins per line).
 
-    An arriving version older than the stored one is ignored.
+    An arriving version older than the stored one is ignored. Stored and arriving rows are
+    shuffled once, by order line.
     """
-    fresh = corrected_candidates(lines)
-    combined = fresh if stored is None else stored.unionByName(fresh)
-    row = F.struct(F.col("LoadedAt").alias("__ts"), *[F.col(c) for c in CORRECTED_FACT_COLUMNS], F.col("active"))
-    return (combined.groupBy(*ORDER_LINE_KEY).agg(F.max(row).alias("__r"))
-            .select(*[F.col(f"__r.{c}").alias(c) for c in CORRECTED_FACT_COLUMNS], F.col("__r.active").alias("active")))
+    tasks = tasks_for(*([lines] if stored is None else [lines, stored]), per_task=1 << 20)
+    raw = lines.select("LoadedAt", *_LINE_TYPES).where(
+        F.col("OrderNumber").isNotNull() & F.col("OrderLineItem").isNotNull())
+    fresh = corrected_candidates(raw.repartition(tasks, *ORDER_LINE_KEY))
+    if stored is None:
+        return fresh
+    # Compared by time first; the keys are left out, as they are the same.
+    rest = [c for c in fresh.columns if c not in (*ORDER_LINE_KEY, "LoadedAt")]
+    old, new = [rows.select(*ORDER_LINE_KEY, F.struct("LoadedAt", *rest).alias(name)) for rows, name in (
+        (stored.repartition(tasks, *ORDER_LINE_KEY), "old"), (fresh, "new"))]
+    merged = old.join(new, list(ORDER_LINE_KEY), "full").select(*ORDER_LINE_KEY, F.greatest("old", "new").alias("row"))
+    return merged.select(*ORDER_LINE_KEY, "row.*").select(*fresh.columns)
 
 
 def sales_by_city_at_order_time(fact: DataFrame, history: DataFrame, bucket: str = "month") -> DataFrame:

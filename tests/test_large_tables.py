@@ -32,6 +32,16 @@ def test_lines_are_shuffled_once_in_parts_of_a_given_size(spark, sf_small, job):
     assert plan.count(BY_LINE) == 1 and "REPARTITION_BY_NUM" in plan
 
 
+def test_corrections_shuffle_stored_and_arriving_lines_once(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/order_lines.parquet")
+    first = history.merge_corrections(None, lines)
+    assert _plan(first).count("Exchange") == 1
+    stored = first.localCheckpoint()
+    merged = history.merge_corrections(stored, lines)
+    assert _plan(merged).count("Exchange") == 2
+    assert merged.exceptAll(stored).count() == 0 and merged.count() == stored.count()
+
+
 def test_change_feed_reads_and_shuffles_rows_once(spark, tmp_path):
     content = b"CustomerKey,City\n1,Rome\n"  # made up for the test
     files = spark.createDataFrame([(f"landing/{f}/Acme_Customers.csv", dt.datetime(2020, 1, 1), len(content), content) for f in "ab"],
