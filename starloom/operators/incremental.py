@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import columns as C
+from starloom.operators.layout import unsorted_partitions
 from starloom.plans import models
 from starloom.session import is_stored
 
@@ -89,7 +90,8 @@ def fact_with_year(lines: DataFrame) -> DataFrame:
 
 def build_year_partitions(lines: DataFrame, path: str) -> None:
     """Store the fact partitioned by order year (full build)."""
-    fact_with_year(lines).write.mode("overwrite").partitionBy("Year").parquet(path)
+    with unsorted_partitions(lines.sparkSession):
+        fact_with_year(lines).write.mode("overwrite").partitionBy("Year").parquet(path)
 
 
 def refresh_year_partitions(spark: SparkSession, lines: DataFrame, path: str, since: int) -> DataFrame:
@@ -107,8 +109,9 @@ def refresh_year_partitions(spark: SparkSession, lines: DataFrame, path: str, si
         cond = F.col("OrderDate").startswith(f"{y:04d}-")
         prefix = cond if prefix is None else (prefix | cond)
     rebuilt = fact_with_year(lines.where(prefix)).where(F.col("Year").isin(touched))
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("Year").parquet(path))
+    with unsorted_partitions(spark):
+        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("Year").parquet(path))
     stored = spark.read.parquet(path).where(F.col("Year").isin(touched))
     return stored.groupBy(F.col("Year").cast("int").alias("Year")).agg(F.count(F.lit(1)).alias("rows"))
 

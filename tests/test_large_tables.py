@@ -54,6 +54,22 @@ def test_change_feed_reads_and_shuffles_rows_once(spark, tmp_path):
     assert [tuple(r)[:4] for r in changes.collect()] == [("landing/a", "Customers", "1", "added")]
 
 
+def test_years_are_written_without_a_sort(spark, sf_small, tmp_path, monkeypatch):
+    asked, unsorted = [], layout.unsorted_partitions
+
+    def watched(session, *args):
+        asked.append(session)
+        return unsorted(session, *args)
+
+    monkeypatch.setattr(incremental, "unsorted_partitions", watched)
+    lines, setting = spark.read.parquet(f"{sf_small}/order_lines.parquet"), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    incremental.build_year_partitions(lines, str(tmp_path / "fact"))
+    incremental.refresh_year_partitions(spark, lines, str(tmp_path / "fact"), 0)
+    assert len(asked) == 2 and spark.conf.get(setting) == before
+    assert spark.read.parquet(str(tmp_path / "fact")).count() == incremental.fact_with_year(lines).count()
+
+
 def test_types_look_at_each_value_once(spark):
     columns = {"whole": ["1", "-2", None], "large": ["9" * 30, "1", "NA"], "number": ["1", "2.5", "inf"], "flag": ["True", "false", None],
                "mixed": ["1", "True", None], "none": ["", "NULL", None], "text": ["x", "1", "2.0"]}
