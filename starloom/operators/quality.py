@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import columns as C
+from starloom.operators.layout import dealt_by
 from starloom.plans.models import SALES_KEY_COLUMNS
 from starloom.plans.star import DIMENSION_KEYS, Star
 
@@ -177,6 +178,7 @@ def orphan_keys(star: Star) -> DataFrame:
 
 def repeated_order_lines(lines: DataFrame) -> DataFrame:
     """Order lines (OrderNumber, OrderLineItem) arriving on more than one raw row."""
+    lines = dealt_by(lines, "OrderNumber", "OrderLineItem")
     versions = lines.groupBy(*[F.col(f"`{c}`") for c in lines.columns]).agg(F.count(F.lit(1)).alias("__copies"))
     return (versions.groupBy("OrderNumber", "OrderLineItem")
             .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"),

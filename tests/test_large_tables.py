@@ -26,7 +26,7 @@ def test_rows_for_a_task_do_not_grow_with_the_table(spark):
     assert dealt.select("k", F.spark_partition_id().alias("task")).distinct().count() == 200
 
 
-@pytest.mark.parametrize("job", [facts.quarter_restatement])
+@pytest.mark.parametrize("job", [facts.quarter_restatement, quality.repeated_order_lines])
 def test_lines_are_shuffled_once_in_parts_of_a_given_size(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     assert plan.count(BY_LINE) == 1 and "REPARTITION_BY_NUM" in plan
