@@ -50,7 +50,7 @@ def test_change_feed_reads_and_shuffles_rows_once(spark, tmp_path):
     arrivals = spark.createDataFrame([("landing/a", 1), ("landing/b", 2)], "folder string, arrived int")
     changes = change_feed.master_changes(drop, arrivals)
     plan = _plan(changes)
-    assert len(re.findall(r"Exchange hashpartitioning\(.*key_value", plan)) == 1 and plan.count("/rows]") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*key_value", plan)) == 1 and plan.count("fields:array<string>") == 1
     assert [tuple(r)[:4] for r in changes.collect()] == [("landing/a", "Customers", "1", "added")]
 
 
